@@ -68,6 +68,30 @@ def time_bucket(
     return F.floor((F.unix_micros(F.col(ts)) - F.lit(lo)) / F.lit(width)).cast("long")
 
 
+def chunk_bucket(
+    df: DataFrame,
+    leading: Sequence[str],
+    tail: str,
+    target_rows: int = 1_000_000,
+) -> Column:
+    """A bucket for an order ``(*leading, tail)`` whose ``tail`` is a unique number.
+
+    The bucket is ``(*leading, chunk of tail)``: it never decreases along the
+    order, and a group of ``leading`` values holding many rows is cut into
+    chunks of consecutive ``tail`` values, each at most about ``target_rows``
+    rows even if that one group held every row.
+    """
+    stats = df.agg(
+        F.count(F.col(tail)).alias("n"), F.min(tail).alias("lo"), F.max(tail).alias("hi")
+    ).first()
+    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    if not n:
+        return F.struct(*[F.col(c) for c in leading], F.lit(0).cast("long").alias("__chunk"))
+    width = max(1, math.ceil((hi - lo + 1) * max(1, target_rows) / n))
+    chunk = F.floor((F.col(tail) - F.lit(lo)) / F.lit(width)).cast("long")
+    return F.struct(*[F.col(c) for c in leading], chunk.alias("__chunk"))
+
+
 def _null_default(dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return F.lit("")
@@ -98,6 +122,9 @@ def _with_keys(df: DataFrame, by: Sequence[str], bucket: Column | None):
     if bucket is not None:
         out = out.withColumn("__bkt", bucket)
         dtype = out.schema["__bkt"].dataType
+        if isinstance(dtype, T.StructType):
+            # A struct of columns is never null itself; its null fields sort first.
+            return out.withColumn("__bz", F.lit(False)).withColumnRenamed("__bkt", "__b"), keys
         out = (
             out.withColumn("__bz", F.col("__bkt").isNull())
             .withColumn("__b", F.coalesce(F.col("__bkt"), _null_default(dtype)))
@@ -318,7 +345,10 @@ def frame_aggregates(
 
     offsets: set[int] = set()
     for start, end, _ in frames.values():
-        offsets.update({start - 1, end})
+        if start != UNBOUNDED_PRECEDING:
+            offsets.add(start - 1)
+        if end != UNBOUNDED_FOLLOWING:
+            offsets.add(end)
     offsets.update({-k for k in lags.values()})
     offsets.discard(0)
     offsets_list = sorted(offsets)
@@ -360,10 +390,22 @@ def frame_aggregates(
         pos = rn + F.lit(o)
         return F.when(pos < 1, F.lit(0)).when(pos >= n, total).otherwise(at(o, what))
 
+    def bound_low(start: int, what: str) -> Column:
+        return F.lit(0) if start == UNBOUNDED_PRECEDING else prefix_at(start - 1, what)
+
+    def bound_high(end: int, what: str) -> Column:
+        if end == UNBOUNDED_FOLLOWING:
+            return F.col("__St") if what == "S" else F.col("__Ct")
+        return prefix_at(end, what)
+
     for name, (start, end, how) in frames.items():
-        empty = (rn + F.lit(start) > n) | (rn + F.lit(end) < 1)
-        count = prefix_at(end, "C") - prefix_at(start - 1, "C")
-        total = prefix_at(end, "S") - prefix_at(start - 1, "S")
+        empty = F.lit(False)
+        if start != UNBOUNDED_PRECEDING:
+            empty = empty | (rn + F.lit(start) > n)
+        if end != UNBOUNDED_FOLLOWING:
+            empty = empty | (rn + F.lit(end) < 1)
+        count = bound_high(end, "C") - bound_low(start, "C")
+        total = bound_high(end, "S") - bound_low(start, "S")
         if how == "sum":
             result = F.when(~empty & (count > 0), total.cast(sum_type))
         else:
