@@ -15,7 +15,7 @@ def parse_day_key(value) -> Column:
     anything else (seven digits, ``0``, 30 February, month 13, null) is null.
     """
     text = as_col(value).cast("string")
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def month_label(day) -> Column:

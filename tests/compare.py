@@ -49,9 +49,9 @@ def _norm(v):
         return bytes(v).hex()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "toArray"):
         return tuple(_norm(float(x)) for x in v.toArray())
