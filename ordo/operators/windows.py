@@ -45,3 +45,21 @@ def previous_value(df: DataFrame, value: str, by: Sequence[str], order_by: Seque
 def rank_in_group(df: DataFrame, by: Sequence[str], order_by: Sequence[Column], name: str = "rank") -> DataFrame:
     """Rank within a key: ties share a rank and leave a gap after it."""
     return df.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(*order_by)))
+
+
+def rank_by_counts(df: DataFrame, by: Sequence[str], order: str, name: str = "rank") -> DataFrame:
+    """``rank()`` within ``by`` by ``order`` (ascending, nulls first), without a window per key.
+
+    The rank of a value is one plus the number of rows of the key with a
+    smaller value. It is computed on the row counts per key and value, then
+    joined back, so a key holding many rows is never ordered in one task.
+    """
+    counts = df.groupBy(*by, order).agg(F.count(F.lit(1)).alias("__rows"))
+    w = Window.partitionBy(*by).orderBy(F.col(order).asc_nulls_first()).rowsBetween(UNBOUNDED_PRECEDING, -1)
+    ranks = counts.select(
+        *by, order, (F.coalesce(F.sum("__rows").over(w), F.lit(0)) + 1).cast("int").alias(name)
+    )
+    keys = [*by, order]
+    left, right = df.alias("l"), ranks.alias("r")
+    cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in keys]
+    return left.join(right, cond, "inner").select(F.col("l.*"), F.col(f"r.{name}"))
