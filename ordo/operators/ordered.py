@@ -422,3 +422,33 @@ def _sum_type(dtype: T.DataType) -> T.DataType:
     if isinstance(dtype, T.DecimalType):
         return T.DecimalType(min(38, dtype.precision + 10), dtype.scale)
     return T.DoubleType()
+
+
+def join_previous(
+    left: DataFrame,
+    right: DataFrame,
+    order_by: Sequence[str],
+    values: Sequence[str],
+    by: Sequence[str] = (),
+    bucket: Column | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Backward as-of join: each ``left`` row with ``values`` of the latest ``right`` row.
+
+    Both sides carry the ``order_by`` and ``by`` columns; a right row at the
+    same order position as a left row counts as earlier. Left rows with no
+    earlier right row get nulls. The two sides are tagged, unioned and walked
+    once in order (two-level when ``bucket`` is given), so no pair of rows is
+    ever formed; ``bucket`` must be computable from the order and key columns.
+    """
+    left_cols = left.columns
+    tagged_left = left.withColumn("__side", F.lit(1))
+    tagged_right = right.select(*by, *order_by, *values).withColumn("__side", F.lit(0))
+    both = tagged_left.unionByName(tagged_right, allowMissingColumns=True)
+    payload = F.struct(*[F.col(v).alias(v) for v in values])
+    walked = ordered(
+        both, [*order_by, "__side"], by, bucket,
+        carries=[("__match", payload, F.col("__side") == 0)], broadcast_rows=broadcast_rows,
+    )
+    kept = walked.where(F.col("__side") == 1)
+    return kept.select(*[F.col(c) for c in left_cols], *[F.col(f"__match.{v}").alias(v) for v in values])

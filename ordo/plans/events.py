@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordo.functions.text import is_present
-from ordo.operators.ordered import carry_forward, forward_fill, number_rows, ordered, time_bucket
+from ordo.operators.ordered import forward_fill, join_previous, number_rows, ordered, time_bucket
 from ordo.session import read_table
 
 ORDER = ["time", "log_id"]
@@ -62,14 +62,13 @@ def previous_match(actions: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFr
     ``donor_event``; the donor columns are null when no earlier action is present.
     """
     bucket = time_bucket(actions, "time", bucket_rows)
-    donor = F.struct(F.col("log_id").alias("log_id"), F.col("time").alias("time"), F.col("event").alias("event"))
-    matched = carry_forward(actions, donor, is_present("event"), ORDER, bucket=bucket, name="donor")
-    return matched.where(F.col("event").isNull()).select(
-        "log_id",
-        F.col("donor.log_id").alias("donor_log_id"),
-        F.col("donor.time").alias("donor_time"),
-        F.col("donor.event").alias("donor_event"),
+    gaps = actions.where(F.col("event").isNull()).select("time", "log_id")
+    donors = actions.where(is_present("event")).select(
+        "time", "log_id",
+        F.col("log_id").alias("donor_log_id"), F.col("time").alias("donor_time"), F.col("event").alias("donor_event"),
     )
+    matched = join_previous(gaps, donors, ORDER, ["donor_log_id", "donor_time", "donor_event"], bucket=bucket)
+    return matched.select("log_id", "donor_log_id", "donor_time", "donor_event")
 
 
 def event_previous_match(spark: SparkSession, base_dir: str) -> DataFrame:

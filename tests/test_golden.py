@@ -133,3 +133,36 @@ def test_sku_rollup_golden(spark):
     assert fanned[("H+S+D", dt.date(2019, 3, 1))] == (2, Decimal("600.00"))
     flags = {r.goods_id: r.flag for r in flag_pair_prefix(p, "web").collect()}
     assert flags == {1: "0", 2: "0", 3: "1", 4: "0"}
+
+
+def test_run_sql_over_views(spark, spend):
+    from ordo.sources.sql import run_sql
+
+    got = run_sql(spark, "SELECT name, sum(amount) AS total FROM spend_view GROUP BY name", {"spend_view": spend})
+    assert {r.name: r.total for r in got.collect()} == {"A": 141, "B": 500649}
+    with pytest.raises(Exception):
+        run_sql(spark, "SELECT 1", {"spend_view": spend}, replace=False)
+
+
+@pytest.mark.parametrize("strategy", [None, "broadcast", "merge", "shuffle_hash"])
+def test_goods_join_same_rows_under_each_strategy(spark, strategy):
+    from ordo.plans import sales
+    from tests.compare import data_dir, spark_rows
+
+    base = data_dir("odd")
+    baseline = sales.goods_sales(sales.catalog(spark, base), sales.sales(spark, base))
+    hinted = sales.goods_sales(sales.catalog(spark, base), sales.sales(spark, base), strategy)
+    assert spark_rows(hinted) == spark_rows(baseline)
+    if strategy == "merge":
+        assert "SortMergeJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_join_previous_two_tables(spark):
+    from ordo.operators.ordered import join_previous
+
+    quotes = spark.createDataFrame([("x", 1, 10.0), ("x", 5, 11.0), ("y", 2, 20.0)], "k string, t long, price double")
+    trades = spark.createDataFrame([("x", 0, 1), ("x", 1, 2), ("x", 7, 3), ("y", 1, 4), ("z", 3, 5)],
+                                   "k string, t long, id long")
+    for bucket in (None, F.col("t")):
+        got = {r.id: r.price for r in join_previous(trades, quotes, ["t"], ["price"], ["k"], bucket).collect()}
+        assert got == {1: None, 2: 10.0, 3: 11.0, 4: None, 5: None}
