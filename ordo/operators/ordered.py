@@ -27,7 +27,7 @@ should end with a unique column so the order is total.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,6 +92,26 @@ def chunk_bucket(
     return F.struct(*[F.col(c) for c in leading], chunk.alias("__chunk"))
 
 
+def bucket_if_large(
+    df: DataFrame,
+    by: Sequence[str],
+    bucket: Column | Callable[[], Column],
+    max_key_rows: int = 1_000_000,
+) -> Column | None:
+    """``bucket`` when the largest key of ``by`` holds more than ``max_key_rows`` rows, else None.
+
+    One aggregate counts the rows of each key (partially, before its shuffle)
+    and keeps the largest count. When every key fits comfortably in one task,
+    a plain window per key is the cheaper plan; a key above the limit is
+    split into buckets by the two-level plan. ``bucket`` may be a function so
+    that its own statistics are only gathered when they are needed.
+    """
+    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_key_rows:
+        return None
+    return bucket() if callable(bucket) else bucket
+
+
 def _null_default(dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return F.lit("")

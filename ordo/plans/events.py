@@ -9,8 +9,9 @@ Global order would normally force the whole log through one task. These jobs
 use the two-level plans of :mod:`ordo.operators.ordered` instead: rows are
 cut into time buckets of about a million rows, windows run inside each
 bucket (and user), and only a per-bucket summary is ordered as a whole.
-Per-user jobs bucket by time as well, so a user with a large share of the
-log is still spread over many tasks.
+Per-user jobs use a plain window per user while every user fits in one
+task, and bucket by time as well once a user holds more than a bucket of
+rows, so such a user is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordo.functions.text import is_present
-from ordo.operators.ordered import forward_fill, join_previous, number_rows, ordered, time_bucket
+from ordo.operators.ordered import bucket_if_large, forward_fill, join_previous, number_rows, ordered, time_bucket
 from ordo.session import read_table
 
 ORDER = ["time", "log_id"]
@@ -38,10 +39,14 @@ def fill_events(actions: DataFrame, by_user: bool = False, bucket_rows: int = BU
     With ``by_user`` the donor must be an action of the same ``uid``; otherwise
     any user's action may fill the gap. Blank events are kept and never donate.
     """
-    bucket = time_bucket(actions, "time", bucket_rows)
+    by = ["uid"] if by_user else []
+    if by_user:
+        bucket = bucket_if_large(actions, by, lambda: time_bucket(actions, "time", bucket_rows), bucket_rows)
+    else:
+        bucket = time_bucket(actions, "time", bucket_rows)
     return forward_fill(
         actions, "event", is_present("event"), ORDER,
-        by=["uid"] if by_user else [], bucket=bucket, name="filled_event",
+        by=by, bucket=bucket, name="filled_event",
     ).select("log_id", "uid", "time", "event", "filled_event")
 
 
@@ -79,7 +84,7 @@ def event_previous_match(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_user_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number each user's actions from 1 in time order."""
     actions = _actions(spark, base_dir)
-    bucket = time_bucket(actions, "time", BUCKET_ROWS)
+    bucket = bucket_if_large(actions, ["uid"], lambda: time_bucket(actions, "time", BUCKET_ROWS), BUCKET_ROWS)
     return number_rows(actions, ORDER, by=["uid"], bucket=bucket, name="seq_in_user").select(
         "log_id", "uid", "time", "seq_in_user"
     )

@@ -2,8 +2,9 @@
 
 ``site_traffic`` has one row per site and day (``date`` is ``yyyy-MM-dd`` text,
 compared as text; a site may repeat a date). One site may hold a large share
-of all rows, so the window metrics use the two-level plan bucketed by date:
-each (site, date) group is processed on its own and only per-group summaries
+of all rows: once a site is larger than one task should hold, its window
+metrics switch to the two-level plan bucketed by date, where each
+(site, date) group is processed on its own and only per-group summaries
 cross the groups.
 """
 
@@ -12,26 +13,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordo.operators.ordered import frame_aggregates
+from ordo.operators.ordered import bucket_if_large, frame_aggregates
 from ordo.operators.topn import top_n_per_group
-from ordo.operators.windows import rank_by_counts
+from ordo.operators.windows import rank_by_counts, rank_in_group
 from ordo.session import read_table
 
+#: Rows of one site above which its window metrics are split into date buckets.
+BUCKET_ROWS = 1_000_000
+
 
 def _traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "site_traffic").select("site", "date", "user_cnt")
 
 
-def window_metrics(traffic: DataFrame) -> DataFrame:
+def window_metrics(traffic: DataFrame, max_site_rows: int = BUCKET_ROWS) -> DataFrame:
     """Per site in date order: 3-row moving average of users, previous row's users, date rank.
 
     Rows are ordered by date (text), then users ascending with nulls first.
+    Sites up to ``max_site_rows`` rows use plain windows; a larger site is
+    bucketed by date and its rank comes from per-date counts.
     """
+    bucket = bucket_if_large(traffic, ["site"], F.col("date"), max_site_rows)
     framed = frame_aggregates(
         traffic, "user_cnt", ["date", "user_cnt"], by=["site"],
-        frames={"moving_avg": (-1, 1, "avg")}, lags={"prev_user_cnt": 1}, bucket=F.col("date"),
+        frames={"moving_avg": (-1, 1, "avg")}, lags={"prev_user_cnt": 1}, bucket=bucket,
     )
-    ranked = rank_by_counts(framed, ["site"], "date", "date_rank")
+    if bucket is None:
+        ranked = rank_in_group(framed, ["site"], [F.col("date")], "date_rank")
+    else:
+        ranked = rank_by_counts(framed, ["site"], "date", "date_rank")
     return ranked.select("site", "date", "user_cnt", "moving_avg", "prev_user_cnt", "date_rank")
 
 

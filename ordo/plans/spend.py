@@ -18,7 +18,7 @@ from ordo.operators.aggregates import (
     previous_period,
     prior_period_pairs,
 )
-from ordo.operators.ordered import UNBOUNDED_PRECEDING, chunk_bucket, frame_aggregates, number_rows
+from ordo.operators.ordered import UNBOUNDED_PRECEDING, bucket_if_large, chunk_bucket, frame_aggregates, number_rows
 from ordo.operators.topn import preview, top_n_per_group
 from ordo.session import fresh_path, read_table
 from ordo.sources.csv import read_csv
@@ -62,11 +62,12 @@ def monthly_spend_cumulative(spark: SparkSession, spend_csv: str) -> DataFrame:
 def frame_sums(spend: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Running, trailing four-row, centred seven-row and third-following-row sums per account.
 
-    Rows are ordered by month (nulls first) and then ``seq``. The plan buckets
-    each account by month and chunks of ``seq``, so one account holding a large
-    share of the log still spreads over many tasks.
+    Rows are ordered by month (nulls first) and then ``seq``. When an account
+    holds more than ``bucket_rows`` rows, the plan buckets each account by
+    month and chunks of ``seq``, so that account still spreads over many
+    tasks; otherwise it is a plain window per account.
     """
-    bucket = chunk_bucket(spend, ["month"], "seq", bucket_rows)
+    bucket = bucket_if_large(spend, ["name"], lambda: chunk_bucket(spend, ["month"], "seq", bucket_rows), bucket_rows)
     return frame_aggregates(
         spend, "amount", ["month", "seq"], by=["name"],
         frames={

@@ -93,3 +93,13 @@ def test_frames_property(spark, rows):
     sizes = {r["k"]: r["c"] for r in df.groupBy("k").agg(F.count("*").alias("c")).collect()}
     for r in numbered.groupBy("k").agg(F.max("n").alias("m"), F.countDistinct("n").alias("d")).collect():
         assert r["m"] == r["d"] == sizes[r["k"]]
+
+
+def test_large_key_plans_match_plain_plans(spark):
+    from ordo.plans import site, spend
+
+    base = data_dir("odd")
+    log = spark.read.parquet(f"{base}/spend_log.parquet")
+    assert spark_rows(spend.frame_sums(log)) == spark_rows(spend.frame_sums(log, bucket_rows=60))
+    traffic = spark.read.parquet(f"{base}/site_traffic.parquet")
+    assert spark_rows(site.window_metrics(traffic)) == spark_rows(site.window_metrics(traffic, max_site_rows=20))
