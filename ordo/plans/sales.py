@@ -17,7 +17,7 @@ every roll-up aggregates partially before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordo.functions.dates import month_label, parse_day_key
@@ -25,7 +25,7 @@ from ordo.functions.text import components, first_pair, pair_prefix, strip_delim
 from ordo.operators.aggregates import cumulative_by_period
 from ordo.operators.bundles import BUNDLE_CATEGORIES, bundle_table, explode_bundles
 from ordo.operators.joins import equi_join, flag_pair_prefix, join_valid_at
-from ordo.operators.ordered import UNBOUNDED_PRECEDING, frame_aggregates
+from ordo.operators.ordered import bucket_if_large, frame_aggregates, ordered
 from ordo.operators.topn import top_n_per_group
 from ordo.operators.windows import rank_in_group
 from ordo.session import fresh_path, read_table
@@ -226,14 +226,17 @@ def sales_unmatched_quarantine(spark: SparkSession, base_dir: str, quarantine: s
     return spark.read.parquet(quarantine)
 
 
-def validity_overlaps(products: DataFrame) -> DataFrame:
+def validity_overlaps(products: DataFrame, max_listing_rows: int = 1_000_000) -> DataFrame:
     """Listings (goods id and store) whose validity spans overlap, with the overlap count.
 
     A sweep over span starts and ends per listing, not a pairwise self-join:
-    at each span start, the spans already open are exactly the earlier-starting
-    spans it overlaps (ends sort before starts on the same day, since spans are
-    half-open). Summing those counts gives the overlapping pairs.
-    Empty and inverted spans never overlap; identical non-empty spans do.
+    each start counts +1 and each end -1, ends sorting before starts on the
+    same day since spans are half-open. At a span's start, the running sum
+    before it is the number of spans still open, which are exactly the
+    earlier-starting spans it overlaps; summing those counts gives the
+    overlapping pairs. Empty and inverted spans never overlap; identical
+    non-empty spans do. The running sums use the two-level plan once a
+    listing holds more than ``max_listing_rows`` spans.
     """
     keys = ["goods_id", "store_id"]
     lo, hi = F.lit(-(10**7)), F.lit(10**7)
@@ -244,15 +247,13 @@ def validity_overlaps(products: DataFrame) -> DataFrame:
     live = spans.where(F.col("s") < F.col("e"))
     events = live.select(*keys, F.col("s").alias("t"), F.lit(1).alias("is_start")).unionByName(
         live.select(*keys, F.col("e").alias("t"), F.lit(0).alias("is_start"))
-    )
-    w = Window.partitionBy(*keys).orderBy("t", "is_start").rowsBetween(UNBOUNDED_PRECEDING, 0)
-    swept = events.withColumn("starts", F.sum("is_start").over(w)).withColumn(
-        "ends", F.sum(1 - F.col("is_start")).over(w)
-    )
+    ).withColumn("delta", F.when(F.col("is_start") == 1, F.lit(1)).otherwise(F.lit(-1)))
+    bucket = bucket_if_large(events, keys, F.col("t"), max_listing_rows)
+    swept = ordered(events, ["t", "is_start"], keys, bucket, prefix="delta")
     pairs = (
         swept.where(F.col("is_start") == 1)
         .groupBy(*keys)
-        .agg(F.sum(F.col("starts") - 1 - F.col("ends")).cast("long").alias("overlapping_pairs"))
+        .agg(F.sum(F.col("__S") - 1).cast("long").alias("overlapping_pairs"))
         .where(F.col("overlapping_pairs") > 0)
     )
     return pairs.join(totals, keys).select(*keys, "spans", "overlapping_pairs")

@@ -166,3 +166,20 @@ def test_join_previous_two_tables(spark):
     for bucket in (None, F.col("t")):
         got = {r.id: r.price for r in join_previous(trades, quotes, ["t"], ["price"], ["k"], bucket).collect()}
         assert got == {1: None, 2: 10.0, 3: 11.0, 4: None, 5: None}
+
+
+def test_validity_overlaps_against_pairs(spark):
+    from ordo.plans.sales import validity_overlaps
+
+    d = dt.date
+    rows = [  # goods, store, start, end
+        (1, 1, d(2019, 1, 1), d(2019, 2, 1)), (1, 1, d(2019, 1, 15), d(2019, 3, 1)), (1, 1, d(2019, 2, 1), None),
+        (2, 1, None, None), (2, 1, None, None), (2, 1, d(2019, 5, 1), d(2019, 4, 1)),
+        (3, 1, d(2019, 1, 1), d(2019, 2, 1)), (3, 1, d(2019, 2, 1), d(2019, 3, 1)),
+        (4, 2, d(2019, 1, 1), d(2019, 1, 1)), (4, 2, d(2019, 1, 1), d(2019, 1, 1)),
+    ]
+    df = spark.createDataFrame(rows, "goods_id long, store_id long, start_time date, end_time date")
+    for limit in (1_000_000, 1):
+        got = {(r.goods_id, r.store_id): (r.spans, r.overlapping_pairs)
+               for r in validity_overlaps(df, max_listing_rows=limit).collect()}
+        assert got == {(1, 1): (3, 2), (2, 1): (3, 1)}
