@@ -106,7 +106,7 @@ def fit_classifier(train: DataFrame, label: str, features: Sequence[str]) -> Pip
         VectorAssembler(inputCols=filled, outputCol="__features"),
         indexer,
         LogisticRegression(featuresCol="__features", labelCol="__label", predictionCol="__predicted",
-                           probabilityCol="__probability", rawPredictionCol="__raw", maxIter=200),
+                           probabilityCol="__probability", rawPredictionCol="__raw", maxIter=50),
     ]
     model = Pipeline(stages=stages).fit(train)
     labels = model.stages[2].labels

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordo.session import shared_dir
+from ordo.session import fresh_path
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create ``database`` if it is absent, storing its tables below ``location``.
 
-    The default location is a folder below the shared checkpoint folder, so
-    saved tables are readable from every executor.
+    The default location is a new folder below the shared checkpoint folder,
+    so saved tables are readable from every executor and a database created
+    afresh (a session with its own in-memory catalog) never meets the files
+    of an earlier one. An existing database keeps its location.
     """
-    location = location or f"{shared_dir(spark)}/warehouse/{database}.db"
+    location = location or fresh_path(spark, f"warehouse/{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
