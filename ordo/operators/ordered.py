@@ -39,7 +39,9 @@ UNBOUNDED_PRECEDING = Window.unboundedPreceding
 UNBOUNDED_FOLLOWING = Window.unboundedFollowing
 
 #: Largest summary (rows) that is broadcast; larger summaries are shuffle-joined.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+#: A summary row holds the key, the bucket and a few numbers (under 100 bytes),
+#: so this stays near Spark's default 10 MB broadcast threshold.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def time_bucket(

@@ -106,24 +106,30 @@ def event_global_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
     return number_rows(actions, ORDER, bucket=bucket, name="row_number").select("log_id", "time", "row_number")
 
 
-def gap_runs(actions: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """One row per run of consecutive missing actions in global order.
+def gap_runs(actions: DataFrame, bucket_rows: int = BUCKET_ROWS, by_user: bool = False) -> DataFrame:
+    """One row per run of consecutive missing actions, in global order or per user.
 
     A run is labelled by the number of present actions before it, which is the
-    global position minus the position among missing actions; every row of a
-    run shares that label and the same donor, the present action just before.
+    position minus the position among missing actions; every row of a run
+    shares that label and the same donor, the present action just before.
+    With ``by_user`` the sequences are each user's own actions and the result
+    starts with ``uid``.
     """
-    bucket = time_bucket(actions, "time", bucket_rows)
+    by = ["uid"] if by_user else []
+    if by_user:
+        bucket = bucket_if_large(actions, by, lambda: time_bucket(actions, "time", bucket_rows), bucket_rows)
+    else:
+        bucket = time_bucket(actions, "time", bucket_rows)
     present = is_present("event")
     marked = actions.withColumn("__present", present.cast("int"))
     walked = ordered(
-        marked, ORDER, bucket=bucket,
+        marked, ORDER, by, bucket,
         carries=[("donor_event", F.col("event"), present)], prefix="__present",
     )
     position = F.struct(F.col("time").alias("time"), F.col("log_id").alias("log_id"))
     return (
         walked.where(F.col("__present") == 0)
-        .groupBy(F.col("__S").alias("run"))
+        .groupBy(*by, F.col("__S").alias("run"))
         .agg(
             F.min(position).alias("first"),
             F.max(position).alias("last"),
@@ -131,6 +137,7 @@ def gap_runs(actions: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
             F.max("donor_event").alias("donor_event"),
         )
         .select(
+            *by,
             F.col("first.log_id").alias("first_log_id"),
             F.col("last.log_id").alias("last_log_id"),
             F.col("first.time").alias("first_time"),
@@ -146,6 +153,11 @@ def event_gap_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return gap_runs(_actions(spark, base_dir))
 
 
+def event_user_gap_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summarise each run of consecutive missing actions within each user's own sequence."""
+    return gap_runs(_actions(spark, base_dir), by_user=True)
+
+
 _PRESENT = "coalesce(regexp_matches(event, '[^ ]'), false)"
 _GLOBAL = "OVER (ORDER BY time, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 
@@ -205,3 +217,19 @@ SELECT arg_min(log_id, rn) AS first_log_id, arg_max(log_id, rn) AS last_log_id,
 FROM seq WHERE NOT present
 GROUP BY rn - class_rn
 """
+
+EVENT_USER_GAP_RUNS_SQL = f"""
+WITH seq AS (
+  SELECT uid, log_id, time, event, {_PRESENT} AS present,
+         row_number() OVER (PARTITION BY uid ORDER BY time, log_id) AS rn,
+         row_number() OVER (PARTITION BY uid, {_PRESENT} ORDER BY time, log_id) AS class_rn,
+         last_value(CASE WHEN {_PRESENT} THEN event END IGNORE NULLS)
+             OVER (PARTITION BY uid ORDER BY time, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS donor
+  FROM action_log
+)
+SELECT uid, arg_min(log_id, rn) AS first_log_id, arg_max(log_id, rn) AS last_log_id,
+       arg_min(time, rn) AS first_time, arg_max(time, rn) AS last_time,
+       CAST(count(*) AS BIGINT) AS rows, any_value(donor) AS donor_event
+FROM seq WHERE NOT present
+GROUP BY uid, rn - class_rn
+"""

@@ -103,3 +103,38 @@ def test_large_key_plans_match_plain_plans(spark):
     assert spark_rows(spend.frame_sums(log)) == spark_rows(spend.frame_sums(log, bucket_rows=60))
     traffic = spark.read.parquet(f"{base}/site_traffic.parquet")
     assert spark_rows(site.window_metrics(traffic)) == spark_rows(site.window_metrics(traffic, max_site_rows=20))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5), st.sampled_from(["a", " ", "", None, "b"])),
+                min_size=1, max_size=30))
+def test_fill_is_idempotent_and_keeps_rows(spark, rows):
+    df = spark.createDataFrame([(i, u, t, e) for i, (u, t, e) in enumerate(rows)],
+                               "log_id long, uid long, time long, event string")
+    once = forward_fill(df, "event", is_present("event"), ["time", "log_id"], bucket=F.col("time"), name="event")
+    twice = forward_fill(once, "event", is_present("event"), ["time", "log_id"], bucket=F.col("time"), name="event")
+    assert once.count() == len(rows)
+    assert spark_rows(once) == spark_rows(twice)
+
+
+def test_last_cumulative_value_is_the_group_total(spark):
+    from ordo.operators.aggregates import cumulative_by_period
+
+    spend = spark.read.parquet(f"{data_dir('odd')}/spend_log.parquet")
+    cumulative = cumulative_by_period(spend, ["name"], "month", "amount")
+    last = cumulative.groupBy("name").agg(F.max_by("cumulative_amount", "period").alias("last"))
+    totals = spend.where("name IS NOT NULL AND month IS NOT NULL").groupBy("name").agg(F.sum("amount").alias("t"))
+    assert last.join(totals, "name").where("last IS DISTINCT FROM t").count() == 0
+
+
+def test_repartitioning_changes_nothing(spark):
+    from ordo.plans import sales
+
+    base = data_dir("odd")
+    products = sales.catalog(spark, base)
+    daily = sales.sales(spark, base)
+    plain = sales.sku_sales(products, daily)
+    shuffled = sales.sku_sales(products.repartition(5), daily.repartition(7, "ds"))
+    assert spark_rows(plain) == spark_rows(shuffled)
+    actions = spark.read.parquet(f"{base}/action_log.parquet")
+    assert spark_rows(events.gap_runs(actions)) == spark_rows(events.gap_runs(actions.repartition(6)))
