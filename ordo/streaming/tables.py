@@ -1,53 +1,95 @@
-"""Keyed tables maintained by streams: each micro-batch is merged in by key.
+"""Keyed tables fed by streams: a change log per micro-batch, resolved on read.
 
-The table is a versioned snapshot (see :mod:`ordo.sources.snapshots`); a
-merge reads the latest version, combines it with the batch and writes the
-next version, so readers always see a complete table. Both merge rules are
-idempotent, so replaying a micro-batch after a restart changes nothing.
+Each micro-batch writes only its changed rows, to ``{target}/changes/batch_id=N``;
+a replayed batch overwrites its own folder, so every batch lands at most once.
+A reader resolves the log to one row per key: the row with the greatest
+``order`` values (latest-message-wins upserts) or, without ``order``, the row
+of the latest batch (running totals that a streaming aggregation re-emits).
+The work per batch is proportional to the batch, not to the table.
+
+:func:`compact` folds the log up to its newest batch into a base under
+``{target}/base/upto=N``; reads then combine the newest base with the later
+batches only, which bounds their cost. Compaction writes a new folder and
+never changes the ones a running reader may be using.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordo.sources.snapshots import read_snapshot, versions, write_snapshot
+
+def write_changes(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows; a replay of the batch replaces them."""
+    rows.write.mode("overwrite").parquet(f"{target}/changes/batch_id={batch_id}")
+
+
+def _partitions(spark: SparkSession, path: str, column: str) -> list[int]:
+    try:
+        found = spark.read.parquet(path).select(column).distinct().collect()
+    except AnalysisException:
+        return []
+    return sorted(r[column] for r in found)
+
+
+def _winners(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] | None) -> DataFrame:
+    rank = [F.col(c) for c in order] if order else []
+    rank.append(F.col("batch_id"))
+    payload = F.struct(*[F.col(c) for c in columns])
+    return rows.groupBy(*keys).agg(F.max_by(payload, F.struct(*rank)).alias("__row")).select("__row.*")
+
+
+def _log(spark: SparkSession, target: str, schema: T.StructType) -> tuple[DataFrame | None, int]:
+    bases = _partitions(spark, f"{target}/base", "upto")
+    upto = bases[-1] if bases else -1
+    parts = []
+    if bases:
+        base = spark.read.parquet(f"{target}/base/upto={upto}").select(*schema.names)
+        parts.append(base.withColumn("batch_id", F.lit(upto)))
+    try:
+        changes = spark.read.parquet(f"{target}/changes").where(F.col("batch_id") > upto)
+        parts.append(changes.select(*schema.names, F.col("batch_id").cast("int")))
+    except AnalysisException:
+        pass
+    if not parts:
+        return None, upto
+    log = parts[0]
+    for part in parts[1:]:
+        log = log.unionByName(part)
+    return log, upto
 
 
-def merge_by_key(
-    rows: DataFrame,
+def read_keyed(
+    spark: SparkSession,
     target: str,
     keys: Sequence[str],
+    schema: T.StructType,
     order: Sequence[str] | None = None,
-) -> int:
-    """Merge ``rows`` into the keyed table at ``target``; return the new version.
-
-    With ``order``, the row with the greatest ``order`` values wins for a key,
-    whichever batch it came from (latest-message-wins upserts). Without it,
-    the batch's row replaces the stored one (running totals that a streaming
-    aggregation re-emits in full).
-    """
-    spark = rows.sparkSession
-    columns = rows.columns
-    incoming = rows.withColumn("__from_batch", F.lit(1))
-    if versions(spark, target):
-        stored = read_snapshot(spark, target).select(*columns).withColumn("__from_batch", F.lit(0))
-        combined = stored.unionByName(incoming)
-    else:
-        combined = incoming
-    rank = [F.col(c) for c in order] if order else [F.col("__from_batch")]
-    if order:
-        rank.append(F.col("__from_batch"))
-    payload = F.struct(*[F.col(c) for c in columns])
-    winners = combined.groupBy(*keys).agg(F.max_by(payload, F.struct(*rank)).alias("__row")).select("__row.*")
-    return write_snapshot(winners, target)
+) -> DataFrame:
+    """The table at ``target``: one row per key, resolved from the base and the later batches."""
+    log, _ = _log(spark, target, schema)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    return _winners(log, keys, schema.names, order).select(*schema.names)
 
 
-def read_keyed_table(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The latest version of the keyed table at ``target``, as ``schema``; empty when nothing was merged."""
-    if not versions(spark, target):
-        return spark.createDataFrame([], schema)
-    return read_snapshot(spark, target).select(*schema.names)
+def compact(
+    spark: SparkSession,
+    target: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    order: Sequence[str] | None = None,
+) -> int:
+    """Fold the change log into a new base; return the last batch id it covers (-1 if none)."""
+    log, upto = _log(spark, target, schema)
+    if log is None:
+        return upto
+    newest = log.agg(F.max("batch_id")).first()[0]
+    if newest is None or newest <= upto:
+        return upto
+    _winners(log, keys, schema.names, order).write.mode("errorifexists").parquet(f"{target}/base/upto={newest}")
+    return newest

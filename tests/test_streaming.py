@@ -120,3 +120,21 @@ def test_stream_rollup_columns(spark):
     assert streamed.count() > 0
     assert set(streamed.columns) == {"product_model", "category_second", "ds", "store_id", "sale_num", "income", "flag"}
     assert streamed.where(F.col("flag").isNull()).count() == 0
+
+
+def test_keyed_table_compaction_keeps_the_table(spark, folders):
+    from pyspark.sql import types as T
+
+    from ordo.streaming.tables import compact, read_keyed, write_changes
+
+    _, work = folders
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("total", T.LongType())])
+    write_changes(spark.createDataFrame([("a", 1), ("b", 2)], schema), work, 0)
+    write_changes(spark.createDataFrame([("a", 5)], schema), work, 1)
+    before = sorted(tuple(r) for r in read_keyed(spark, work, ["k"], schema).collect())
+    assert before == [("a", 5), ("b", 2)]
+    assert compact(spark, work, ["k"], schema) == 1
+    write_changes(spark.createDataFrame([("b", 7)], schema), work, 2)
+    write_changes(spark.createDataFrame([("b", 7)], schema), work, 2)
+    after = sorted(tuple(r) for r in read_keyed(spark, work, ["k"], schema).collect())
+    assert after == [("a", 5), ("b", 7)]
