@@ -124,7 +124,10 @@ def bundle_table(df: DataFrame, bundle: str = "bundle", name: str = "bundle_comp
     register_bundle_function(spark, name)
     view = f"bundles_{uuid.uuid4().hex}"
     df.select(F.col(bundle).alias("bundle")).createOrReplaceTempView(view)
-    return spark.sql(
-        f"SELECT s.bundle.sku AS sku, s.bundle.cate AS cate, s.bundle.flag AS flag, t.rela_sku, t.rule_id "
-        f"FROM {view} s, LATERAL {name}(array(s.bundle)) t"
-    )
+    try:
+        return spark.sql(
+            f"SELECT s.bundle.sku AS sku, s.bundle.cate AS cate, s.bundle.flag AS flag, t.rela_sku, t.rule_id "
+            f"FROM {view} s, LATERAL {name}(array(s.bundle)) t"
+        )
+    finally:
+        spark.catalog.dropTempView(view)

@@ -57,17 +57,14 @@ def time_bucket(
     them, so the summary of a two-level plan has a proven upper size. A null
     time gives a null bucket, which sorts first like the null time itself.
     """
-    stats = df.agg(
-        F.count(F.col(ts)).alias("n"),
-        F.min(F.unix_micros(F.col(ts))).alias("lo"),
-        F.max(F.unix_micros(F.col(ts))).alias("hi"),
-    ).first()
+    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    stats = df.agg(F.count(micros).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     if not n:
         return F.lit(0).cast("long")
     buckets = min(max(1, math.ceil(n / max(1, target_rows))), max_buckets)
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return F.floor((F.unix_micros(F.col(ts)) - F.lit(lo)) / F.lit(width)).cast("long")
+    return F.floor((micros - F.lit(lo)) / F.lit(width)).cast("long")
 
 
 def chunk_bucket(
