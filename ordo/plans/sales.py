@@ -30,6 +30,7 @@ from ordo.operators.topn import top_n_per_group
 from ordo.operators.windows import rank_in_group
 from ordo.session import fresh_path, read_table
 from ordo.sources.csv import read_csv
+from ordo.sources.sql import run_sql
 
 #: Sales channel the reports are built for.
 CHANNEL = "web"
@@ -85,6 +86,45 @@ def sku_sales_rollup_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
     return sku_sales(catalog(spark, base_dir), sales(spark, base_dir), fan_out=True)
 
 
+#: The channel SKU roll-up as Spark SQL over the views ``rollup_catalog`` and
+#: ``rollup_sales``, with the channel as the parameter ``:channel``.
+CHANNEL_ROLLUP_STATEMENT = r"""
+WITH qualifying AS (
+  SELECT * FROM rollup_catalog WHERE platform_ditch = :channel AND category_second IS NOT NULL
+),
+pairs AS (
+  SELECT DISTINCT product_model AS pair_model FROM qualifying WHERE category_second = '烟灶'
+),
+flagged AS (
+  SELECT q.*, CASE WHEN p.pair_model IS NULL THEN '0' ELSE '1' END AS flag
+  FROM qualifying q LEFT JOIN pairs p
+    ON q.category_second <> '烟灶'
+   AND nullif(regexp_extract(q.product_model, '^[+][^+]*[+][^+]*[+]', 0), '') = p.pair_model
+),
+dated AS (
+  SELECT *, CASE WHEN CAST(ds AS STRING) RLIKE '^[0-9]{8}$'
+                 THEN try_to_date(CAST(ds AS STRING), 'yyyyMMdd') END AS day
+  FROM rollup_sales
+)
+SELECT regexp_replace(regexp_replace(f.product_model, '^[+]', ''), '[+]$', '') AS product_model,
+       f.category_second, d.day AS ds, d.store_id,
+       sum(d.sale_num) AS sale_num, sum(d.income) AS income, f.flag
+FROM dated d JOIN flagged f
+  ON d.goods_id = f.goods_id AND d.store_id = f.store_id AND d.day IS NOT NULL
+ AND (f.start_time IS NULL OR f.start_time <= d.day) AND (f.end_time IS NULL OR f.end_time > d.day)
+GROUP BY 1, 2, 3, 4, 7
+"""
+
+
+def sku_sales_rollup_sql(spark: SparkSession, base_dir: str, channel: str = CHANNEL) -> DataFrame:
+    """The channel SKU roll-up written as Spark SQL over registered views.
+
+    Gives the same rows as :func:`sku_sales_rollup`; Catalyst plans both alike.
+    """
+    views = {"rollup_catalog": catalog(spark, base_dir), "rollup_sales": sales(spark, base_dir)}
+    return run_sql(spark, CHANNEL_ROLLUP_STATEMENT, views, args={"channel": channel})
+
+
 def bundle_sales(rollup: DataFrame, categories=BUNDLE_CATEGORIES) -> DataFrame:
     """Roll-up rows of the bundle categories with the ``(sku, cate, flag)`` struct attached."""
     return rollup.where(F.col("category_second").isin(*categories)).withColumn(
@@ -349,6 +389,7 @@ GROUP BY ALL
 
 SKU_SALES_ROLLUP_SQL = _rollup_sql(_FLAGGED)
 SKU_SALES_ROLLUP_FAN_OUT_SQL = _rollup_sql(_FANNED)
+SKU_SALES_ROLLUP_SQL_SQL = SKU_SALES_ROLLUP_SQL
 
 BUNDLE_SALES_ROWS_SQL = f"""
 SELECT *, {{'sku': product_model, 'cate': category_second, 'flag': flag}} AS bundle

@@ -22,7 +22,7 @@ from ordo.operators.ordered import UNBOUNDED_PRECEDING, bucket_if_large, chunk_b
 from ordo.operators.topn import preview, top_n_per_group
 from ordo.session import fresh_path, read_table
 from ordo.sources.csv import read_csv
-from ordo.sources.snapshots import read_snapshot, write_snapshot
+from ordo.sources.snapshots import history, read_snapshot, write_snapshot
 
 SPEND_COLUMNS = ["name", "month", "amount"]
 
@@ -160,6 +160,17 @@ def spend_snapshot_latest(spark: SparkSession, base_dir: str, target: str | None
     return read_snapshot(spark, target)
 
 
+def spend_snapshot_history(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the two spend versions of :func:`spend_snapshot_latest` and list the table's history.
+
+    One row per version with its commit time and row count, which is how an
+    operator audits what each overwrite did.
+    """
+    target = target or fresh_path(spark, "spend_snapshot")
+    spend_snapshot_latest(spark, base_dir, target)
+    return history(spark, target)
+
+
 MONTHLY_SPEND_TOTALS_SQL = """
 SELECT name, month AS period, CAST(sum(amount) AS BIGINT) AS amount
 FROM spend_log GROUP BY name, month

@@ -56,3 +56,16 @@ def read_snapshot(spark: SparkSession, path: str, version: int | None = None, fo
     if chosen not in done:
         raise ValueError(f"version {chosen} is not committed at {path}; committed: {done}")
     return spark.read.parquet(f"{path}/data/version={chosen}")
+
+
+def history(spark: SparkSession, path: str) -> DataFrame:
+    """One row per committed version of the Parquet-versioned table at ``path``.
+
+    Columns: ``version``, ``committed_at`` and ``rows`` (the row count of that
+    version, counted from the data files of all versions in one job).
+    """
+    commits = spark.read.parquet(f"{path}/commits").select("version", "committed_at")
+    counts = spark.read.parquet(f"{path}/data").groupBy("version").agg(F.count(F.lit(1)).alias("rows"))
+    return commits.join(counts, "version", "left").select(
+        F.col("version").cast("int"), "committed_at", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    )

@@ -7,11 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 
-def run_sql(spark: SparkSession, text: str, views: Mapping[str, DataFrame], replace: bool = True) -> DataFrame:
+def run_sql(
+    spark: SparkSession,
+    text: str,
+    views: Mapping[str, DataFrame],
+    replace: bool = True,
+    args: Mapping[str, object] | None = None,
+) -> DataFrame:
     """Register ``views`` as temporary views and run ``text`` over them.
 
-    With ``replace=False`` registering a name that already exists fails, so
-    one step cannot silently shadow another's view. Catalyst plans the SQL
+    ``args`` binds named parameters (``:name`` in the text). With
+    ``replace=False`` registering a name that already exists fails, so one
+    step cannot silently shadow another's view. Catalyst plans the SQL
     exactly as it would the same DataFrame calls.
     """
     for name, df in views.items():
@@ -19,4 +26,4 @@ def run_sql(spark: SparkSession, text: str, views: Mapping[str, DataFrame], repl
             df.createOrReplaceTempView(name)
         else:
             df.createTempView(name)
-    return spark.sql(text)
+    return spark.sql(text, args=dict(args)) if args else spark.sql(text)

@@ -96,3 +96,14 @@ def test_typed_records_fail_on_values_that_do_not_fit(spark):
     assert ok.schema == schema
     with pytest.raises(PySparkException):
         as_records(spark.createDataFrame([("a", 1 << 40)], "_1 string, _2 long"), schema).collect()
+
+
+def test_snapshot_history_counts_each_version(spark, scratch):
+    from ordo.sources.snapshots import history
+
+    base = data_dir("sf0.01")
+    listed = spend.spend_snapshot_history(spark, base, f"{scratch}/h")
+    rows = {r.version: r.rows for r in listed.collect()}
+    log = spark.read.parquet(f"{base}/spend_log.parquet")
+    assert rows == {0: log.count(), 1: log.where("month IS NOT NULL").count()}
+    assert history(spark, f"{scratch}/h").where("committed_at IS NULL").count() == 0
