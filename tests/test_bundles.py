@@ -109,3 +109,20 @@ def test_component_rows_against_python(spark):
     units = {(r.rela_sku, r.rule_id): (r.sale_num, r.bundle_rows)
              for r in sales.bundle_component_units(spark, base).collect()}
     assert sum(v[1] for v in units.values()) == len(want)
+
+
+def test_table_function_reads_only_the_first_element(spark):
+    register_bundle_function(spark)
+    rows = spark.sql(
+        "SELECT * FROM bundle_components(array("
+        "named_struct('sku', 'H+S', 'cate', '烟灶', 'flag', '0'),"
+        "named_struct('sku', 'X+Y+Z', 'cate', '嵌入式', 'flag', '0')))"
+    ).collect()
+    assert sorted(tuple(r) for r in rows) == [("H", "0"), ("S", "1")]
+
+
+def test_component_rows_repeat_measures(spark):
+    df = spark.createDataFrame([("H+S+D", "烟灶消", "1", 3, 10)],
+                               "product_model string, category_second string, flag string, sale_num long, income long")
+    rows = explode_bundles(df).collect()
+    assert len(rows) == 3 and {(r.sale_num, r.income) for r in rows} == {(3, 10)}

@@ -183,3 +183,20 @@ def test_validity_overlaps_against_pairs(spark):
         got = {(r.goods_id, r.store_id): (r.spans, r.overlapping_pairs)
                for r in validity_overlaps(df, max_listing_rows=limit).collect()}
         assert got == {(1, 1): (3, 2), (2, 1): (3, 1)}
+
+
+def test_day_keys(spark):
+    from ordo.functions.dates import parse_day_key
+
+    keys = [20190305, 20190230, 20191301, 0, 2019011, 201903051, None, -2019030]
+    df = spark.createDataFrame([(k,) for k in keys], "ds int").select("ds", parse_day_key("ds").alias("d"))
+    got = {r.ds: r.d for r in df.collect()}
+    assert got[20190305] == dt.date(2019, 3, 5)
+    assert all(got[k] is None for k in keys if k != 20190305)
+
+
+def test_flag_is_text(spark):
+    products = spark.createDataFrame([(1, 1, "+H+S+", "烟灶", "web", None, None)],
+                                     "goods_id long, store_id long, product_model string, category_second string, "
+                                     "platform_ditch string, start_time date, end_time date")
+    assert dict(flag_pair_prefix(products, "web").dtypes)["flag"] == "string"
