@@ -1,5 +1,3 @@
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
@@ -18,13 +16,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")

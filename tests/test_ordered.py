@@ -138,3 +138,22 @@ def test_repartitioning_changes_nothing(spark):
     assert spark_rows(plain) == spark_rows(shuffled)
     actions = spark.read.parquet(f"{base}/action_log.parquet")
     assert spark_rows(events.gap_runs(actions)) == spark_rows(events.gap_runs(actions.repartition(6)))
+
+
+def test_summary_too_large_to_broadcast_is_shuffle_joined(spark):
+    spend = spark.read.parquet(f"{data_dir('odd')}/spend_log.parquet")
+    order = ["name", "month", "seq"]
+    bucket = chunk_bucket(spend, ["name", "month"], "seq", 50)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = number_rows(spend, order, name="n").select("seq", "n")
+        joined = number_rows(spend, order, bucket=bucket, name="n", broadcast_rows=0)
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert spark_rows(plain) == spark_rows(joined.select("seq", "n"))
+        fill = forward_fill(spend, "name", F.col("name").isNotNull(), ["month", "seq"], ["amount"],
+                            bucket=F.col("month"), name="f", broadcast_rows=0)
+        reference = forward_fill(spend, "name", F.col("name").isNotNull(), ["month", "seq"], ["amount"], name="f")
+        assert spark_rows(fill.select("seq", "f")) == spark_rows(reference.select("seq", "f"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
