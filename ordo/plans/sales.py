@@ -253,17 +253,19 @@ def split_unusable_sales(sales_rows: DataFrame, products: DataFrame) -> tuple[Da
     return usable.select(*SALES_COLUMNS), rejected.select(*SALES_COLUMNS, "reason")
 
 
-def sales_unmatched_quarantine(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Write the sales rows the roll-up cannot use to a quarantine table and return it.
+def sales_unmatched_quarantine(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Set aside the sales rows the roll-up cannot use and pass the others on.
 
-    The usable rows are what :func:`split_unusable_sales` passes on; this job
-    materialises the rejected rows at ``quarantine`` (a fresh folder below the
-    shared checkpoint folder by default) and reads them back.
+    Rejected rows, with their reason, are written to ``{target}/quarantine``
+    and usable rows, unchanged, to ``{target}/usable`` (``target`` is a fresh
+    folder below the shared checkpoint folder by default). Returns the
+    quarantine table as written.
     """
-    quarantine = quarantine or fresh_path(spark, "sales_quarantine")
-    _, rejected = split_unusable_sales(sales(spark, base_dir), catalog(spark, base_dir))
-    rejected.write.mode("errorifexists").parquet(quarantine)
-    return spark.read.parquet(quarantine)
+    target = target or fresh_path(spark, "sales_quarantine")
+    usable, rejected = split_unusable_sales(sales(spark, base_dir), catalog(spark, base_dir))
+    rejected.write.mode("errorifexists").parquet(f"{target}/quarantine")
+    usable.write.mode("errorifexists").parquet(f"{target}/usable")
+    return spark.read.parquet(f"{target}/quarantine")
 
 
 def validity_overlaps(products: DataFrame, max_listing_rows: int = 1_000_000) -> DataFrame:

@@ -107,3 +107,14 @@ def test_snapshot_history_counts_each_version(spark, scratch):
     log = spark.read.parquet(f"{base}/spend_log.parquet")
     assert rows == {0: log.count(), 1: log.where("month IS NOT NULL").count()}
     assert history(spark, f"{scratch}/h").where("committed_at IS NULL").count() == 0
+
+
+def test_quarantine_passes_usable_rows_on(spark, scratch):
+    from ordo.plans import sales
+
+    base = data_dir("odd")
+    rejected = sales.sales_unmatched_quarantine(spark, base, f"{scratch}/q")
+    usable = spark.read.parquet(f"{scratch}/q/usable")
+    total = spark.read.parquet(f"{base}/goods_day.parquet").count()
+    assert rejected.count() + usable.count() == total
+    assert usable.columns == sales.SALES_COLUMNS
