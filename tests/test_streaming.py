@@ -138,3 +138,10 @@ def test_keyed_table_compaction_keeps_the_table(spark, folders):
     write_changes(spark.createDataFrame([("b", 7)], schema), work, 2)
     after = sorted(tuple(r) for r in read_keyed(spark, work, ["k"], schema).collect())
     assert after == [("a", 5), ("b", 7)]
+
+
+def test_dedup_within_a_redelivery_window(spark, folders):
+    src, work = folders
+    _write(src, "topic_messages.parquet", MESSAGES)
+    unique = streams.stream_dedup_redelivered(spark, src, work, redelivery_window="1 day")
+    assert unique.count() == len(MESSAGES) - 1
