@@ -471,3 +471,35 @@ def join_previous(
     )
     kept = walked.where(F.col("__side") == 1)
     return kept.select(*[F.col(c) for c in left_cols], *[F.col(f"__match.{v}").alias(v) for v in values])
+
+
+def number_rows_sorted(
+    df: DataFrame,
+    order_by: Sequence[str],
+    name: str = "position",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: each row's 1-based position in a global ``order_by`` order.
+
+    For orders with no time-like leading column to bucket on. Rows are range
+    partitioned on the full order (Spark samples the keys, so a value holding
+    many rows is split across partitions by the later order columns) and
+    sorted within each partition; the result is checkpointed, which fixes the
+    sampled ranges so every later use sees the same partitions. A row's
+    position is its index within its partition plus the sizes of all earlier
+    partitions; that summary has one row per partition.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(c).asc_nulls_first() for c in order_by]
+    ranged = df.repartitionByRange(count, *order_cols).sortWithinPartitions(*order_cols)
+    tagged = ranged.withColumn("__part", F.spark_partition_id()).withColumn(
+        "__id", F.monotonically_increasing_id()
+    ).checkpoint(eager=True)
+    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.orderBy("__part").rowsBetween(UNBOUNDED_PRECEDING, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    index = F.col("__id") - F.shiftleft(F.col("__part").cast("long"), 33)
+    numbered = _checked_join(tagged, offsets, ["__part"], DEFAULT_BROADCAST_ROWS)
+    return numbered.withColumn(name, (index + F.col("__offset") + 1).cast("long")).drop("__part", "__id", "__offset")

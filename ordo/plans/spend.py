@@ -18,7 +18,13 @@ from ordo.operators.aggregates import (
     previous_period,
     prior_period_pairs,
 )
-from ordo.operators.ordered import UNBOUNDED_PRECEDING, bucket_if_large, chunk_bucket, frame_aggregates, number_rows
+from ordo.operators.ordered import (
+    UNBOUNDED_PRECEDING,
+    bucket_if_large,
+    chunk_bucket,
+    frame_aggregates,
+    number_rows_sorted,
+)
 from ordo.operators.topn import preview, top_n_per_group
 from ordo.session import fresh_path, read_table
 from ordo.sources.csv import read_csv
@@ -112,13 +118,13 @@ GLOBAL_ORDER = ["name", "month", "seq"]
 def spend_global_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every spend row with its 1-based position in (name, month, seq) order, nulls first.
 
-    A global sort position normally needs one task; here rows are bucketed by
-    (name, month, chunk of seq), numbered inside each bucket and offset by the
-    sizes of all earlier buckets.
+    A global sort position normally needs one task; here the log is range
+    partitioned on the whole order (so an account holding many rows is split
+    by month and ``seq``), numbered within each partition and offset by the
+    sizes of the earlier partitions.
     """
     spend = _spend(spark, base_dir)
-    bucket = chunk_bucket(spend, ["name", "month"], "seq", BUCKET_ROWS)
-    return number_rows(spend, GLOBAL_ORDER, bucket=bucket, name="position").select(
+    return number_rows_sorted(spend, GLOBAL_ORDER, name="position").select(
         "seq", "name", "month", "amount", "position"
     )
 

@@ -157,3 +157,14 @@ def test_summary_too_large_to_broadcast_is_shuffle_joined(spark):
         assert spark_rows(fill.select("seq", "f")) == spark_rows(reference.select("seq", "f"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_sorted_numbering_matches_plain_window(spark, parts):
+    from ordo.operators.ordered import number_rows_sorted
+
+    spend = spark.read.parquet(f"{data_dir('odd')}/spend_log.parquet")
+    order = ["name", "month", "seq"]
+    plain = number_rows(spend, order, name="n").select("seq", "n")
+    ranged = number_rows_sorted(spend, order, name="n", partitions=parts).select("seq", "n")
+    assert spark_rows(plain) == spark_rows(ranged)
