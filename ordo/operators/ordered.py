@@ -67,6 +67,53 @@ def time_bucket(
     return F.floor((micros - F.lit(lo)) / F.lit(width)).cast("long")
 
 
+def order_buckets(
+    df: DataFrame,
+    ts: str,
+    order_by: Sequence[str],
+    target_rows: int = 1_000_000,
+    max_buckets: int = 1_000_000,
+) -> tuple[DataFrame, Column]:
+    """Buckets that rise along ``order_by`` (led by time ``ts``) and stay near ``target_rows`` rows.
+
+    Returns the rows to use and the bucket column. Equal time slices
+    (:func:`time_bucket`) are used while the largest slice holds at most twice
+    ``target_rows`` rows, which one count per slice checks. When a burst or a
+    single instant overloads a slice, the rows are instead range partitioned
+    on the whole order (Spark samples the keys, so even one instant is split
+    by the later order columns) and each range is a bucket; the result is
+    checkpointed so the sampled ranges stay fixed for every later use.
+    """
+    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    n = df.select(micros.alias("m")).where(F.col("m").isNotNull()).count()
+    if n <= target_rows:
+        return df, F.lit(0).cast("long")
+    bucket = time_bucket(df, ts, target_rows, max_buckets)
+    largest = df.groupBy(bucket.alias("__slice")).count().agg(F.max("count")).first()[0] or 0
+    if largest <= 2 * target_rows:
+        return df, bucket
+    return range_buckets(df, order_by, min(max_buckets, math.ceil(n / target_rows)))
+
+
+def range_buckets(df: DataFrame, order_by: Sequence[str], ranges: int) -> tuple[DataFrame, Column]:
+    """Cut the rows into ``ranges`` sampled ranges of ``order_by``; each range is a bucket.
+
+    The range number never decreases along the order, also within any key
+    that leads ``order_by``, and a value holding many rows is split by the
+    later order columns. The rows are checkpointed so the sampled ranges stay
+    fixed for every later use. Returns the rows and the bucket column.
+    """
+    shared_dir(df.sparkSession)
+    order_cols = [F.col(c).asc_nulls_first() for c in order_by]
+    ranged = df.repartitionByRange(max(1, ranges), *order_cols).withColumn("__range", F.spark_partition_id())
+    return ranged.checkpoint(eager=True), F.col("__range")
+
+
+def largest_key_rows(df: DataFrame, by: Sequence[str]) -> int:
+    """Rows of the largest key of ``by``, from one partial-then-final count per key."""
+    return df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+
 def chunk_bucket(
     df: DataFrame,
     leading: Sequence[str],
@@ -105,8 +152,7 @@ def bucket_if_large(
     split into buckets by the two-level plan. ``bucket`` may be a function so
     that its own statistics are only gathered when they are needed.
     """
-    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_key_rows:
+    if largest_key_rows(df, by) <= max_key_rows:
         return None
     return bucket() if callable(bucket) else bucket
 
@@ -451,6 +497,7 @@ def join_previous(
     by: Sequence[str] = (),
     bucket: Column | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bucket_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Backward as-of join: each ``left`` row with ``values`` of the latest ``right`` row.
 
@@ -458,11 +505,12 @@ def join_previous(
     same order position as a left row counts as earlier. Left rows with no
     earlier right row get nulls. The two sides are tagged, unioned and walked
     once in order (two-level when ``bucket`` is given), so no pair of rows is
-    ever formed; ``bucket`` must be computable from the order and key columns.
+    ever formed. ``bucket`` is computed from the order and key columns and
+    from ``bucket_columns``, which both sides must carry.
     """
-    left_cols = left.columns
+    left_cols = [c for c in left.columns if c not in bucket_columns]
     tagged_left = left.withColumn("__side", F.lit(1))
-    tagged_right = right.select(*by, *order_by, *values).withColumn("__side", F.lit(0))
+    tagged_right = right.select(*by, *order_by, *bucket_columns, *values).withColumn("__side", F.lit(0))
     both = tagged_left.unionByName(tagged_right, allowMissingColumns=True)
     payload = F.struct(*[F.col(v).alias(v) for v in values])
     walked = ordered(

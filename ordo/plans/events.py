@@ -7,20 +7,31 @@ filled from the latest earlier present action.
 
 Global order would normally force the whole log through one task. These jobs
 use the two-level plans of :mod:`ordo.operators.ordered` instead: rows are
-cut into time buckets of about a million rows, windows run inside each
-bucket (and user), and only a per-bucket summary is ordered as a whole.
+cut into buckets of about a million rows (equal time slices, or sampled
+ranges of the whole order when a burst overloads a slice), windows run inside
+each bucket (and user), and only a per-bucket summary is ordered as a whole.
 Per-user jobs use a plain window per user while every user fits in one
-task, and bucket by time as well once a user holds more than a bucket of
-rows, so such a user is still spread over many tasks.
+task; once a user holds more than a bucket of rows they bucket by sampled
+ranges of (uid, time, log_id), so such a user is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordo.functions.text import is_present
-from ordo.operators.ordered import bucket_if_large, forward_fill, join_previous, number_rows, ordered, time_bucket
+from ordo.operators.ordered import (
+    forward_fill,
+    join_previous,
+    largest_key_rows,
+    number_rows,
+    order_buckets,
+    ordered,
+    range_buckets,
+)
 from ordo.session import read_table
 
 ORDER = ["time", "log_id"]
@@ -33,6 +44,22 @@ def _actions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "action_log").select("log_id", "uid", "time", "event")
 
 
+def _buckets(actions: DataFrame, by: list[str], bucket_rows: int) -> tuple[DataFrame, Column | None]:
+    """Rows and buckets for the two-level plans.
+
+    Whole-log order: balanced buckets along (time, log_id). Per-user order: a
+    plain window per user while the largest user fits ``bucket_rows`` rows,
+    else sampled ranges of (uid, time, log_id), which split a large user.
+    """
+    if not by:
+        return order_buckets(actions, "time", ORDER, bucket_rows)
+    largest = largest_key_rows(actions, by)
+    if largest <= bucket_rows:
+        return actions, None
+    count = actions.count()
+    return range_buckets(actions, [*by, *ORDER], math.ceil(count / bucket_rows))
+
+
 def fill_events(actions: DataFrame, by_user: bool = False, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``filled_event``: the event, or for a null event the latest earlier present one.
 
@@ -40,10 +67,7 @@ def fill_events(actions: DataFrame, by_user: bool = False, bucket_rows: int = BU
     any user's action may fill the gap. Blank events are kept and never donate.
     """
     by = ["uid"] if by_user else []
-    if by_user:
-        bucket = bucket_if_large(actions, by, lambda: time_bucket(actions, "time", bucket_rows), bucket_rows)
-    else:
-        bucket = time_bucket(actions, "time", bucket_rows)
+    actions, bucket = _buckets(actions, by, bucket_rows)
     return forward_fill(
         actions, "event", is_present("event"), ORDER,
         by=by, bucket=bucket, name="filled_event",
@@ -66,13 +90,16 @@ def previous_match(actions: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFr
     Returns ``log_id`` with the donor's ``donor_log_id``, ``donor_time`` and
     ``donor_event``; the donor columns are null when no earlier action is present.
     """
-    bucket = time_bucket(actions, "time", bucket_rows)
-    gaps = actions.where(F.col("event").isNull()).select("time", "log_id")
+    actions, bucket = order_buckets(actions, "time", ORDER, bucket_rows)
+    extra = [c for c in actions.columns if c == "__range"]
+    gaps = actions.where(F.col("event").isNull()).select("time", "log_id", *extra)
     donors = actions.where(is_present("event")).select(
-        "time", "log_id",
+        "time", "log_id", *extra,
         F.col("log_id").alias("donor_log_id"), F.col("time").alias("donor_time"), F.col("event").alias("donor_event"),
     )
-    matched = join_previous(gaps, donors, ORDER, ["donor_log_id", "donor_time", "donor_event"], bucket=bucket)
+    matched = join_previous(
+        gaps, donors, ORDER, ["donor_log_id", "donor_time", "donor_event"], bucket=bucket, bucket_columns=extra
+    )
     return matched.select("log_id", "donor_log_id", "donor_time", "donor_event")
 
 
@@ -83,8 +110,7 @@ def event_previous_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_user_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number each user's actions from 1 in time order."""
-    actions = _actions(spark, base_dir)
-    bucket = bucket_if_large(actions, ["uid"], lambda: time_bucket(actions, "time", BUCKET_ROWS), BUCKET_ROWS)
+    actions, bucket = _buckets(_actions(spark, base_dir), ["uid"], BUCKET_ROWS)
     return number_rows(actions, ORDER, by=["uid"], bucket=bucket, name="seq_in_user").select(
         "log_id", "uid", "time", "seq_in_user"
     )
@@ -93,7 +119,7 @@ def event_user_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_presence_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number actions separately among present and among missing events, in global order."""
     actions = _actions(spark, base_dir).withColumn("present", is_present("event"))
-    bucket = time_bucket(actions, "time", BUCKET_ROWS)
+    actions, bucket = order_buckets(actions, "time", ORDER, BUCKET_ROWS)
     return number_rows(actions, ORDER, by=["present"], bucket=bucket, name="class_row_number").select(
         "log_id", "present", "class_row_number"
     )
@@ -101,8 +127,7 @@ def event_presence_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_global_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number the whole action log 1..N in time order."""
-    actions = _actions(spark, base_dir)
-    bucket = time_bucket(actions, "time", BUCKET_ROWS)
+    actions, bucket = order_buckets(_actions(spark, base_dir), "time", ORDER, BUCKET_ROWS)
     return number_rows(actions, ORDER, bucket=bucket, name="row_number").select("log_id", "time", "row_number")
 
 
@@ -116,10 +141,7 @@ def gap_runs(actions: DataFrame, bucket_rows: int = BUCKET_ROWS, by_user: bool =
     starts with ``uid``.
     """
     by = ["uid"] if by_user else []
-    if by_user:
-        bucket = bucket_if_large(actions, by, lambda: time_bucket(actions, "time", bucket_rows), bucket_rows)
-    else:
-        bucket = time_bucket(actions, "time", bucket_rows)
+    actions, bucket = _buckets(actions, by, bucket_rows)
     present = is_present("event")
     marked = actions.withColumn("__present", present.cast("int"))
     walked = ordered(

@@ -168,3 +168,37 @@ def test_sorted_numbering_matches_plain_window(spark, parts):
     plain = number_rows(spend, order, name="n").select("seq", "n")
     ranged = number_rows_sorted(spend, order, name="n", partitions=parts).select("seq", "n")
     assert spark_rows(plain) == spark_rows(ranged)
+
+
+def _bursty(spark):
+    import datetime as dt
+
+    # made-up log: a third of the rows share one instant, the rest spread over a day
+    start = dt.datetime(2021, 3, 1)
+    rows = []
+    for i in range(900):
+        t = start + dt.timedelta(hours=6) if i % 3 == 0 else start + dt.timedelta(seconds=97 * i)
+        event = None if i % 4 == 0 else ("  " if i % 11 == 0 else f"e{i % 5}")
+        rows.append((i, i % 7 if i % 3 else 99, t, event))
+    return spark.createDataFrame(rows, "log_id long, uid long, time timestamp, event string")
+
+
+def test_burst_gets_range_buckets(spark):
+    from ordo.operators.ordered import order_buckets
+
+    actions = _bursty(spark)
+    ranged, bucket = order_buckets(actions, "time", ["time", "log_id"], target_rows=50)
+    assert "__range" in ranged.columns
+    sizes = ranged.groupBy(bucket.alias("b")).count().agg(F.max("count")).first()[0]
+    assert sizes <= 150
+
+
+@pytest.mark.parametrize("by_user", [False, True])
+def test_event_jobs_on_a_burst(spark, by_user):
+    actions = _bursty(spark)
+    whole = events.fill_events(actions, by_user, bucket_rows=10**9)
+    split = events.fill_events(actions, by_user, bucket_rows=50)
+    assert spark_rows(whole) == spark_rows(split)
+    assert spark_rows(events.gap_runs(actions, 10**9, by_user)) == spark_rows(events.gap_runs(actions, 50, by_user))
+    if not by_user:
+        assert spark_rows(events.previous_match(actions, 10**9)) == spark_rows(events.previous_match(actions, 50))
