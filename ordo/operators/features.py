@@ -22,15 +22,22 @@ def assign_split(
     seed: int = 123,
     names: Sequence[str] = ("train", "test"),
     column: str = "split",
+    key: str | None = None,
 ) -> DataFrame:
     """Add ``column`` naming the part each row falls in, at random by ``weights``.
 
-    The draw is ``rand(seed)`` per row: independent of the row's values, so
-    repeated rows may land in different parts, and repeatable for the same
-    input files and partitioning.
+    Without ``key`` the draw is ``rand(seed)`` per row: independent of the
+    row's values, so repeated rows may land in different parts, and repeatable
+    for the same input files and partitioning. With ``key`` the draw is the
+    first 32 bits of ``md5("seed:key")`` scaled to [0, 1): the same key always
+    lands in the same part, whatever the partitioning.
     """
     total = float(sum(weights))
-    u = F.rand(seed)
+    if key is None:
+        u = F.rand(seed)
+    else:
+        digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+        u = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
     bounds, acc = [], 0.0
     for w in weights[:-1]:
         acc += w / total
@@ -41,9 +48,11 @@ def assign_split(
     return df.withColumn(column, label)
 
 
-def split_rows(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 123) -> tuple[DataFrame, DataFrame]:
+def split_rows(
+    df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 123, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Two disjoint parts that together hold every row (about ``weights`` of them)."""
-    marked = assign_split(df, weights, seed, ("train", "test"), "__split")
+    marked = assign_split(df, weights, seed, ("train", "test"), "__split", key)
     return (
         marked.where(F.col("__split") == "train").drop("__split"),
         marked.where(F.col("__split") == "test").drop("__split"),
@@ -80,13 +89,15 @@ def prepare_features(
     seed: int = 123,
     index_col: str = "classIndex",
     vector_col: str = "features",
+    key: str | None = None,
 ) -> DataFrame:
     """Split rows, index the label on the training part, drop the raw label, add features.
 
     Every row is kept with its ``split``; the label index is fitted on the
-    training rows only and applied to all rows.
+    training rows only and applied to all rows. ``key`` makes the split a hash
+    of the key (see :func:`assign_split`).
     """
-    marked = assign_split(df, weights, seed)
+    marked = assign_split(df, weights, seed, key=key)
     pipeline = Pipeline(stages=[label_indexer(label, index_col), feature_assembler(features, vector_col)])
     model = pipeline.fit(marked.where(F.col("split") == "train"))
     return model.transform(marked).drop(label)

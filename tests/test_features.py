@@ -51,3 +51,22 @@ def test_classifier_scores_held_out_rows(spark):
     right = complete.where(F.col("prediction") == F.col("class")).count()
     assert complete.count() > 50 and right / complete.count() >= 0.9
     assert scored.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_keyed_split_ignores_partitioning(spark):
+    df = spark.range(3000).withColumnRenamed("id", "k")
+    a = {r.k: r.split for r in assign_split(df, key="k").collect()}
+    b = {r.k: r.split for r in assign_split(df.repartition(7), key="k").collect()}
+    assert a == b
+    n_train = sum(v == "train" for v in a.values())
+    assert abs(n_train - 2400) <= 4 * math.sqrt(0.16 * 3000) + 1
+
+
+def test_keyed_split_matches_a_plain_md5_reading(spark):
+    import hashlib
+
+    df = spark.range(200).withColumnRenamed("id", "k")
+    got = {r.k: r.split for r in assign_split(df, (0.8, 0.2), 123, key="k").collect()}
+    for k, part in got.items():
+        u = int(hashlib.md5(f"123:{k}".encode()).hexdigest()[:8], 16) / 2**32
+        assert part == ("train" if u < 0.8 else "test")
