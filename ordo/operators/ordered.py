@@ -44,6 +44,19 @@ UNBOUNDED_FOLLOWING = Window.unboundedFollowing
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
+def _time_stats(df: DataFrame, ts: str) -> tuple[int, int | None, int | None]:
+    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    stats = df.agg(F.count(micros).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    return stats["n"], stats["lo"], stats["hi"]
+
+
+def _time_slices(ts: str, n: int, lo: int, hi: int, target_rows: int, max_buckets: int) -> Column:
+    buckets = min(max(1, math.ceil(n / max(1, target_rows))), max_buckets)
+    width = max(1, math.ceil((hi - lo + 1) / buckets))
+    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    return F.floor((micros - F.lit(lo)) / F.lit(width)).cast("long")
+
+
 def time_bucket(
     df: DataFrame,
     ts: str,
@@ -57,14 +70,10 @@ def time_bucket(
     them, so the summary of a two-level plan has a proven upper size. A null
     time gives a null bucket, which sorts first like the null time itself.
     """
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
-    stats = df.agg(F.count(micros).alias("n"), F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    n, lo, hi = _time_stats(df, ts)
     if not n:
-        return F.lit(0).cast("long")
-    buckets = min(max(1, math.ceil(n / max(1, target_rows))), max_buckets)
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return F.floor((micros - F.lit(lo)) / F.lit(width)).cast("long")
+        return F.floor(F.unix_micros(F.col(ts).cast("timestamp")) * F.lit(0)).cast("long")
+    return _time_slices(ts, n, lo, hi, target_rows, max_buckets)
 
 
 def order_buckets(
@@ -84,11 +93,12 @@ def order_buckets(
     by the later order columns) and each range is a bucket; the result is
     checkpointed so the sampled ranges stay fixed for every later use.
     """
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
-    n = df.select(micros.alias("m")).where(F.col("m").isNotNull()).count()
+    n, lo, hi = _time_stats(df, ts)
+    if not n:
+        return df, F.floor(F.unix_micros(F.col(ts).cast("timestamp")) * F.lit(0)).cast("long")
+    bucket = _time_slices(ts, n, lo, hi, target_rows, max_buckets)
     if n <= target_rows:
-        return df, F.lit(0).cast("long")
-    bucket = time_bucket(df, ts, target_rows, max_buckets)
+        return df, bucket
     largest = df.groupBy(bucket.alias("__slice")).count().agg(F.max("count")).first()[0] or 0
     if largest <= 2 * target_rows:
         return df, bucket
