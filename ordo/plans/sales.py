@@ -391,7 +391,6 @@ GROUP BY ALL
 
 SKU_SALES_ROLLUP_SQL = _rollup_sql(_FLAGGED)
 SKU_SALES_ROLLUP_FAN_OUT_SQL = _rollup_sql(_FANNED)
-SKU_SALES_ROLLUP_SQL_SQL = SKU_SALES_ROLLUP_SQL
 
 BUNDLE_SALES_ROWS_SQL = f"""
 SELECT *, {{'sku': product_model, 'cate': category_second, 'flag': flag}} AS bundle

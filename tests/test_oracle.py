@@ -13,7 +13,7 @@ CASES = [
     (events, "event_user_sequence"), (events, "event_presence_numbering"), (events, "event_global_numbering"),
     (events, "event_gap_runs"), (events, "event_user_gap_runs"),
     (flowers, "flower_label_index"), (flowers, "flower_feature_vector"),
-    (sales, "sku_sales_rollup"), (sales, "sku_sales_rollup_fan_out"), (sales, "sku_sales_rollup_sql"), (sales, "bundle_sales_rows"),
+    (sales, "sku_sales_rollup"), (sales, "sku_sales_rollup_fan_out"), (sales, "bundle_sales_rows"),
     (sales, "catalog_pair_flags"), (sales, "sales_valid_catalog_match"), (sales, "goods_sales_join"),
     (sales, "product_model_parts"), (sales, "sales_day_key_parse"), (sales, "goods_day_unit_price"),
     (sales, "sales_unmatched_quarantine"), (sales, "catalog_validity_overlaps"),
@@ -43,6 +43,11 @@ def test_matches_duckdb(spark, tables, module, name):
     assert_same(df, con, getattr(module, name.upper() + "_SQL"))
 
 
+def test_rollup_written_in_sql_matches_duckdb(spark, tables):
+    base, con = tables
+    assert_same(sales.sku_sales_rollup_sql(spark, base), con, sales.SKU_SALES_ROLLUP_SQL)
+
+
 def test_search_documents_match_as_json(spark, tables):
     base, con = tables
     got = sorted(json.dumps(json.loads(r[0]), sort_keys=True) for r in spark_rows(people.people_search_export(spark, base)))
