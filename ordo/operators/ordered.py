@@ -440,7 +440,7 @@ def frame_aggregates(
     for o in offsets_list:
         entries.append(entry_cols(F.col("__rn") - F.lit(o), o, F.lit(None).cast(self_type)))
     exploded = base.select(*keys, F.explode(F.array(*entries)).alias("__e")).select(*keys, "__e.*")
-    aggs = [F.first("__self", ignorenulls=True).alias("__self")]
+    aggs = [F.get(F.collect_list("__self"), 0).alias("__self")]
     for o in offsets_list:
         tag = f"m{o}".replace("-", "n")
         hit = F.col("__o") == F.lit(o)
