@@ -440,6 +440,9 @@ def frame_aggregates(
     for o in offsets_list:
         entries.append(entry_cols(F.col("__rn") - F.lit(o), o, F.lit(None).cast(self_type)))
     exploded = base.select(*keys, F.explode(F.array(*entries)).alias("__e")).select(*keys, "__e.*")
+    # Each position has exactly one row of its own (the other entries carry a
+    # null payload and are skipped), so this list holds one element; gathering
+    # it this way keeps the aggregate hash-based rather than sort-based.
     aggs = [F.get(F.collect_list("__self"), 0).alias("__self")]
     for o in offsets_list:
         tag = f"m{o}".replace("-", "n")
