@@ -145,28 +145,24 @@ def gap_runs(actions: DataFrame, bucket_rows: int = BUCKET_ROWS, by_user: bool =
     present = is_present("event")
     marked = actions.withColumn("__present", present.cast("int"))
     walked = ordered(
-        marked, ORDER, by, bucket,
+        marked, ORDER, by, bucket, number="__pos",
         carries=[("donor_event", F.col("event"), present)], prefix="__present",
     )
-    position = F.struct(F.col("time").alias("time"), F.col("log_id").alias("log_id"))
+    # The donor is the same for every row of a run, so it can be a grouping
+    # key; first and last rows are picked by position, which keeps the
+    # aggregate hash-based.
+    position = F.col("__pos")
     return (
         walked.where(F.col("__present") == 0)
-        .groupBy(*by, F.col("__S").alias("run"))
+        .groupBy(*by, F.col("__S").alias("run"), "donor_event")
         .agg(
-            F.min(position).alias("first"),
-            F.max(position).alias("last"),
+            F.min_by("log_id", position).alias("first_log_id"),
+            F.max_by("log_id", position).alias("last_log_id"),
+            F.min_by("time", position).alias("first_time"),
+            F.max_by("time", position).alias("last_time"),
             F.count(F.lit(1)).alias("rows"),
-            F.max("donor_event").alias("donor_event"),
-        )
-        .select(
-            *by,
-            F.col("first.log_id").alias("first_log_id"),
-            F.col("last.log_id").alias("last_log_id"),
-            F.col("first.time").alias("first_time"),
-            F.col("last.time").alias("last_time"),
-            "rows",
-            "donor_event",
         )
+        .select(*by, "first_log_id", "last_log_id", "first_time", "last_time", "rows", "donor_event")
     )
 
 
