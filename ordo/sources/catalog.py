@@ -19,8 +19,12 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def save_table(df: DataFrame, qualified_name: str, mode: str = "overwrite") -> None:
-    """Save ``df`` as the catalog table ``database.table``, creating the database if needed."""
+def save_table(df: DataFrame, qualified_name: str, mode: str = "errorifexists") -> None:
+    """Save ``df`` as the catalog table ``database.table``, creating the database if needed.
+
+    By default an existing table is an error; pass ``mode="overwrite"`` to
+    replace it.
+    """
     database, _, _ = qualified_name.rpartition(".")
     if database:
         ensure_database(df.sparkSession, database)

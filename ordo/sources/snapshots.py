@@ -2,24 +2,34 @@
 
 Versions count from 0. With ``format="delta"`` the Delta Lake connector does
 the work (``versionAsOf``) and must be on the classpath. With the default
-``format="parquet"`` each version is a complete Parquet copy under
-``{path}/data/version=N``; a version becomes visible only after its one-row
-commit record is written under ``{path}/commits/version=N``, so a reader never
-sees a half-written version. This assumes one writer at a time.
+``format="parquet"`` each version is a complete Parquet copy written once to
+its own attempt folder, ``{path}/data/version=N/attempt=aXXXX``; the version
+becomes visible only when its commit record, ``{path}/commits/version=N``,
+names that attempt. Nothing is ever overwritten: a writer that fails before
+committing leaves an invisible attempt behind, and of two writers racing for
+the same version only the first commit record can be written.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers of the Parquet-versioned table at ``path``."""
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        commits = spark.read.parquet(f"{path}/commits")
+        return spark.read.parquet(f"{path}/commits")
     except AnalysisException:
+        return None
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers of the Parquet-versioned table at ``path``."""
+    commits = _commits(spark, path)
+    if commits is None:
         return []
     return sorted(r["version"] for r in commits.select("version").distinct().collect())
 
@@ -34,8 +44,9 @@ def write_snapshot(df: DataFrame, path: str, format: str = "parquet") -> int:
         raise ValueError(f"unsupported snapshot format {format!r}")
     done = versions(spark, path)
     version = (done[-1] + 1) if done else 0
-    df.write.mode("errorifexists").parquet(f"{path}/data/version={version}")
-    commit = spark.range(1).select(F.current_timestamp().alias("committed_at"))
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{path}/data/version={version}/attempt={attempt}")
+    commit = spark.range(1).select(F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at"))
     commit.write.mode("errorifexists").parquet(f"{path}/commits/version={version}")
     return version
 
@@ -55,17 +66,20 @@ def read_snapshot(spark: SparkSession, path: str, version: int | None = None, fo
     chosen = done[-1] if version is None else version
     if chosen not in done:
         raise ValueError(f"version {chosen} is not committed at {path}; committed: {done}")
-    return spark.read.parquet(f"{path}/data/version={chosen}")
+    attempt = spark.read.parquet(f"{path}/commits/version={chosen}").first()["attempt"]
+    return spark.read.parquet(f"{path}/data/version={chosen}/attempt={attempt}")
 
 
 def history(spark: SparkSession, path: str) -> DataFrame:
     """One row per committed version of the Parquet-versioned table at ``path``.
 
     Columns: ``version``, ``committed_at`` and ``rows`` (the row count of that
-    version, counted from the data files of all versions in one job).
+    version's committed copy, counted for all versions in one job).
     """
-    commits = spark.read.parquet(f"{path}/commits").select("version", "committed_at")
-    counts = spark.read.parquet(f"{path}/data").groupBy("version").agg(F.count(F.lit(1)).alias("rows"))
+    commits = spark.read.parquet(f"{path}/commits").select("version", "attempt", "committed_at")
+    data = spark.read.parquet(f"{path}/data").select("version", "attempt")
+    counts = data.join(commits.select("version", "attempt"), ["version", "attempt"], "left_semi")
+    counts = counts.groupBy("version").agg(F.count(F.lit(1)).alias("rows"))
     return commits.join(counts, "version", "left").select(
         F.col("version").cast("int"), "committed_at", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
     )

@@ -1,7 +1,10 @@
 """Keyed tables fed by streams: a change log per micro-batch, resolved on read.
 
-Each micro-batch writes only its changed rows, to ``{target}/changes/batch_id=N``;
-a replayed batch overwrites its own folder, so every batch lands at most once.
+Each micro-batch writes only its changed rows, once, to its own attempt
+folder ``{target}/changes/batch_id=N/attempt=aXXXX`` and then records the
+attempt as complete under ``{target}/done``. A batch replayed after a failure
+writes a new attempt with the same rows; readers take one completed attempt
+per batch, so every batch counts exactly once and nothing is overwritten.
 A reader resolves the log to one row per key: the row with the greatest
 ``order`` values (latest-message-wins upserts) or, without ``order``, the row
 of the latest batch (running totals that a streaming aggregation re-emits).
@@ -15,6 +18,7 @@ never changes the ones a running reader may be using.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,8 +28,11 @@ from pyspark.sql import types as T
 
 
 def write_changes(rows: DataFrame, target: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows; a replay of the batch replaces them."""
-    rows.write.mode("overwrite").parquet(f"{target}/changes/batch_id={batch_id}")
+    """Write one micro-batch's changed rows; a replay writes a new attempt that readers ignore."""
+    attempt = f"a{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(f"{target}/changes/batch_id={batch_id}/attempt={attempt}")
+    done = rows.sparkSession.range(1).select(F.lit(attempt).alias("attempt"))
+    done.write.mode("errorifexists").parquet(f"{target}/done/batch_id={batch_id}/attempt={attempt}")
 
 
 def _partitions(spark: SparkSession, path: str, column: str) -> list[int]:
@@ -51,7 +58,7 @@ def _log(spark: SparkSession, target: str, schema: T.StructType) -> tuple[DataFr
         base = spark.read.parquet(f"{target}/base/upto={upto}").select(*schema.names)
         parts.append(base.withColumn("batch_id", F.lit(upto)))
     try:
-        changes = spark.read.parquet(f"{target}/changes").where(F.col("batch_id") > upto)
+        changes = _chosen_changes(spark, target, upto)
         parts.append(changes.select(*schema.names, F.col("batch_id").cast("int")))
     except AnalysisException:
         pass
@@ -63,6 +70,21 @@ def _log(spark: SparkSession, target: str, schema: T.StructType) -> tuple[DataFr
     return log, upto
 
 
+def _chosen_changes(spark: SparkSession, target: str, after: int = -1) -> DataFrame:
+    done = spark.read.parquet(f"{target}/done").where(F.col("batch_id") > after)
+    chosen = done.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    changes = spark.read.parquet(f"{target}/changes").where(F.col("batch_id") > after)
+    return changes.join(chosen, ["batch_id", "attempt"], "left_semi")
+
+
+def read_changes(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """Every row of every completed batch at ``target``, each batch once, as ``schema``."""
+    try:
+        return _chosen_changes(spark, target).select(*schema.names)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_keyed(
     spark: SparkSession,
     target: str,

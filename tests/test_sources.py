@@ -75,7 +75,7 @@ def test_snapshot_job_rerun_still_reads_first_version(spark, scratch):
 
 def test_catalog_table_round_trip(spark):
     df = spark.createDataFrame(ODD, "name string, month string, amount int")
-    save_table(df, "ordo_test_db.spend")
+    save_table(df, "ordo_test_db.spend", mode="overwrite")
     assert spark_rows(read_catalog_table(spark, "ordo_test_db.spend")) == spark_rows(df)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordo.plans import streams
 from ordo.streaming.messages import decode_messages, decode_text, read_topics, run_until_drained, start_stream
+from ordo.streaming.tables import read_changes
 from tests.compare import data_dir, spark_rows
 
 ARROW_SCHEMA = pa.schema([
@@ -63,7 +64,7 @@ def test_decode_quarantines_bad_messages(spark, folders):
     _write(src, "topic_messages.parquet", MESSAGES)
     rows = streams.stream_sales_decode(spark, src, work).collect()
     assert sorted((r.partition, r.offset) for r in rows) == [(0, 1), (0, 2), (0, 2)]
-    bad = spark.read.parquet(f"{work}/quarantine")
+    bad = read_changes(spark, f"{work}/quarantine", streams.QUARANTINE_SCHEMA)
     assert sorted((r.partition, r.offset) for r in bad.collect()) == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2)]
     actions = streams.stream_action_decode(spark, src, f"{work}/b").collect()
     assert [(r.uid, r.event, r.time) for r in actions] == [(7, " cart ", dt.datetime(2021, 3, 1, 10, 0))]
@@ -134,6 +135,7 @@ def test_keyed_table_compaction_keeps_the_table(spark, folders):
     before = sorted(tuple(r) for r in read_keyed(spark, work, ["k"], schema).collect())
     assert before == [("a", 5), ("b", 2)]
     assert compact(spark, work, ["k"], schema) == 1
+    # the same batch written twice, as a replay after a failure would
     write_changes(spark.createDataFrame([("b", 7)], schema), work, 2)
     write_changes(spark.createDataFrame([("b", 7)], schema), work, 2)
     after = sorted(tuple(r) for r in read_keyed(spark, work, ["k"], schema).collect())
