@@ -118,3 +118,19 @@ def test_quarantine_passes_usable_rows_on(spark, scratch):
     total = spark.read.parquet(f"{base}/goods_day.parquet").count()
     assert rejected.count() + usable.count() == total
     assert usable.columns == sales.SALES_COLUMNS
+
+
+def test_command_line_lists_and_runs_a_job(scratch):
+    import subprocess
+    import sys
+
+    listed = subprocess.run([sys.executable, "-m", "ordo", "list"], capture_output=True, text=True, check=True)
+    assert "sku_sales_rollup:" in listed.stdout and "event_forward_fill:" in listed.stdout
+    out = f"{scratch}/totals"
+    subprocess.run(
+        [sys.executable, "-m", "ordo", "run", "site_user_totals", data_dir("sf0.01"), out],
+        capture_output=True, text=True, check=True, timeout=600,
+    )
+    import pyarrow.parquet as pq
+
+    assert pq.read_table(out).num_rows > 0
