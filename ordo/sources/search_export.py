@@ -5,8 +5,8 @@ numbers). With the default ``format="ndjson"`` the documents are written in
 the bulk-index text format under ``{target}/{index}`` (one new folder per
 export, never overwriting an earlier one): every output value holds an
 action line naming the index, followed by the document line, so the two stay
-adjacent in any split of the files. No document id is set, so
-repeated rows become separate documents. With
+adjacent in any split of the files. Unless ``id_col`` names an id column,
+no document id is set, so repeated rows become separate documents. With
 ``format="org.elasticsearch.spark.sql"`` the search connector (which must be on
 the classpath) sends the documents to the cluster named by ``target``.
 """
