@@ -3,17 +3,19 @@
 ``site_traffic`` has one row per site and day (``date`` is ``yyyy-MM-dd`` text,
 compared as text; a site may repeat a date). One site may hold a large share
 of all rows: once a site is larger than one task should hold, its window
-metrics switch to the two-level plan bucketed by date, where each
-(site, date) group is processed on its own and only per-group summaries
-cross the groups.
+metrics switch to the two-level plan over sampled ranges of the site's rows,
+where each range is processed on its own and only per-range summaries cross
+the ranges.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordo.operators.ordered import bucket_if_large, frame_aggregates
+from ordo.operators.ordered import frame_aggregates, largest_key_rows, range_buckets
 from ordo.operators.topn import top_n_per_group
 from ordo.operators.windows import rank_by_counts, rank_in_group
 from ordo.session import read_table
@@ -29,20 +31,24 @@ def _traffic(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_metrics(traffic: DataFrame, max_site_rows: int = BUCKET_ROWS) -> DataFrame:
     """Per site in date order: 3-row moving average of users, previous row's users, date rank.
 
-    Rows are ordered by date (text), then users ascending with nulls first.
-    Sites up to ``max_site_rows`` rows use plain windows; a larger site is
-    bucketed by date and its rank comes from per-date counts.
+    Rows are ordered by date (text), then users ascending with nulls first;
+    rows equal in both are identical, so their order does not matter. Sites up
+    to ``max_site_rows`` rows use plain windows. A larger site is cut into
+    sampled ranges of (site, date, users, row id), the row id letting even a
+    date with very many rows be split, and its rank comes from per-date counts.
     """
-    bucket = bucket_if_large(traffic, ["site"], F.col("date"), max_site_rows)
-    framed = frame_aggregates(
-        traffic, "user_cnt", ["date", "user_cnt"], by=["site"],
-        frames={"moving_avg": (-1, 1, "avg")}, lags={"prev_user_cnt": 1}, bucket=bucket,
-    )
-    if bucket is None:
-        ranked = rank_in_group(framed, ["site"], [F.col("date")], "date_rank")
-    else:
-        ranked = rank_by_counts(framed, ["site"], "date", "date_rank")
-    return ranked.select("site", "date", "user_cnt", "moving_avg", "prev_user_cnt", "date_rank")
+    columns = ["site", "date", "user_cnt", "moving_avg", "prev_user_cnt", "date_rank"]
+    frames = {"moving_avg": (-1, 1, "avg")}
+    lags = {"prev_user_cnt": 1}
+    if largest_key_rows(traffic, ["site"]) <= max_site_rows:
+        framed = frame_aggregates(traffic, "user_cnt", ["date", "user_cnt"], by=["site"], frames=frames, lags=lags)
+        return rank_in_group(framed, ["site"], [F.col("date")], "date_rank").select(*columns)
+    tied = traffic.withColumn("__row", F.monotonically_increasing_id())
+    order = ["date", "user_cnt", "__row"]
+    ranges = math.ceil(tied.count() / max_site_rows)
+    ranged, bucket = range_buckets(tied, ["site", *order], ranges)
+    framed = frame_aggregates(ranged, "user_cnt", order, by=["site"], frames=frames, lags=lags, bucket=bucket)
+    return rank_by_counts(framed, ["site"], "date", "date_rank").select(*columns)
 
 
 def site_traffic_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

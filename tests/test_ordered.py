@@ -202,3 +202,13 @@ def test_event_jobs_on_a_burst(spark, by_user):
     assert spark_rows(events.gap_runs(actions, 10**9, by_user)) == spark_rows(events.gap_runs(actions, 50, by_user))
     if not by_user:
         assert spark_rows(events.previous_match(actions, 10**9)) == spark_rows(events.previous_match(actions, 50))
+
+
+def test_site_metrics_split_a_crowded_date(spark):
+    from ordo.plans import site
+
+    # made-up traffic: one site repeats one date many times, with identical rows
+    rows = [("s1", "2018-01-05", 7)] * 60 + [("s1", f"2018-01-{d:02d}", d) for d in range(1, 28)]
+    rows += [("s2", "2018-01-01", None), ("s2", "2018-01-01", 3), ("s2", "2018-1-2", 4)]
+    traffic = spark.createDataFrame(rows, "site string, date string, user_cnt int")
+    assert spark_rows(site.window_metrics(traffic)) == spark_rows(site.window_metrics(traffic, max_site_rows=10))
