@@ -17,6 +17,8 @@ every roll-up aggregates partially before its shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from ordo.functions.text import components, first_pair, pair_prefix, strip_delim
 from ordo.operators.aggregates import cumulative_by_period
 from ordo.operators.bundles import BUNDLE_CATEGORIES, bundle_table, explode_bundles
 from ordo.operators.joins import equi_join, flag_pair_prefix, join_valid_at
-from ordo.operators.ordered import bucket_if_large, frame_aggregates, ordered
+from ordo.operators.ordered import frame_aggregates, largest_key_rows, ordered, range_buckets
 from ordo.operators.topn import top_n_per_group
 from ordo.operators.windows import rank_in_group
 from ordo.session import fresh_path, read_table
@@ -277,8 +279,9 @@ def validity_overlaps(products: DataFrame, max_listing_rows: int = 1_000_000) ->
     before it is the number of spans still open, which are exactly the
     earlier-starting spans it overlaps; summing those counts gives the
     overlapping pairs. Empty and inverted spans never overlap; identical
-    non-empty spans do. The running sums use the two-level plan once a
-    listing holds more than ``max_listing_rows`` spans.
+    non-empty spans do. Once a listing holds more than ``max_listing_rows``
+    start and end events, the running sums use the two-level plan over
+    sampled ranges of the events, which split that listing.
     """
     keys = ["goods_id", "store_id"]
     lo, hi = F.lit(-(10**7)), F.lit(10**7)
@@ -290,8 +293,14 @@ def validity_overlaps(products: DataFrame, max_listing_rows: int = 1_000_000) ->
     events = live.select(*keys, F.col("s").alias("t"), F.lit(1).alias("is_start")).unionByName(
         live.select(*keys, F.col("e").alias("t"), F.lit(0).alias("is_start"))
     ).withColumn("delta", F.when(F.col("is_start") == 1, F.lit(1)).otherwise(F.lit(-1)))
-    bucket = bucket_if_large(events, keys, F.col("t"), max_listing_rows)
-    swept = ordered(events, ["t", "is_start"], keys, bucket, prefix="delta")
+    order = ["t", "is_start"]
+    bucket = None
+    if largest_key_rows(events, keys) > max_listing_rows:
+        events = events.withColumn("__row", F.monotonically_increasing_id())
+        order = ["t", "is_start", "__row"]
+        ranges = math.ceil(events.count() / max_listing_rows)
+        events, bucket = range_buckets(events, [*keys, *order], ranges)
+    swept = ordered(events, order, keys, bucket, prefix="delta")
     pairs = (
         swept.where(F.col("is_start") == 1)
         .groupBy(*keys)
