@@ -48,6 +48,7 @@ def read_csv(
     schema: T.StructType | str | None = None,
     sep: str = ",",
     text_columns: Sequence[str] = (),
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read CSV text in one of three ways.
 
@@ -59,10 +60,13 @@ def read_csv(
     ``text_columns`` stay strings even when their values look like dates or
     numbers (month labels such as ``2019-07`` would otherwise be inferred as
     timestamps); inference runs once and the file is read with the result.
+    Inference reads the whole input unless ``sampling_ratio`` is below 1, which
+    is faster on large inputs but may miss a rare wider value.
     """
     if schema is not None:
         return _reader(spark, sep, header).schema(schema).csv(path)
-    inferred = _reader(spark, sep, header).option("inferSchema", True).csv(path).schema
+    inferring = _reader(spark, sep, header).option("inferSchema", True).option("samplingRatio", sampling_ratio)
+    inferred = inferring.csv(path).schema
     fields = list(inferred.fields)
     if names is not None:
         if len(names) != len(fields):
