@@ -2,7 +2,7 @@
 
 All steps are Spark ML estimators and transformers: fitting aggregates in
 parallel (label counts, column means, model statistics) and only the fitted
-parameters, whose size does not grow with the rows, reach the driver.
+parameters, whose size does not grow with the rows, reach Spark's driver.
 """
 
 from __future__ import annotations
