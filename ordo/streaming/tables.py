@@ -1,7 +1,7 @@
 """Keyed tables fed by streams: a change log per micro-batch, resolved on read.
 
 Each micro-batch writes only its changed rows, once, to its own attempt
-folder ``{target}/changes/batch_id=N/attempt=aXXXX`` and then records the
+folder ``{target}/changes/batch_id=N/attempt=M`` and then records the
 attempt as complete under ``{target}/done``. A batch replayed after a failure
 writes a new attempt with the same rows; readers take one completed attempt
 per batch, so every batch counts exactly once and nothing is overwritten.
@@ -28,10 +28,14 @@ from pyspark.sql import types as T
 
 
 def write_changes(rows: DataFrame, target: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows; a replay writes a new attempt that readers ignore."""
-    attempt = f"a{uuid.uuid4().hex}"
+    """Write one micro-batch's changed rows; a replay writes a new attempt that readers ignore.
+
+    Attempt ids are random positive 63-bit numbers, so picking one per batch
+    is a cheap numeric aggregate.
+    """
+    attempt = uuid.uuid4().int >> 65
     rows.write.mode("errorifexists").parquet(f"{target}/changes/batch_id={batch_id}/attempt={attempt}")
-    done = rows.sparkSession.range(1).select(F.lit(attempt).alias("attempt"))
+    done = rows.sparkSession.range(1).select(F.current_timestamp().alias("written_at"))
     done.write.mode("errorifexists").parquet(f"{target}/done/batch_id={batch_id}/attempt={attempt}")
 
 
