@@ -119,3 +119,28 @@ def compact(
         return upto
     _winners(log, keys, schema.names, order).write.mode("errorifexists").parquet(f"{target}/base/upto={newest}")
     return newest
+
+
+def pending_batches(spark: SparkSession, target: str) -> int:
+    """Completed batches not yet folded into a base."""
+    bases = _partitions(spark, f"{target}/base", "upto")
+    upto = bases[-1] if bases else -1
+    try:
+        done = spark.read.parquet(f"{target}/done").where(F.col("batch_id") > upto)
+    except AnalysisException:
+        return 0
+    return done.select("batch_id").distinct().count()
+
+
+def compact_if_needed(
+    spark: SparkSession,
+    target: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    order: Sequence[str] | None = None,
+    max_pending: int = 100,
+) -> int | None:
+    """Compact when more than ``max_pending`` batches wait outside the base; return the new base."""
+    if pending_batches(spark, target) <= max_pending:
+        return None
+    return compact(spark, target, keys, schema, order)

@@ -147,3 +147,19 @@ def test_dedup_within_a_redelivery_window(spark, folders):
     _write(src, "topic_messages.parquet", MESSAGES)
     unique = streams.stream_dedup_redelivered(spark, src, work, redelivery_window="1 day")
     assert unique.count() == len(MESSAGES) - 1
+
+
+def test_compaction_after_many_batches(spark, folders):
+    from pyspark.sql import types as T
+
+    from ordo.streaming.tables import compact_if_needed, pending_batches, read_keyed, write_changes
+
+    _, work = folders
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("total", T.LongType())])
+    for batch in range(4):
+        write_changes(spark.createDataFrame([("a", batch), (None, 10 * batch)], schema), work, batch)
+    assert pending_batches(spark, work) == 4
+    assert compact_if_needed(spark, work, ["k"], schema, max_pending=10) is None
+    assert compact_if_needed(spark, work, ["k"], schema, max_pending=2) == 3
+    assert pending_batches(spark, work) == 0
+    assert sorted((tuple(r) for r in read_keyed(spark, work, ["k"], schema).collect()), key=repr) == [("a", 3), (None, 30)]
