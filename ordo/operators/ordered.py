@@ -6,8 +6,11 @@ Every operator here has two plans that give the same rows:
   right plan when ``by`` has many keys and none of them is large.
 * ``bucket=<Column>`` - a two-level plan for global order (empty ``by``) or
   for keys that may hold a large share of the rows. ``bucket`` must never
-  decrease along ``order_by`` within a key (a day or hour of the order time,
-  or the leading order column itself). The window runs inside each
+  decrease along ``order_by`` within a key: equal time slices
+  (:func:`time_bucket`), sampled ranges of the whole order fixed by a
+  checkpoint (:func:`range_buckets`, chosen by :func:`order_buckets` when a
+  slice is overloaded), or the leading order columns plus chunks of a unique
+  tail column (:func:`chunk_bucket`). The window runs inside each
   ``(by, bucket)`` group, so a hot key is spread over many tasks; one summary
   row per group (its row count, its last donor value, its sums) is then
   combined by a small window over the buckets and joined back. Only the
@@ -22,6 +25,10 @@ can skew because positions are unique within a key.
 
 ``order_by`` is a list of column names, each ascending with nulls first, and
 should end with a unique column so the order is total.
+
+:func:`number_rows_sorted` gives global sort positions for any order by
+range partitioning alone, and :func:`join_previous` is a backward as-of join
+of two tables built on the same walk.
 """
 
 from __future__ import annotations
