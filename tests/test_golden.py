@@ -200,3 +200,21 @@ def test_flag_is_text(spark):
                                      "goods_id long, store_id long, product_model string, category_second string, "
                                      "platform_ditch string, start_time date, end_time date")
     assert dict(flag_pair_prefix(products, "web").dtypes)["flag"] == "string"
+
+
+def test_frames_match_spark_sql(spark):
+    from ordo.plans.spend import frame_sums
+    from tests.compare import data_dir, spark_rows
+
+    log = spark.read.parquet(f"{data_dir('odd')}/spend_log.parquet")
+    log.createOrReplaceTempView("spend_frames_view")
+    frame = "PARTITION BY name ORDER BY month, seq"
+    via_sql = spark.sql(f"""
+        SELECT seq, name, month, amount,
+          sum(amount) OVER ({frame} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_sum,
+          sum(amount) OVER ({frame} ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS trailing_sum,
+          sum(amount) OVER ({frame} ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS centered_sum,
+          sum(amount) OVER ({frame} ROWS BETWEEN 3 FOLLOWING AND 3 FOLLOWING) AS offset_sum
+        FROM spend_frames_view""")
+    assert spark_rows(frame_sums(log)) == spark_rows(via_sql)
+    assert spark_rows(frame_sums(log, bucket_rows=40)) == spark_rows(via_sql)
