@@ -218,3 +218,26 @@ def test_frames_match_spark_sql(spark):
         FROM spend_frames_view""")
     assert spark_rows(frame_sums(log)) == spark_rows(via_sql)
     assert spark_rows(frame_sums(log, bucket_rows=40)) == spark_rows(via_sql)
+
+
+def test_same_results_without_ansi_and_in_another_time_zone(spark):
+    from ordo.functions.dates import parse_day_key
+    from ordo.operators.bundles import explode_bundles
+    from ordo.plans import events
+    from tests.compare import data_dir, spark_rows
+
+    actions = spark.read.parquet(f"{data_dir('odd')}/action_log.parquet")
+    before = spark_rows(events.gap_runs(actions))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        keys = spark.createDataFrame([(20190230,), (20190305,), (0,)], "ds int").select(parse_day_key("ds").alias("d"))
+        assert sorted(str(r.d) for r in keys.collect()) == ["2019-03-05", "None", "None"]
+        bad = spark.createDataFrame([("H", "烟灶", "0")], "product_model string, category_second string, flag string")
+        with pytest.raises(Exception, match="two components"):
+            explode_bundles(bad).collect()
+        assert spark_rows(events.gap_runs(actions)) == before
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
