@@ -1,0 +1 @@
+"""Column expressions for model codes, presence tests and day keys."""
