@@ -134,3 +134,12 @@ def test_command_line_lists_and_runs_a_job(scratch):
     import pyarrow.parquet as pq
 
     assert pq.read_table(out).num_rows > 0
+
+
+def test_command_line_rejects_an_unknown_job(scratch):
+    import subprocess
+    import sys
+
+    result = subprocess.run([sys.executable, "-m", "ordo", "run", "no_such_job", scratch, f"{scratch}/out"],
+                            capture_output=True, text=True)
+    assert result.returncode != 0 and "unknown job" in result.stderr
