@@ -559,7 +559,10 @@ def number_rows_sorted(
     """
     spark = df.sparkSession
     shared_dir(spark)
-    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+        partitions = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+    count = max(1, partitions)
     order_cols = [F.col(c).asc_nulls_first() for c in order_by]
     ranged = df.repartitionByRange(count, *order_cols).sortWithinPartitions(*order_cols)
     tagged = ranged.withColumn("__part", F.spark_partition_id()).withColumn(
