@@ -163,3 +163,15 @@ def test_compaction_after_many_batches(spark, folders):
     assert compact_if_needed(spark, work, ["k"], schema, max_pending=2) == 3
     assert pending_batches(spark, work) == 0
     assert sorted((tuple(r) for r in read_keyed(spark, work, ["k"], schema).collect()), key=repr) == [("a", 3), (None, 30)]
+
+
+def test_continuous_one_second_batches(spark, folders):
+    src, work = folders
+    _write(src, "part-1.parquet", MESSAGES)
+    stream = decode_messages(read_topics(spark, src, ["topicA"], file_pattern="part-*.parquet"))
+    query = start_stream(stream, f"{work}/checkpoint", sink=f"{work}/sink")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{work}/sink").count() == 8
