@@ -5,10 +5,12 @@ Every job takes ``(spark, base_dir)`` and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordo.llm import mixing, secrets
+from ordo.llm import language, mixing, secrets, simhash
 from ordo.session import read_table
 
 #: How much likelier than an unrated document one of quality 0 or 1 is to be drawn next.
@@ -54,3 +56,29 @@ def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     sized = rated(drawn, read_table(spark, base_dir, "labels")).checkpoint()
     mixed = mixing.mix_sources(sized, identity=["doc_id", "content"], quality="quality")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def learned_languages(docs: DataFrame, pieces_file: str | None = None) -> language.LanguageModel:
+    """A language model fitted on the labelled documents whose id is not held out."""
+    pieces = language.vocabulary_pieces(pieces_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return language.train(docs.where(~held_out()), pieces)
+
+
+def held_out():
+    """Whether a document belongs to the fifth that is kept for measuring; null ids don't."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, predicted from its whole text."""
+    docs = read_table(spark, base_dir, "documents")
+    found = docs.select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), language.identify(F.col("text"), learned_languages(docs)).alias("found")
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id among its near-duplicates."""
+    found = simhash.near_duplicates(read_table(spark, base_dir, "documents"), "doc_id")
+    return found.select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id"))
