@@ -146,7 +146,7 @@ def linked_sets(codes: np.ndarray, group: np.ndarray, most: int = MOST_BITS) ->
 
 def _blocks(count: int, most: int) -> int:
     """Parts to cut fingerprints into, so that unrelated ones rarely meet at this table size."""
-    for blocks in range(most + 1, 2 * most + 5):
+    for blocks in range(most + 2, 2 * most + 5):
         if count >> (64 * (blocks - most) // blocks) < 16:
             return blocks
     return 2 * most + 4
