@@ -5,12 +5,16 @@ Every job takes ``(spark, base_dir)`` and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordo.llm import language, mixing, secrets, simhash
+from ordo.llm import digest, language, mixing, packing, secrets, simhash
+from ordo.llm.common import ranged
 from ordo.session import read_table
 
 #: How much likelier than an unrated document one of quality 0 or 1 is to be drawn next.
@@ -60,7 +64,7 @@ def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def learned_languages(docs: DataFrame, pieces_file: str | None = None) -> language.LanguageModel:
     """A language model fitted on the labelled documents whose id is not held out."""
-    pieces = language.vocabulary_pieces(pieces_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces = language.vocabulary_pieces(pieces_file or tokenizer_path("piece_bpe_32k.model"))
     return language.train(docs.where(~held_out()), pieces)
 
 
@@ -82,3 +86,55 @@ def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near-duplicates."""
     found = simhash.near_duplicates(read_table(spark, base_dir, "documents"), "doc_id")
     return found.select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default the one named by TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document's tokens lie when all documents are packed into sequences of 2048."""
+    docs = read_table(spark, base_dir, "documents")
+    pieces = packing.token_pieces(docs, "doc_id", tokenizer_path("word_bpe_49k.json")).checkpoint()
+    placed = packing.pack(pieces)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+#: Documents per range when each document is compared with its successor.
+RANGE_DOCUMENTS = 4_096
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fuzzy fingerprints of every document, of an edited copy, and how like the next document it is.
+
+    The copy's second half is replaced by the beginning of the document with
+    the next larger id, so it shows how far half a text changes a fingerprint.
+    """
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    ranges = max(1, docs.count() // RANGE_DOCUMENTS)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            rows = []
+            for doc_id, text, guest in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "_guest"))):
+                text = text or ""
+                code = digest.digest(text.encode())
+                if last is not None:
+                    own_id, own, own_code = last
+                    half = len(own) // 2
+                    edited = (own[: len(own) - half] + text[:half]).encode()
+                    changed = digest.digest(edited)
+                    rows.append(
+                        (own_id, len(own), hashlib.sha256(edited).hexdigest(), own_code, changed, digest.likeness(own_code, changed), digest.likeness(own_code, code))
+                    )
+                last = None if guest else (doc_id, text, code)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, types)], names=names)
+
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    return ranged(docs, "doc_id", ranges).mapInArrow(
+        compare,
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
+    )
