@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordo.llm import digest, language, mixing, packing, secrets, simhash
+from ordo.llm import digest, html_text, language, mixing, packing, secrets, simhash, warc
 from ordo.llm.common import ranged
-from ordo.session import read_table
+from ordo.session import fresh_path, read_table
 
 #: How much likelier than an unrated document one of quality 0 or 1 is to be drawn next.
 QUALITY_WEIGHTS = (0.5, 2.0)
@@ -138,3 +138,35 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         compare,
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
     )
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every page to WARC archives, repeated payloads as revisits, and list what the archives hold."""
+    warc.register(spark)
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    name = lambda page: F.concat(F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("none")))
+    number = lambda record: F.expr(f"try_cast(substring({record}, 10) as long)")
+    folder = fresh_path(spark, "archives")
+    warc.mark_revisits(pages, "page_id", "payload").select(
+        name(F.col("page_id")).alias("record_id"),
+        "record_type",
+        F.col("url").alias("target_uri"),
+        "payload_digest",
+        name(F.col("refers_to")).alias("refers_to"),
+        "payload",
+    ).write.format("warc").mode("append").save(folder)
+    read = spark.read.format("warc").load(folder)
+    return read.select(
+        number("record_id").alias("page_id"),
+        "payload_bytes",
+        # What was stored is hashed again; a revisit has only its header to go by.
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type",
+        number("refers_to").alias("refers_to"),
+    )
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page, without menus, notices, adverts, forms and comments."""
+    pages = read_table(spark, base_dir, "pages")
+    return pages.select("page_id", "url", html_text.extract(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
