@@ -13,7 +13,9 @@ ever holds more than one group.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8_192
 BLOCK_BYTES = 4 << 20
+#: Words whose ids a Python worker keeps before it starts afresh.
+REMEMBERED_WORDS = 500_000
 
 
 def token_pieces(
@@ -38,14 +42,12 @@ def token_pieces(
     A null text is empty and gives one piece of one token. Repeated rows give
     repeated pieces.
 
-    The tokenizer must treat runs of white space as borders. Each distinct
-    word of a block of texts is then tokenized once.
+    The tokenizer must treat runs of white space as borders, split letters from
+    the punctuation that follows them, and not tell capitals from small letters.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer = word_tokens(tokenizer_file)
         for batch in batches:
             texts = pc.fill_null(batch["text"], "")
             upto = np.cumsum(np.asarray(pc.binary_length(texts), dtype=np.int64))
@@ -62,20 +64,71 @@ def token_pieces(
     return source.mapInArrow(cut, f"identity {kind}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("identity", identity)
 
 
-def _pieces(tokenizer, texts: pa.Array, most: int, end_id: int) -> tuple[dict, np.ndarray]:
+class WordTokens:
+    """Token ids of words, remembered from one block of texts to the next."""
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.clear()
+
+    def clear(self) -> None:
+        self.number: dict[str, int] = {"": 0}
+        self.ids, self.sizes = array("I"), array("q", [0])
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """A number for each word, by which :meth:`gather` finds its ids."""
+        new = list({w for w in words if w not in self.number})
+        for at in range(0, len(new), 16_384):
+            part = new[at : at + 16_384]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                ids = found.ids
+                self.number[word] = len(self.sizes)
+                self.ids.extend(ids)
+                self.sizes.append(len(ids))
+        return np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
+
+
+_TOKENIZERS: dict[str, WordTokens] = {}
+
+
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """The tokenizer of this Python worker, which serves many tasks; each worker stays on one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    if tokenizer_file not in _TOKENIZERS:
+        _TOKENIZERS[tokenizer_file] = WordTokens(tokenizer_file)
+    return _TOKENIZERS[tokenizer_file]
+
+
+def _parts(word: str) -> tuple[str, str]:
+    """A word and the punctuation behind it, where the two are tokenized apart in any case."""
+    head = word.rstrip(".,;:!?")
+    if not head or not head[-1].isalnum():
+        head = word
+    return head.lower() if head.isascii() else head, word[len(head) :]
+
+
+def _pieces(tokenizer: WordTokens, texts: pa.Array, most: int, end_id: int) -> tuple[dict, np.ndarray]:
     """Piece columns of a block of texts, and the number of pieces of each text."""
+    if len(tokenizer.number) > REMEMBERED_WORDS:
+        tokenizer.clear()
     split = pc.ascii_split_whitespace(texts)
     coded = pc.dictionary_encode(split.flatten())
-    tokens = [e.ids for e in tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
+    heads, tails = zip(*map(_parts, coded.dictionary.to_pylist())) if len(coded.dictionary) else ((), ())
+    parts = np.stack([tokenizer.numbers(heads), tokenizer.numbers(tails)], axis=1)
     # One more "word" holds the closing id, which follows each text's words.
-    size = np.array([*map(len, tokens), 1], dtype=np.int64)
-    flat = np.array([i for ids in tokens for i in ids] + [end_id], dtype="<u4")
+    flat = np.r_[np.frombuffer(tokenizer.ids, dtype=np.uint32), end_id].astype("<u4")
+    size = np.r_[np.frombuffer(tokenizer.sizes, dtype=np.int64), 1]
     first = np.cumsum(size) - size
+    parts = np.vstack([parts, [len(size) - 1, 0]])
     words = np.diff(np.asarray(split.offsets, dtype=np.int64))
-    word_of = np.insert(np.asarray(coded.indices, dtype=np.int64), np.cumsum(words), len(tokens))
-    length = size[word_of]
+    word_of = np.insert(np.asarray(coded.indices, dtype=np.int64), np.cumsum(words), len(parts) - 1)
+    part_of = parts[word_of].ravel()
+    length = size[part_of]
     upto = np.cumsum(length)
-    ids = flat[np.repeat(first[word_of] - upto + length, length) + np.arange(upto[-1])]
+    ids = flat[np.repeat(first[part_of] - upto + length, length) + np.arange(upto[-1])]
+    upto = upto[1::2]
     ends = upto[np.cumsum(words + 1) - 1]
     starts = np.r_[0, ends[:-1]]
     pieces = -(-(ends - starts) // most)
