@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordo.llm import digest, html_text, language, mixing, packing, secrets, simhash, warc
+from ordo.llm import digest, html_text, language, mixing, neighbours, packing, secrets, simhash, warc
 from ordo.llm.common import ranged
 from ordo.session import fresh_path, read_table
 
@@ -170,3 +170,9 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page, without menus, notices, adverts, forms and comments."""
     pages = read_table(spark, base_dir, "pages")
     return pages.select("page_id", "url", html_text.extract(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, searched among all."""
+    found = neighbours.search(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, "vec_id", "embedding", k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
