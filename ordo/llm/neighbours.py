@@ -203,7 +203,7 @@ def search(
         yield pa.RecordBatch.from_pydict({"weights": pa.array([router.weights.ravel().tolist()]), "visits": [router.visits]})
 
     drawn = F.pmod(F.xxhash64("id", "vector"), F.lit(1_000_003)) < 1_000_003 * min(1.0, sample / sizes["count"])
-    fitted = rows.where(drawn).select("id", "vector").coalesce(1).mapInArrow(fit, "weights array<double>, visits long").first()
+    fitted = rows.where(drawn).select("id", "vector").repartition(1).mapInArrow(fit, "weights array<double>, visits long").first()
     router = Router(np.array(fitted["weights"]).reshape(sizes["dims"] + 1, -1), fitted["visits"])
 
     placed = rows.select("id", "vector", F.get(_routes(F.col("vector"), router, 1), 0).alias("part"))
