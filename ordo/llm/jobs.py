@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordo.llm import digest, html_text, language, mixing, neighbours, packing, secrets, simhash, warc
+from ordo.llm import digest, html_text, language, mixing, neighbours, packing, repeats, secrets, simhash, warc
 from ordo.llm.common import ranged
 from ordo.session import fresh_path, read_table
 
@@ -176,3 +176,16 @@ def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, searched among all."""
     found = neighbours.search(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, "vec_id", "embedding", k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that earlier ones have."""
+    left = repeats.remove_repeats(read_table(spark, base_dir, "documents"), "doc_id")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
