@@ -92,6 +92,8 @@ class _Bucket:
     """The texts of a bucket and their segments."""
 
     def __init__(self, docs: pa.Table, shared: int):
+        # A shuffle may bring the rows in any order, but each reading must find the same segments.
+        docs = docs.take(pc.sort_indices(docs, sort_keys=[("order", "ascending"), ("text", "ascending")]))
         self.order = np.asarray(docs["order"])
         texts = docs["text"].combine_chunks().cast(pa.binary())
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1]
