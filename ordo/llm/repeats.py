@@ -29,9 +29,11 @@ from ordo.llm.run_index import RunLengthIndex
 
 SHARED_BYTES = 50
 ANCHOR_BYTES = 24
-BUCKET_BYTES = 16 << 20
-#: Windows hashed at a time.
-CHUNK = 1 << 20
+BUCKET_BYTES = 8 << 20
+#: Bytes of segments indexed at a time.
+INDEX_BYTES = 1 << 20
+#: Windows hashed at a time; their sums stay in a core's cache.
+CHUNK = 1 << 16
 PLACE_BITS = np.uint64(21)
 LAST = 2**63 - 1
 
@@ -99,28 +101,52 @@ class _Bucket:
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1]
         self.data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
         self.ends = offsets[1:].astype(np.int64) - offsets[0]
-        self.start, self.last, self.anchor, self.hash = segments(self.data, self.ends, shared)
+        self.start, self.last, anchor, code = segments(self.data, self.ends, shared)
         self.doc = self.order[np.searchsorted(self.ends, self.start, side="right")] if len(self.start) else self.start
-        # Segments grouped by (anchor, hash), the smallest document first.
-        self.sorted = np.lexsort((self.doc, self.hash, self.anchor))
-        a, h = self.anchor[self.sorted], self.hash[self.sorted]
-        self.first = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (h[1:] != h[:-1])]) if len(a) else self.sorted
-        self.group = np.empty(len(a), dtype=np.int64)
-        self.group[self.sorted] = np.repeat(np.arange(len(self.first)), np.diff(np.r_[self.first, len(a)]))
+        self.key, self.rest = _name(anchor, code)
+        # Equal segments in a row, the smallest document first.
+        self.sorted = np.lexsort((self.rest, self.key))
+        key, rest = self.key[self.sorted], self.rest[self.sorted]
+        self.first = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (rest[1:] != rest[:-1])]) if len(key) else self.sorted
+        self.group = np.empty(len(key), dtype=np.int64)
+        self.group[self.sorted] = np.repeat(np.arange(len(self.first)), np.diff(np.r_[self.first, len(key)]))
         self.distinct = self.sorted[self.first]
 
-    def find(self, anchor: np.ndarray, hash_: np.ndarray) -> np.ndarray:
+    def find(self, key: np.ndarray, rest: np.ndarray) -> np.ndarray:
         """The groups of given segments, all of which the bucket holds."""
-        pair = np.dtype([("a", np.int64), ("h", np.int64)])
-        held, wanted = np.empty(len(self.distinct), pair), np.empty(len(anchor), pair)
-        held["a"], held["h"], wanted["a"], wanted["h"] = self.anchor[self.distinct], self.hash[self.distinct], anchor, hash_
-        low = np.searchsorted(held["a"], anchor)
-        # Few segments share an anchor: step to the right one.
-        while (behind := held["h"][low] != hash_).any():
+        keys, rests = self.key[self.distinct], self.rest[self.distinct]
+        low = np.searchsorted(keys, key)
+        # Keys alone are nearly always unique: step on where one isn't.
+        while (behind := rests[low] != rest).any():
             low[behind] += 1
         return low
 
 
+def _name(anchor: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A segment's name in twelve bytes: 48 bits of its anchor's hash, then 48 bits of its own."""
+    anchor, code = anchor.view(np.uint64), code.view(np.uint64)
+    key = (anchor >> np.uint64(16) << np.uint64(16)) | code >> np.uint64(48)
+    return key.view(np.int64), (code >> np.uint64(16)).astype(np.uint32).view(np.int32)
+
+
+def _shared_parts(table: pa.Table, shared: int) -> pa.RecordBatch:
+    """Spans of each segment in ``table`` that a segment of a smaller document repeats."""
+    texts, doc = table["text"].combine_chunks(), np.asarray(table["doc"])
+    lengths = np.asarray(pc.binary_length(texts), dtype=np.int64)
+    index = RunLengthIndex(np.frombuffer(b"".join(texts.to_pylist()), dtype=np.uint8), lengths, doc, shared)
+    found = [(text[early < doc[text]], step) for step, (text, early) in enumerate(index.stream(), 1) if step >= shared]
+    text = np.concatenate([t for t, _ in found]) if found else np.array([], dtype=np.int64)
+    low = lengths[text] - np.repeat([s for _, s in found], [len(t) for t, _ in found]).astype(np.int64)
+    by = np.lexsort((low, text))
+    text, low = text[by], low[by]
+    # Windows in a row become one span.
+    first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (low[1:] != low[:-1] + 1)]) if len(text) else text
+    high = low[np.r_[first[1:], len(text)] - 1] + shared if len(text) else low
+    rows = table.take(pa.array(text[first]))
+    columns = {c: np.asarray(rows[c]) for c in ("key", "rest", "doc")} | {"earliest": np.asarray(rows["doc"])}
+    return pa.RecordBatch.from_pydict(columns | {"low": low[first].astype(np.int32), "high": high.astype(np.int32)})
+
+
 def remove_repeats(df: DataFrame, identity: str, text: str = "text", shared: int = SHARED_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Per row of ``df``: ``identity``, ``n_bytes``, ``removed`` (spans of bytes) and ``kept`` (the other bytes).
 
@@ -134,78 +160,65 @@ def remove_repeats(df: DataFrame, identity: str, text: str = "text", shared: int
     total = df.agg(F.sum(F.octet_length(value))).first()[0] or 0
     buckets = total // bucket_bytes + 1
     order = F.coalesce(F.col(identity).cast("long"), F.lit(LAST))
-    docs = df.select(F.pmod(F.xxhash64(order), F.lit(buckets)).alias("bucket"), order.alias("order"), value.alias("text"))
+    bucket = lambda doc: F.pmod(F.xxhash64(doc), F.lit(buckets))
+    docs = df.select(bucket(order).alias("bucket"), order.alias("order"), value.alias("text"))
 
     def offer(table: pa.Table) -> pa.Table:
         held = _Bucket(table, shared)
-        one = held.distinct
-        return pa.table(
-            {"bucket": np.full(len(one), table["bucket"][0].as_py()), "anchor": held.anchor[one], "hash": held.hash[one], "doc": held.doc[one]}
-        )
+        one = np.sort(held.distinct)  # by document, which packs better
+        return pa.table({"key": held.key[one], "rest": held.rest[one], "doc": held.doc[one]})
 
     def meet(batches):
-        """Answers for anchors that several buckets, or several segments, have."""
+        """What buckets must know of others: earlier holders of a segment, and which segments to show."""
         held = [b for b in batches if b.num_rows]
         if not held:
             return
-        bucket, anchor, hash_, doc = (np.concatenate([np.asarray(b[c]) for b in held]) for c in ("bucket", "anchor", "hash", "doc"))
-        by = np.lexsort((doc, hash_, anchor))
-        bucket, anchor, hash_, doc = bucket[by], anchor[by], hash_[by], doc[by]
-        new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
-        new = new_anchor | np.r_[True, hash_[1:] != hash_[:-1]]
+        key, rest, doc = (np.concatenate([np.asarray(b[c]) for b in held]) for c in ("key", "rest", "doc"))
+        by = np.lexsort((doc, rest, key))
+        key, rest, doc = key[by], rest[by], doc[by]
+        new_anchor = np.r_[True, key[1:] >> 16 != key[:-1] >> 16]
+        new = np.r_[True, (key[1:] != key[:-1]) | (rest[1:] != rest[:-1])]
         at, group = np.flatnonzero(new_anchor), np.cumsum(new_anchor) - 1
         earliest = doc[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-        several = np.diff(np.r_[at, len(at) and len(anchor)]) > 1
         mixed = (np.add.reduceat(new, at) > 1) & (np.minimum.reduceat(doc, at) < np.maximum.reduceat(doc, at))
-        kept = several[group]
-        for i in range(0, int(kept.sum()), 100_000):
-            rows = np.flatnonzero(kept)[i : i + 100_000]
+        told = np.flatnonzero((earliest < doc) | (new & mixed[group]))
+        for i in range(0, len(told), 100_000):
+            rows = told[i : i + 100_000]
             none = np.zeros(len(rows), dtype=np.int32)
-            yield pa.RecordBatch.from_pydict(
-                {"bucket": bucket[rows], "anchor": anchor[rows], "hash": hash_[rows], "earliest": earliest[rows], "mixed": mixed[group[rows]], "low": none, "high": none}
-            )
+            columns = {"key": key[rows], "rest": rest[rows], "doc": doc[rows], "earliest": earliest[rows], "low": none, "high": none}
+            yield pa.RecordBatch.from_pydict(columns)
 
-    answer = "bucket long, anchor long, hash long, earliest long, mixed boolean, low int, high int"
-    offered = docs.groupBy("bucket").applyInArrow(offer, "bucket long, anchor long, hash long, doc long")
-    answers = offered.repartition("anchor").mapInArrow(meet, answer)
+    answer = "key long, rest int, doc long, earliest long, low int, high int"
+    anchor = F.shiftright("key", 16)
+    answers = docs.groupBy("bucket").applyInArrow(offer, "key long, rest int, doc long").repartition(anchor).mapInArrow(meet, answer)
 
     def show(table: pa.Table, told: pa.Table) -> pa.Table:
-        """The segments that must be compared byte by byte, from the first document that has them."""
-        told = told.filter(told["mixed"])
-        names = ("bucket", "anchor", "hash", "doc", "text")
+        """The segments that must be compared byte by byte, each from the first document that has it."""
         if not table.num_rows or not told.num_rows:
-            return pa.table([pa.array([], t) for t in (pa.int64(),) * 4 + (pa.binary(),)], names=names)
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int32(), pa.int64(), pa.binary())], names=["key", "rest", "doc", "text"])
         held = _Bucket(table, shared)
-        one = held.distinct[held.find(np.asarray(told["anchor"]), np.asarray(told["hash"]))]
-        one = one[held.doc[one] == np.asarray(told["earliest"])]
+        one = held.distinct[held.find(np.asarray(told["key"]), np.asarray(told["rest"]))]
         texts = [held.data[a : b + shared].tobytes() for a, b in zip(held.start[one], held.last[one])]
-        columns = [np.full(len(one), table["bucket"][0].as_py()), held.anchor[one], held.hash[one], held.doc[one], pa.array(texts, pa.binary())]
-        return pa.table(columns, names=names)
+        return pa.table({"key": held.key[one], "rest": held.rest[one], "doc": held.doc[one], "text": pa.array(texts, pa.binary())})
 
     def compare(batches):
         """Parts of segments that also lie in a segment of an earlier document."""
         held = [b for b in batches if b.num_rows]
         if not held:
             return
-        table = pa.Table.from_batches(held)
-        texts, doc = table["text"].combine_chunks(), np.asarray(table["doc"])
-        lengths = np.asarray(pc.binary_length(texts), dtype=np.int64)
-        data = np.frombuffer(b"".join(texts.to_pylist()), dtype=np.uint8)
-        found = [(text[early < doc[text]], step) for step, (text, early) in enumerate(RunLengthIndex(data, lengths, doc, shared).stream(), 1) if step >= shared]
-        text = np.concatenate([t for t, _ in found]) if found else np.array([], dtype=np.int64)
-        low = lengths[text] - np.repeat([s for _, s in found], [len(t) for t, _ in found]).astype(np.int64)
-        # Runs of windows become one span.
-        by = np.lexsort((low, text))
-        text, low = text[by], low[by]
-        first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (low[1:] != low[:-1] + 1)]) if len(text) else text
-        high = low[np.r_[first[1:], len(text)] - 1] + shared if len(text) else low
-        rows = table.take(pa.array(text[first])) if len(text) else table.slice(0, 0)
-        columns = {c: np.asarray(rows[c]) for c in ("bucket", "anchor", "hash")} | {"earliest": np.asarray(rows["doc"])}
-        columns |= {"mixed": np.ones(len(first), dtype=bool), "low": low[first].astype(np.int32), "high": high.astype(np.int32)}
-        yield pa.RecordBatch.from_pydict(columns)
-
-    shown = docs.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(show, "bucket long, anchor long, hash long, doc long, text binary")
-    parts = shown.repartition("anchor").mapInArrow(compare, answer)
+        table = pa.Table.from_batches(held).sort_by("key")
+        anchors = np.asarray(table["key"]) >> 16
+        upto = np.cumsum(np.asarray(pc.binary_length(table["text"]), dtype=np.int64))
+        at = 0
+        while at < len(anchors):
+            end = int(np.searchsorted(upto, (upto[at - 1] if at else 0) + INDEX_BYTES))
+            end = int(np.searchsorted(anchors, anchors[min(end, len(anchors) - 1)], side="right"))
+            yield _shared_parts(table.slice(at, end - at), shared)
+            at = end
+
+    asked = answers.where("earliest = doc").withColumn("bucket", bucket(F.col("doc")))
+    shown = docs.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(show, "key long, rest int, doc long, text binary")
+    parts = shown.repartition(anchor).mapInArrow(compare, answer)
 
     def cut(table: pa.Table, told: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -213,7 +226,7 @@ def remove_repeats(df: DataFrame, identity: str, text: str = "text", shared: int
         held = _Bucket(table, shared)
         change = np.zeros(len(held.data) + 1, dtype=np.int32)
         earliest = held.doc[held.distinct]
-        group = held.find(np.asarray(told["anchor"]), np.asarray(told["hash"])) if told.num_rows else np.array([], dtype=np.int64)
+        group = held.find(np.asarray(told["key"]), np.asarray(told["rest"])) if told.num_rows else np.array([], dtype=np.int64)
         part = np.asarray(told["high"]) > 0 if told.num_rows else group.astype(bool)
         earliest[group[~part]] = np.asarray(told["earliest"])[~part]
         lost = earliest[held.group] < held.doc if len(held.doc) else held.doc.astype(bool)
@@ -226,7 +239,7 @@ def remove_repeats(df: DataFrame, identity: str, text: str = "text", shared: int
         own = held.doc[place] == owner
         np.add.at(change, held.start[place[own]] + low[own], 1)
         np.add.at(change, held.start[place[own]] + high[own], -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         rows, begin = [], 0
         for order_, end in zip(held.order.tolist(), held.ends.tolist()):
             mask, body = gone[begin:end], held.data[begin:end]
@@ -238,6 +251,6 @@ def remove_repeats(df: DataFrame, identity: str, text: str = "text", shared: int
 
     kept_names = ["id", "n_bytes", "removed", "kept"]
     kept_types = [pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.binary()]
-    told = answers.union(parts)
+    told = answers.where("earliest < doc").union(parts).withColumn("bucket", bucket(F.col("doc")))
     result = docs.groupBy("bucket").cogroup(told.groupBy("bucket")).applyInArrow(cut, "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
     return result.withColumnRenamed("id", identity)
