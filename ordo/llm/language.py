@@ -198,7 +198,9 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         named, sure = [], []
-        for block in _blocks(texts):
+        if not self.languages:
+            named, sure = [UNDETERMINED] * len(texts), [np.zeros(len(texts))]
+        for block in _blocks(texts) if self.languages else ():
             words, text_of, word_of = _words(block)
             scores = word_scores(self.table, words, self.chances)
             has_letters = np.fromiter(map(bool, words), dtype=bool, count=len(words))[word_of]
@@ -221,13 +223,13 @@ def train(df: DataFrame, pieces: list[str], text: str = "text", lang: str = "lan
 
     The texts are drawn by a hash of their content, so reruns agree. Rows with
     a null text or language are left out. Memory is bounded by ``sample`` and
-    the vocabulary, whatever the size of ``df``. Raises ValueError if no row is
-    labelled.
+    the vocabulary, whatever the size of ``df``. Without a labelled text that
+    has letters the model knows no language and calls every text ``und``.
     """
     labelled = df.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     held = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not held:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([], PieceTable(pieces), np.zeros((len(pieces), 0)))
     share = F.create_map(*[F.lit(x) for k, n in held.items() for x in (k, min(1.0, sample / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     drawn = labelled.where(draw < share[F.col("lang")])
@@ -250,7 +252,7 @@ def train(df: DataFrame, pieces: list[str], text: str = "text", lang: str = "lan
     counted = drawn.mapInArrow(count_words, "lang string, word string, n long").where("word != ''").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     fitted = {r["lang"]: r["chances"] for r in counted.groupBy("lang").applyInPandas(fit, "lang string, chances array<double>").collect()}
     if not fitted:
-        raise ValueError("no labelled text has a letter to learn from")
+        return LanguageModel([], PieceTable(pieces), np.zeros((len(pieces), 0)))
     return LanguageModel(sorted(fitted), PieceTable(pieces), np.array([fitted[k] for k in sorted(fitted)]).T)
 
 
