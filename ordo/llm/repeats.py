@@ -3,7 +3,7 @@
 A byte goes if it lies in some string of ``shared`` bytes that also starts in
 a document with a smaller id. Documents are never compared in pairs:
 
-1. Of the 24-byte strings in a window of ``shared`` bytes, the one with the
+1. Of the 20-byte strings in a window of ``shared`` bytes, the one with the
    smallest hash is the window's anchor. Equal windows have equal anchors, so
    only documents that meet at an anchor can share a window. Neighbouring
    windows with one anchor form a segment.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ordo.llm.run_index import RunLengthIndex
 
 SHARED_BYTES = 50
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 20
 BUCKET_BYTES = 8 << 20
 #: Bytes of segments indexed at a time.
 INDEX_BYTES = 1 << 20
