@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordo.llm import digest, html_text, language, mixing, neighbours, packing, repeats, secrets, simhash, warc
-from ordo.llm.common import ranged
+from ordo.llm.common import broadcast_if_small, ranged
 from ordo.session import fresh_path, read_table
 
 #: How much likelier than an unrated document one of quality 0 or 1 is to be drawn next.
@@ -45,6 +45,7 @@ def rated(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with a ``quality`` weight from their ratings; unrated documents weigh 1."""
     low, high = QUALITY_WEIGHTS
     ratings = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("rating"))
+    ratings = broadcast_if_small(ratings.checkpoint())
     return (
         docs.join(ratings.withColumnRenamed("doc_id", "rated_id"), F.col("doc_id") == F.col("rated_id"), "left")
         .withColumn("quality", F.when(F.col("rating") == 1, high).when(F.col("rating") == 0, low).otherwise(1.0))

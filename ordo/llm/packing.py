@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8_192
 BLOCK_BYTES = 4 << 20
 #: Words whose ids a Python worker keeps before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 def token_pieces(

@@ -30,8 +30,8 @@ from ordo.llm.run_index import RunLengthIndex
 SHARED_BYTES = 50
 ANCHOR_BYTES = 20
 BUCKET_BYTES = 8 << 20
-#: Bytes of segments indexed at a time.
-INDEX_BYTES = 1 << 20
+#: Bytes of segments indexed at a time; an index of this size is sorted within the cache.
+INDEX_BYTES = 1 << 17
 #: Windows hashed at a time; their sums stay in a core's cache.
 CHUNK = 1 << 16
 PLACE_BITS = np.uint64(21)
