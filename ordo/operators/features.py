@@ -27,8 +27,8 @@ def assign_split(
     """Add ``column`` naming the part each row falls in, at random by ``weights``.
 
     Without ``key`` the draw is ``rand(seed)`` per row: independent of the
-    row's values, so repeated rows may land in different parts, and repeatable
-    for the same input files and partitioning. With ``key`` the draw is the
+    row's values, so repeated rows may land in different parts, but it changes
+    with the partitioning, so it suits only a table that is split once. With ``key`` the draw is the
     first 32 bits of ``md5("seed:key")`` scaled to [0, 1): the same key always
     lands in the same part, whatever the partitioning.
     """

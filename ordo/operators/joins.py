@@ -20,7 +20,7 @@ from ordo.functions.text import pair_prefix
 #: Category of a hood-and-hob pair listing; bundles are flagged against these.
 PAIR_CATEGORY = "烟灶"
 
-JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
+JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash")
 
 
 def join_valid_at(

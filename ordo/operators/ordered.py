@@ -35,6 +35,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -398,7 +399,10 @@ def frame_aggregates(
     ``frames`` maps an output name to ``(start, end, "sum" | "avg")`` where
     start and end are row offsets from the current row, as in
     ``Window.rowsBetween``; nulls are skipped and a frame with no non-null value
-    gives null. ``lags`` maps an output name to ``k``: the value ``k`` rows
+    gives null. With ``bucket`` a bounded frame over floating-point values adds
+    up the frame's own rows, and a frame that runs from the current row to the
+    end of the key ignores ``bucket``, so results do not depend on the plan.
+    ``lags`` maps an output name to ``k``: the value ``k`` rows
     earlier (null on the first ``k`` rows). Output columns keep the type Spark
     gives a window ``sum``/``avg``/``lag`` over the same column.
     """
@@ -408,7 +412,8 @@ def frame_aggregates(
     vtype = df.schema[value].dataType
     sum_type = _sum_type(vtype)
 
-    if bucket is None:
+    to_the_end = any(start != UNBOUNDED_PRECEDING and end == UNBOUNDED_FOLLOWING for start, end, _ in frames.values())
+    if bucket is None or (to_the_end and isinstance(vtype, (T.FloatType, T.DoubleType))):
         w = Window.partitionBy(*by).orderBy(*[F.col(c) for c in order_by])
         out = df
         for name, (start, end, how) in frames.items():
@@ -425,8 +430,13 @@ def frame_aggregates(
     keys = [c for c in base.columns if c.startswith("__k") or c.startswith("__z")]
     payload_cols = [c for c in base.columns if c not in keys]
 
+    # Differences of running sums are exact for whole numbers and decimals only.
+    inexact = isinstance(vtype, (T.FloatType, T.DoubleType))
+    bounded = lambda start, end: start != UNBOUNDED_PRECEDING and end != UNBOUNDED_FOLLOWING
     offsets: set[int] = set()
     for start, end, _ in frames.values():
+        if inexact and bounded(start, end):
+            offsets.update(range(start, end + 1))
         if start != UNBOUNDED_PRECEDING:
             offsets.add(start - 1)
         if end != UNBOUNDED_FOLLOWING:
@@ -491,6 +501,9 @@ def frame_aggregates(
             empty = empty | (rn + F.lit(end) < 1)
         count = bound_high(end, "C") - bound_low(start, "C")
         total = bound_high(end, "S") - bound_low(start, "S")
+        if inexact and bounded(start, end):
+            held = [v if o == 0 else at(o, "v") for o in range(start, end + 1)]
+            total = reduce(lambda a, b: a + b, [F.coalesce(x.cast("double"), F.lit(0.0)) for x in held])
         if how == "sum":
             result = F.when(~empty & (count > 0), total.cast(sum_type))
         else:

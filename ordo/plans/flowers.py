@@ -25,6 +25,16 @@ def _flowers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "flower_measures").select(*MEASURES, LABEL)
 
 
+def _located(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flower rows with ``row_key``, their place in the stored files.
+
+    The place tells repeated rows apart and stays the same however Spark packs
+    the files into tasks, so a split drawn from it never moves.
+    """
+    place = F.concat_ws(":", "_metadata.file_name", "_metadata.row_index").alias("row_key")
+    return read_table(spark, base_dir, "flower_measures").select(*MEASURES, LABEL, place)
+
+
 def read_flower_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless flower CSV text against the declared schema; blank lines give no rows."""
     return read_csv(spark, path, schema=FLOWER_SCHEMA)
@@ -32,7 +42,7 @@ def read_flower_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def flower_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every flower row with ``split``: 'train' (about 80%) or 'test', seed 123."""
-    return assign_split(_flowers(spark, base_dir), WEIGHTS, SEED)
+    return assign_split(_located(spark, base_dir), WEIGHTS, SEED, key="row_key").drop("row_key")
 
 
 def flower_label_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,7 +60,7 @@ def flower_feature_vector(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flower_feature_prep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split, index the class on the training part, drop the class, add features."""
-    prepared = prepare_features(_flowers(spark, base_dir), LABEL, MEASURES, WEIGHTS, SEED)
+    prepared = prepare_features(_located(spark, base_dir), LABEL, MEASURES, WEIGHTS, SEED, key="row_key")
     return prepared.select("split", *MEASURES, "classIndex", "features")
 
 
@@ -62,7 +72,7 @@ def flower_class_model(spark: SparkSession, base_dir: str, model_path: str | Non
     """
     from pyspark.ml import PipelineModel
 
-    marked = assign_split(_flowers(spark, base_dir), WEIGHTS, SEED)
+    marked = assign_split(_located(spark, base_dir), WEIGHTS, SEED, key="row_key").drop("row_key")
     model = fit_classifier(marked.where(F.col("split") == "train"), LABEL, MEASURES)
     model_path = model_path or fresh_path(spark, "flower_model")
     model.write().save(model_path)

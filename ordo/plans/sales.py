@@ -27,9 +27,8 @@ from ordo.functions.text import components, first_pair, pair_prefix, strip_delim
 from ordo.operators.aggregates import cumulative_by_period
 from ordo.operators.bundles import BUNDLE_CATEGORIES, bundle_table, explode_bundles
 from ordo.operators.joins import equi_join, flag_pair_prefix, join_valid_at
-from ordo.operators.ordered import frame_aggregates, largest_key_rows, ordered, range_buckets
+from ordo.operators.ordered import frame_aggregates, largest_key_rows, number_rows_sorted, ordered, range_buckets
 from ordo.operators.topn import top_n_per_group
-from ordo.operators.windows import rank_in_group
 from ordo.session import fresh_path, read_table
 from ordo.sources.csv import read_csv
 from ordo.sources.sql import run_sql
@@ -197,6 +196,11 @@ def goods_sales_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return goods_sales(catalog(spark, base_dir), sales(spark, base_dir))
 
 
+def goods_sales_merge_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same join pinned to a sort-merge plan, which bounds memory whatever the sizes of the two sides."""
+    return goods_sales(catalog(spark, base_dir), sales(spark, base_dir), "merge")
+
+
 def model_parts(products: DataFrame) -> DataFrame:
     """Cleaned SKU, pair prefix, components and first pair of every distinct model."""
     models = products.select("product_model").distinct()
@@ -349,8 +353,16 @@ def category_sku_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     totals = sku_sales_rollup(spark, base_dir).groupBy("category_second", "product_model").agg(
         F.sum("income").alias("income")
     )
-    ranked = rank_in_group(totals, ["category_second"], [F.col("income").desc_nulls_last()])
-    return ranked.select("category_second", "product_model", "income", F.col("rank").cast("int"))
+    # One category may hold most models, so the order is numbered over ranges of rows, not per category.
+    keyed = totals.withColumns({"unsold": F.col("income").isNull(), "falling": -F.col("income")})
+    placed = number_rows_sorted(keyed, ["category_second", "unsold", "falling", "product_model"])
+    starts = placed.groupBy("category_second").agg(F.min("position").alias("start"))
+    tied = placed.groupBy("category_second", "income").agg(F.min("position").alias("first"))
+    ranks = tied.join(starts, "category_second").select(
+        F.col("category_second").alias("in_category"), F.col("income").alias("of_income"), (F.col("first") - F.col("start") + 1).cast("int").alias("rank")
+    )
+    same = (F.col("category_second") == F.col("in_category")) & F.col("income").eqNullSafe(F.col("of_income"))
+    return placed.join(ranks, same).select("category_second", "product_model", "income", "rank")
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:

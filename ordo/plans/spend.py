@@ -41,8 +41,8 @@ def _spend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_spend_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headerless spend CSV, naming columns by position; months stay text."""
-    return read_csv(spark, path, names=SPEND_COLUMNS, text_columns=["month"])
+    """Read a headerless spend CSV by position: names and months are text as written, amounts whole numbers."""
+    return read_csv(spark, path, schema="name string, month string, amount int")
 
 
 def monthly_totals(spend: DataFrame) -> DataFrame:

@@ -39,10 +39,17 @@ def write_changes(rows: DataFrame, target: str, batch_id: int) -> None:
     done.write.mode("errorifexists").parquet(f"{target}/done/batch_id={batch_id}/attempt={attempt}")
 
 
+def _unless_missing(error: AnalysisException) -> None:
+    """Pass over a path that does not exist yet; anything else is a fault of the table."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def _partitions(spark: SparkSession, path: str, column: str) -> list[int]:
     try:
         found = spark.read.parquet(path).select(column).distinct().collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        _unless_missing(error)
         return []
     return sorted(r[column] for r in found)
 
@@ -64,8 +71,8 @@ def _log(spark: SparkSession, target: str, schema: T.StructType) -> tuple[DataFr
     try:
         changes = _chosen_changes(spark, target, upto)
         parts.append(changes.select(*schema.names, F.col("batch_id").cast("int")))
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        _unless_missing(error)
     if not parts:
         return None, upto
     log = parts[0]
@@ -85,7 +92,8 @@ def read_changes(spark: SparkSession, target: str, schema: T.StructType) -> Data
     """Every row of every completed batch at ``target``, each batch once, as ``schema``."""
     try:
         return _chosen_changes(spark, target).select(*schema.names)
-    except AnalysisException:
+    except AnalysisException as error:
+        _unless_missing(error)
         return spark.createDataFrame([], schema)
 
 
@@ -127,7 +135,8 @@ def pending_batches(spark: SparkSession, target: str) -> int:
     upto = bases[-1] if bases else -1
     try:
         done = spark.read.parquet(f"{target}/done").where(F.col("batch_id") > upto)
-    except AnalysisException:
+    except AnalysisException as error:
+        _unless_missing(error)
         return 0
     return done.select("batch_id").distinct().count()
 

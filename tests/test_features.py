@@ -70,3 +70,20 @@ def test_keyed_split_matches_a_plain_md5_reading(spark):
     for k, part in got.items():
         u = int(hashlib.md5(f"123:{k}".encode()).hexdigest()[:8], 16) / 2**32
         assert part == ("train" if u < 0.8 else "test")
+
+
+def test_split_stays_when_files_are_packed_differently(spark):
+    import tempfile
+
+    from ordo.plans import flowers
+
+    base = tempfile.mkdtemp(prefix="ordo-flowers-")
+    rows = [(i / 10, 1.0, 2.0, 3.0, "abc"[i % 3]) for i in range(400)]
+    spark.createDataFrame(rows, flowers.FLOWER_SCHEMA).repartition(20).write.parquet(f"{base}/flower_measures.parquet")
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    splits = []
+    for size in ("1k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        splits.append({r.sepal_length: r.split for r in flowers.flower_split(spark, base).collect()})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+    assert splits[0] == splits[1] and 40 < sum(s == "test" for s in splits[0].values()) < 120

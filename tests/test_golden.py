@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 from ordo.functions.text import is_present
 from ordo.operators.aggregates import cumulative_by_period, period_totals, prior_period_pairs
 from ordo.operators.joins import flag_pair_prefix
-from ordo.operators.ordered import forward_fill, time_bucket
+from ordo.operators.ordered import UNBOUNDED_FOLLOWING, forward_fill, frame_aggregates, time_bucket
 from ordo.operators.windows import frame_sum, moving_average, previous_value, rank_in_group, running_sum
 from ordo.plans.sales import sku_sales
 
 SPEND = [
-    ("A", "2015-01", 5), ("A", "2015-01", 15), ("B", "2015-01", 5), ("A", "2015-01", 5), ("B", "2015-01", 25),
-    ("A", "2015-01", 8), ("A", "2015-02", 4), ("A", "2015-02", 6), ("B", "2015-02", 10), ("B", "2015-02", 5),
-    ("A", "2015-03", 16), ("A", "2015-03", 22), ("B", "2015-03", 23), ("B", "2015-03", 10), ("B", "2015-03", 1),
-    ("A", "2015-04", 10), ("A", "2015-04", 50), ("B", "2015-04", 10), ("B", "2015-04", 50), ("B", "2015-05", 10),
-    ("B", "2015-05", 500), ("B", "2015-05", 500000),
+    ("north", "2021-03", 7), ("north", "2021-03", 2), ("south", "2021-03", 40), ("north", "2021-04", 11),
+    ("south", "2021-05", 6), ("north", "2021-06", 3), ("north", "2021-06", 1), ("south", "2021-05", 9),
+    ("north", "2021-07", 20), ("south", "2021-08", -4),
 ]
 
 
@@ -35,9 +33,9 @@ def test_period_totals_and_cumulative(spend):
     got = {(r["name"], r["period"]): (r["amount"], r["cumulative_amount"])
            for r in cumulative_by_period(spend, ["name"], "month", "amount").collect()}
     assert got == {
-        ("A", "2015-01"): (33, 33), ("A", "2015-02"): (10, 43), ("A", "2015-03"): (38, 81),
-        ("A", "2015-04"): (60, 141), ("B", "2015-01"): (30, 30), ("B", "2015-02"): (15, 45),
-        ("B", "2015-03"): (34, 79), ("B", "2015-04"): (60, 139), ("B", "2015-05"): (500510, 500649),
+        ("north", "2021-03"): (9, 9), ("north", "2021-04"): (11, 20), ("north", "2021-06"): (4, 24),
+        ("north", "2021-07"): (20, 44), ("south", "2021-03"): (40, 40), ("south", "2021-05"): (15, 55),
+        ("south", "2021-08"): (-4, 51),
     }
 
 
@@ -45,9 +43,9 @@ def test_prior_period_pairs(spend):
     totals = period_totals(spend, ["name"], "month", "amount")
     pairs = prior_period_pairs(totals, ["name"])
     counts = {r["name"]: r["count"] for r in pairs.groupBy("name").count().collect()}
-    assert counts == {"A": 10, "B": 15}
-    last = pairs.where("name = 'A' AND period = '2015-04'").agg(F.sum("prior_amount")).first()[0]
-    assert last == 141
+    assert counts == {"north": 10, "south": 6}
+    last = pairs.where("name = 'north' AND period = '2021-07'").agg(F.sum("prior_amount")).first()[0]
+    assert last == 44
 
 
 @pytest.mark.parametrize("bucketed", [False, True])
@@ -58,54 +56,63 @@ def test_row_frames(spend, bucketed):
     df = frame_sum(df, "amount", ["name"], order, -3, 0, "w2", bucket=bucket)
     df = frame_sum(df, "amount", ["name"], order, -3, 3, "w3", bucket=bucket)
     df = frame_sum(df, "amount", ["name"], order, 3, 3, "w4", bucket=bucket)
-    a = [r for r in df.where("name = 'A'").orderBy("month", "seq").collect()]
-    assert [r.w1 for r in a] == [5, 20, 25, 33, 37, 43, 59, 81, 91, 141]
-    assert [r.w2 for r in a] == [5, 20, 25, 33, 32, 23, 34, 48, 54, 98]
-    assert [r.w3 for r in a] == [33, 37, 43, 59, 76, 71, 116, 108, 104, 98]
-    assert [r.w4 for r in a] == [8, 4, 6, 16, 22, 10, 50, None, None, None]
+    a = [r for r in df.where("name = 'north'").orderBy("month", "seq").collect()]
+    assert [r.w1 for r in a] == [7, 9, 20, 23, 24, 44]
+    assert [r.w2 for r in a] == [7, 9, 20, 23, 17, 35]
+    assert [r.w3 for r in a] == [23, 24, 44, 44, 37, 35]
+    assert [r.w4 for r in a] == [3, 1, 20, None, None, None]
+
+
+@pytest.mark.parametrize("how", ["sum", "avg"])
+def test_frames_over_doubles_do_not_depend_on_the_plan(spark, how):
+    values = [1e17, 1.0, None, 3.0, float("nan"), 4.0, 5.0, 0.1, 0.2]
+    df = spark.createDataFrame([("k", i, v) for i, v in enumerate(values)], "k string, i long, v double")
+    frames = {"trailing": (-1, 0, how), "centred": (-1, 1, how), "later": (2, 3, how), "rest": (0, UNBOUNDED_FOLLOWING, how)}
+    plain, bucketed = (
+        [tuple(map(str, r)) for r in frame_aggregates(df, "v", ["i"], ["k"], frames, bucket=b).orderBy("i").collect()]
+        for b in (None, F.floor(F.col("i") / 2))
+    )
+    assert plain == bucketed
+    assert bucketed[-1][3] == str(0.1 + 0.2 if how == "sum" else (0.1 + 0.2) / 2)
 
 
 def test_site_windows(spark):
-    rows = [("站点1", "2018-01-01", 50), ("站点1", "2018-01-02", 45), ("站点1", "2018-01-03", 55),
-            ("站点2", "2018-01-01", 25), ("站点2", "2018-01-02", 29), ("站点2", "2018-01-03", 27)]
+    rows = [("港口", "2020-05-01", 12), ("港口", "2020-05-02", 30), ("港口", "2020-05-04", 9),
+            ("山口", "2020-05-01", 80), ("山口", "2020-05-03", 70), ("山口", "2020-05-09", 75)]
     df = spark.createDataFrame(rows, "site string, date string, user_cnt int")
     df = moving_average(df, "user_cnt", ["site"], ["date"], name="w5")
     df = previous_value(df, "user_cnt", ["site"], ["date"], name="w6")
     df = rank_in_group(df, ["site"], [F.col("date")], name="w7")
     got = {s: [(r.w5, r.w6, r.w7) for r in df.where(F.col("site") == s).orderBy("date").collect()]
-           for s in ("站点1", "站点2")}
-    assert got["站点1"] == [(47.5, None, 1), (50.0, 50, 2), (50.0, 45, 3)]
-    assert got["站点2"] == [(27.0, None, 1), (27.0, 25, 2), (28.0, 29, 3)]
+           for s in ("港口", "山口")}
+    assert got["港口"] == [(21.0, None, 1), (17.0, 12, 2), (19.5, 30, 3)]
+    assert got["山口"] == [(75.0, None, 1), (75.0, 80, 2), (72.5, 70, 3)]
 
 
 def test_rank_with_repeated_day(spark):
-    rows = [("站点2", d, c) for d, c in [("2018-01-01", 200), ("2018-01-02", 400), ("2018-01-03", 600),
-                                          ("2018-01-02", 300)]]
+    rows = [("港口", f"2020-06-{day:02}", count) for day, count in [(8, 5), (3, 1), (8, 6), (20, 2), (8, 7)]]
     df = spark.createDataFrame(rows, "site string, date string, user_cnt int")
     ranks = sorted(r.rank for r in rank_in_group(df, ["site"], [F.col("date")]).collect())
-    assert ranks == [1, 2, 2, 4]
+    assert ranks == [1, 2, 2, 2, 5]
 
 
-GAPS = [  # uid, time, event; quotes are part of the values
-    (1, "11:00:29", "'A'"), (1, "11:00:30", None), (1, "11:00:31", "'B'"), (1, "11:00:32", None),
-    (1, "11:00:33", None), (2, "11:00:40", "'B'"), (2, "11:00:41", None), (2, "11:00:42", "'C'"),
-    (2, "11:00:44", None),
-    (1, "11:00:28", None), (3, "11:00:45", None), (2, "11:00:43", " "),
+GAPS = [  # uid, time, event
+    (4, "09:15:02", "open"), (4, "09:15:05", None), (9, "09:15:05", "save"), (9, "09:15:06", None), (9, "09:15:01", None),
+    (4, "09:15:09", None), (9, "09:15:08", "  "), (4, "09:15:07", "close"), (6, "09:15:10", None),
 ]
 
 
 @pytest.mark.parametrize("bucketed", [False, True])
 def test_forward_fill(spark, bucketed):
-    rows = [(i, u, dt.datetime.fromisoformat(f"2018-12-02T{t}"), e) for i, (u, t, e) in enumerate(GAPS)]
+    rows = [(i, u, dt.datetime.fromisoformat(f"2022-07-19T{t}"), e) for i, (u, t, e) in enumerate(GAPS)]
     df = spark.createDataFrame(rows, "log_id long, uid long, time timestamp, event string")
     bucket = time_bucket(df, "time", target_rows=3) if bucketed else None
     order = ["time", "log_id"]
     filled = forward_fill(df, "event", is_present("event"), order, bucket=bucket, name="f")
     got = {r.log_id: r.f for r in filled.collect()}
-    assert [got[i] for i in range(9)] == ["'A'", "'A'", "'B'", "'B'", "'B'", "'B'", "'B'", "'C'", "'C'"]
-    assert got[9] is None and got[10] == "'C'" and got[11] == " "
+    assert [got[i] for i in range(9)] == ["open", "open", "save", "save", None, "close", "  ", "close", "close"]
     by_user = forward_fill(df, "event", is_present("event"), order, ["uid"], bucket=bucket, name="f")
-    assert {r.log_id: r.f for r in by_user.collect()}[10] is None
+    assert {r.log_id: r.f for r in by_user.collect()}[8] is None
 
 
 def test_sku_rollup_golden(spark):
@@ -139,7 +146,7 @@ def test_run_sql_over_views(spark, spend):
     from ordo.sources.sql import run_sql
 
     got = run_sql(spark, "SELECT name, sum(amount) AS total FROM spend_view GROUP BY name", {"spend_view": spend})
-    assert {r.name: r.total for r in got.collect()} == {"A": 141, "B": 500649}
+    assert {r.name: r.total for r in got.collect()} == {"north": 44, "south": 51}
     with pytest.raises(Exception):
         run_sql(spark, "SELECT 1", {"spend_view": spend}, replace=False)
 

@@ -5,7 +5,10 @@ All messages here are made up for the tests.
 
 import datetime as dt
 import json
+import os
+import signal
 import tempfile
+import threading
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordo.plans import streams
-from ordo.streaming.messages import decode_messages, decode_text, read_topics, run_until_drained, start_stream
+from ordo.streaming.messages import decode_messages, decode_text, read_topics, run_until_drained, run_until_signalled, start_stream
 from ordo.streaming.tables import read_changes
 from tests.compare import data_dir, spark_rows
 
@@ -175,3 +178,54 @@ def test_continuous_one_second_batches(spark, folders):
     finally:
         query.stop()
     assert spark.read.parquet(f"{work}/sink").count() == 8
+
+
+def test_a_table_may_be_a_file_or_a_folder(spark, folders):
+    src, work = folders
+    _write(src, "topic_messages.parquet", MESSAGES)
+    folder = tempfile.mkdtemp(prefix="ordo-src-")
+    os.makedirs(f"{folder}/topic_messages.parquet")
+    _write(folder, "topic_messages.parquet/part-0.parquet", MESSAGES[:5])
+    _write(folder, "topic_messages.parquet/part-1.parquet", MESSAGES[5:])
+    for i, job in enumerate((streams.message_stream_ingest, streams.stream_sales_decode, streams.stream_dedup_redelivered)):
+        rows = [spark_rows(job(spark, base, f"{work}/{i}{n}")) for n, base in enumerate((src, folder))]
+        assert rows[0] and rows[0] == rows[1]
+
+
+def test_only_whole_and_sensible_messages_are_valid(spark, folders):
+    src, work = folders
+    good = _sale(1, 20210301, 2, "10.50")
+    bad = [good + b" xyz", good + good, b"[" + good + b"]", _sale(1, 20210301, 2, "1.00\n"), good[:-1]]
+    late = b'{"uid": 7, "time": 1614592800000000000, "event": "view"}'  # made up: a time far beyond the calendar
+    rows = [(b"1", v, "topicA", 0, i, "2021-03-01T10:00:00") for i, v in enumerate([good, *bad])]
+    _write(src, "topic_messages.parquet", [*rows, (b"7", late, "topicB", 0, 1, "2021-03-01T10:00:00")])
+    assert [r.offset for r in streams.stream_sales_decode(spark, src, work).collect()] == [0]
+    assert streams.stream_action_decode(spark, src, f"{work}/b").count() == 0
+    assert read_changes(spark, f"{work}/b/quarantine", streams.QUARANTINE_SCHEMA).count() == 1
+
+
+def test_an_unreadable_change_log_is_an_error(spark, folders):
+    _, work = folders
+    assert read_changes(spark, f"{work}/none", streams.QUARANTINE_SCHEMA).count() == 0
+    spark.range(1).selectExpr("id AS other").write.parquet(f"{work}/log/done")
+    with pytest.raises(Exception, match="batch_id"):
+        read_changes(spark, f"{work}/log", streams.QUARANTINE_SCHEMA)
+
+
+def test_stopping_between_batches_loses_nothing(spark, folders):
+    src, work = folders
+    _write(src, "part-1.parquet", MESSAGES)
+    stream = read_topics(spark, src, ["topicA"])
+    query = start_stream(stream, f"{work}/checkpoint", sink=f"{work}/sink", interval_seconds=0.2)
+    query.processAllAvailable()
+    threading.Timer(0.5, lambda: os.kill(os.getpid(), signal.SIGTERM)).start()
+    run_until_signalled(query)
+    assert not query.isActive
+    _write(src, "part-2.parquet", LATER)
+    run_until_drained(start_stream(stream, f"{work}/checkpoint", sink=f"{work}/sink", drain=True))
+    assert spark.read.parquet(f"{work}/sink").count() == 10
+
+
+def test_an_intake_cap_needs_the_partitions(spark):
+    with pytest.raises(ValueError, match="partitions"):
+        read_topics(spark, "host:9092", ["topicA"], format="kafka")
