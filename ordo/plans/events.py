@@ -203,6 +203,29 @@ SELECT w.log_id, w.donor_log_id, d.time AS donor_time, d.event AS donor_event
 FROM walk w LEFT JOIN action_log d ON d.log_id = w.donor_log_id
 WHERE w.event IS NULL
 """
+FUNNEL_STEPS = ("view", "cart", "order", "pay")
+
+
+def user_purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day of a user's first view: users who came, and how many went on to cart, order and pay.
+
+    Each step is the first action of its kind after the step before it. A step
+    is found by one join and one minimum per user, so a very active user needs
+    no task of their own.
+    """
+    place = F.struct("time", "log_id").alias("at")
+    actions = read_table(spark, base_dir, "action_log").where(F.col("event").isin(*FUNNEL_STEPS)).select("uid", "event", place)
+    reached = actions.where(F.col("event") == FUNNEL_STEPS[0]).groupBy("uid").agg(F.min("at").alias("view"))
+    users, before = reached, "view"
+    for step in FUNNEL_STEPS[1:]:
+        later = actions.where(F.col("event") == step).join(reached, "uid").where(F.col("at") > F.col(before))
+        reached = later.groupBy("uid").agg(F.min("at").alias(step))
+        users, before = users.join(reached, "uid", "left"), step
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("view.time") / 86_400).cast("int"))
+    names = dict(zip(FUNNEL_STEPS, ("viewed", "carted", "ordered", "paid")))
+    return users.groupBy(day.alias("day")).agg(*[F.count(step).alias(name) for step, name in names.items()])
+
+
 
 EVENT_USER_SEQUENCE_SQL = """
 SELECT log_id, uid, time,
@@ -251,3 +274,14 @@ SELECT uid, arg_min(log_id, rn) AS first_log_id, arg_max(log_id, rn) AS last_log
 FROM seq WHERE NOT present
 GROUP BY uid, rn - class_rn
 """
+
+USER_PURCHASE_FUNNEL_SQL = """
+WITH a AS (SELECT uid, event, time, (time, log_id) AS place FROM action_log),
+v AS (SELECT uid, min(place) AS place, min(time) AS first_time FROM a WHERE event = 'view' GROUP BY uid),
+c AS (SELECT a.uid, min(a.place) AS place FROM a JOIN v ON a.uid = v.uid AND a.event = 'cart' AND a.place > v.place GROUP BY a.uid),
+o AS (SELECT a.uid, min(a.place) AS place FROM a JOIN c ON a.uid = c.uid AND a.event = 'order' AND a.place > c.place GROUP BY a.uid),
+p AS (SELECT a.uid, min(a.place) AS place FROM a JOIN o ON a.uid = o.uid AND a.event = 'pay' AND a.place > o.place GROUP BY a.uid)
+SELECT CAST(v.first_time AS DATE) AS day, count(*) AS viewed, count(c.uid) AS carted, count(o.uid) AS ordered,
+       count(p.uid) AS paid
+FROM v LEFT JOIN c ON v.uid = c.uid LEFT JOIN o ON v.uid = o.uid LEFT JOIN p ON v.uid = p.uid GROUP BY 1
+"""

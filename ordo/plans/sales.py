@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordo.functions.dates import month_label, parse_day_key
@@ -163,6 +163,32 @@ def bundle_component_units(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def bundle_component_income(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bundle component rows with each component's part of the bundle's income.
+
+    Parts follow the components' list prices and are rounded to whole cents;
+    the row that ends the bundle (the one whose rule is not 1) takes the rest,
+    so the parts add up to the income. Without a positive price for every
+    component, or without an income, a bundle has no parts.
+    """
+    rows = bundle_component_rows(spark, base_dir)
+    cents = lambda amount: (F.col(amount) * 100).cast("decimal(38,0)")
+    prices = read_table(spark, base_dir, "component_prices").where("list_price > 0")
+    prices = prices.select(F.col("component").alias("priced"), cents("list_price").alias("weight"))
+    # Rule 3 names two components, of which the second has a row of its own.
+    named = F.when(F.col("rule_id") == "3", F.get(components(F.col("product_model")), 0)).otherwise(F.col("rela_sku"))
+    weighed = rows.withColumn("named", named).join(prices, F.col("named") == F.col("priced"), "left")
+    bundle = Window.partitionBy("product_model", "category_second", "ds", "store_id", "flag")
+    total = F.when(F.count("weight").over(bundle) == F.count(F.lit(1)).over(bundle), F.sum("weight").over(bundle))
+    whole = weighed.withColumns({"total": total.cast("decimal(38,0)"), "cents": cents("income")})
+    # Half a cent and more is rounded away from zero; whole numbers keep it exact.
+    part = F.expr("CAST(sign(cents) AS BIGINT) * ((2 * abs(cents) * weight + total) div (2 * total))")
+    shared = whole.withColumn("part", F.when(F.col("rule_id") == "1", part))
+    rest = F.col("cents") - F.coalesce(F.sum("part").over(bundle), F.lit(0))
+    income = F.when(F.col("total").isNotNull(), F.when(F.col("rule_id") == "1", F.col("part")).otherwise(rest)) / 100
+    return shared.select(*rows.columns, income.cast("decimal(28,2)").alias("component_income"))
+
+
 def catalog_pair_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel catalogue rows with the pair flag the roll-up uses."""
     return flag_pair_prefix(catalog(spark, base_dir), CHANNEL).select(*CATALOG_COLUMNS, "flag")

@@ -126,3 +126,28 @@ def test_component_rows_repeat_measures(spark):
                                "product_model string, category_second string, flag string, sale_num long, income long")
     rows = explode_bundles(df).collect()
     assert len(rows) == 3 and {(r.sale_num, r.income) for r in rows} == {(3, 10)}
+
+
+def test_bundle_income_is_divided_to_the_cent(spark):
+    import datetime as dt
+    import tempfile
+    from decimal import Decimal
+
+    from ordo.plans import sales
+
+    base = tempfile.mkdtemp(prefix="ordo-bundles-")
+    always = (None, None)
+    products = [(1, 1, "+AA+BB+CC+", "烟灶消", "web", *always), (2, 1, "+AA+ZZ+", "烟灶", "web", *always)]
+    day = [(1, 1, 20190305, 1, Decimal("100.00")), (2, 1, 20190305, 1, Decimal("50.00"))]
+    prices = [("AA", Decimal("10.00")), ("BB", Decimal("10.00")), ("CC", Decimal("10.00")), ("ZZ", Decimal("0.00"))]
+    spark.createDataFrame(
+        products, "goods_id long, store_id long, product_model string, category_second string, platform_ditch string, start_time date, end_time date"
+    ).write.parquet(f"{base}/goods_catalog.parquet")
+    spark.createDataFrame(day, "goods_id long, store_id long, ds int, sale_num long, income decimal(18,2)").write.parquet(f"{base}/goods_day.parquet")
+    spark.createDataFrame(prices, "component string, list_price decimal(18,2)").write.parquet(f"{base}/component_prices.parquet")
+    parts = {}
+    for r in sales.bundle_component_income(spark, base).collect():
+        assert r.ds == dt.date(2019, 3, 5)
+        parts.setdefault(r.income, []).append(r.component_income)
+    assert sum(parts[Decimal("100.00")]) == Decimal("100.00") and max(parts[Decimal("100.00")]) - min(parts[Decimal("100.00")]) <= Decimal("0.02")
+    assert set(parts[Decimal("50.00")]) == {None}

@@ -11,7 +11,7 @@ from tests.compare import assert_same, data_dir, duck, spark_rows
 CASES = [
     (events, "event_forward_fill"), (events, "event_forward_fill_by_user"), (events, "event_previous_match"),
     (events, "event_user_sequence"), (events, "event_presence_numbering"), (events, "event_global_numbering"),
-    (events, "event_gap_runs"), (events, "event_user_gap_runs"),
+    (events, "user_purchase_funnel"), (events, "event_gap_runs"), (events, "event_user_gap_runs"),
     (flowers, "flower_label_index"), (flowers, "flower_feature_vector"),
     (sales, "sku_sales_rollup"), (sales, "sku_sales_rollup_fan_out"), (sales, "bundle_sales_rows"),
     (sales, "catalog_pair_flags"), (sales, "sales_valid_catalog_match"), (sales, "goods_sales_join"),

@@ -229,3 +229,20 @@ def test_stopping_between_batches_loses_nothing(spark, folders):
 def test_an_intake_cap_needs_the_partitions(spark):
     with pytest.raises(ValueError, match="partitions"):
         read_topics(spark, "host:9092", ["topicA"], format="kafka")
+
+
+def test_quarantine_counts_by_cause(spark, folders):
+    src, work = folders
+    _write(src, "topic_messages.parquet", [*MESSAGES, MESSAGES[4]])
+    got = {(r.topic, r.cause): r.messages for r in streams.stream_quarantine_counts(spark, src, work).collect()}
+    assert got == {("topicA", "bad_field"): 2, ("topicA", "not_json_object"): 2, ("topicA", "not_utf8"): 1, ("topicB", "bad_field"): 1}
+
+
+def test_ingest_takes_one_file_a_second_and_resumes(spark, folders):
+    src, work = folders
+    for i in range(3):
+        _write(src, f"part-{i}.parquet", MESSAGES[i * 3 : i * 3 + 3])
+    out = streams.message_stream_ingest(spark, src, work, "part-*.parquet", files_per_batch=1)
+    assert out.count() == 9 and len(os.listdir(f"{work}/checkpoint/commits")) >= 3
+    _write(src, "part-9.parquet", MESSAGES[9:])
+    assert streams.message_stream_ingest(spark, src, work, "part-*.parquet", files_per_batch=1).count() == 10
