@@ -43,6 +43,9 @@ from pyspark.sql import types as T
 
 from ordo.session import shared_dir
 
+#: Largest summary that is broadcast, in bytes of text.
+BROADCAST_BYTES = 64 << 20
+
 UNBOUNDED_PRECEDING = Window.unboundedPreceding
 UNBOUNDED_FOLLOWING = Window.unboundedFollowing
 
@@ -224,12 +227,14 @@ def _checked_join(big: DataFrame, summary: DataFrame, on: list[str], broadcast_r
     """Join a per-group summary back to its rows.
 
     The summary is checkpointed (written to the shared checkpoint folder, so
-    its lineage is cut and a lost executor does not recompute it) and counted;
-    it is broadcast only when that count is at most ``broadcast_rows``.
+    its lineage is cut and a lost executor does not recompute it) and measured;
+    it is broadcast only with at most ``broadcast_rows`` rows and, written as
+    text, ``BROADCAST_BYTES`` bytes, since carried values may be long.
     """
     shared_dir(summary.sparkSession)
     summary = summary.checkpoint(eager=True)
-    if summary.count() <= broadcast_rows:
+    held = summary.agg(F.count(F.lit(1)), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if held[0] <= broadcast_rows and (held[1] or 0) <= BROADCAST_BYTES:
         summary = F.broadcast(summary)
     return big.join(summary, on=on, how="inner")
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ordo.operators.features import assemble_features, assign_split, fit_classifier, predict, prepare_features
 from ordo.operators.features import label_indexer
-from ordo.session import fresh_path, read_table
+from ordo.session import fresh_path, read_table, shared_dir
 from ordo.sources.csv import read_csv
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -80,6 +80,41 @@ def flower_class_model(spark: SparkSession, base_dir: str, model_path: str | Non
     return predict(saved, marked.where(F.col("split") == "test").drop("split"))
 
 
+TREE_DEPTHS = (1, 2, 4, 6)
+FOLDS = 5
+
+
+def flower_model_tuning(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Compare decision trees of several depths by five-fold cross-validation, then test the best one.
+
+    Folds are drawn from the rows' places, so reruns agree. Only training rows
+    take part in the choice; of equally good depths the smallest wins. The
+    chosen tree is fitted on all training rows and saved to ``model_path`` (a
+    fresh folder below the shared checkpoint folder by default).
+    """
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    shared_dir(spark)
+    rows = assign_split(_located(spark, base_dir), WEIGHTS, SEED, key="row_key").dropna(subset=[*MEASURES, LABEL])
+    fold = F.pmod(F.xxhash64(F.lit(SEED), "row_key"), F.lit(FOLDS)).alias("fold")
+    indexer = label_indexer(LABEL, "label").fit(rows.where("split = 'train'"))
+    ready = assemble_features(indexer.transform(rows), MEASURES).select("split", "label", "features", fold).checkpoint()
+    train = ready.where("split = 'train'")
+    tree = lambda depth: DecisionTreeClassifier(maxDepth=depth, seed=SEED)
+    hits = lambda model, held: model.transform(held).agg(F.sum((F.col("prediction") == F.col("label")).cast("long")), F.count(F.lit(1))).first()
+
+    shares = {}
+    for depth in TREE_DEPTHS:
+        scored = [hits(tree(depth).fit(train.where(F.col("fold") != k)), train.where(F.col("fold") == k)) for k in range(FOLDS)]
+        shares[depth] = sum(right or 0 for right, _ in scored) / sum(n for _, n in scored)
+    best = max(TREE_DEPTHS, key=lambda depth: (shares[depth], -depth))
+    model = tree(best).fit(train)
+    model.write().save(model_path or fresh_path(spark, "flower_tree"))
+    right, n = hits(model, ready.where("split = 'test'"))
+    result = [(f"maxDepth={d}", shares[d], d == best, right / n if d == best and n else None) for d in TREE_DEPTHS]
+    return spark.createDataFrame(result, "setting string, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
 FLOWER_LABEL_INDEX_SQL = """
 SELECT class, CAST(n AS BIGINT) AS class_count,
        CAST(row_number() OVER (ORDER BY n DESC, class) - 1 AS DOUBLE) AS classIndex

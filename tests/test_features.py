@@ -87,3 +87,14 @@ def test_split_stays_when_files_are_packed_differently(spark):
         splits.append({r.sepal_length: r.split for r in flowers.flower_split(spark, base).collect()})
     spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
     assert splits[0] == splits[1] and 40 < sum(s == "test" for s in splits[0].values()) < 120
+
+
+def test_tuning_chooses_one_good_setting(spark):
+    from ordo.plans import flowers
+    from tests.compare import data_dir
+
+    rows = flowers.flower_model_tuning(spark, data_dir("sf0.01")).collect()
+    chosen = [r for r in rows if r.chosen]
+    assert len(rows) >= 4 and len(chosen) == 1 and chosen[0].cv_accuracy == max(r.cv_accuracy for r in rows)
+    assert chosen[0].cv_accuracy >= 0.9 and chosen[0].test_accuracy >= 0.9
+    assert all(r.test_accuracy is None for r in rows if not r.chosen)

@@ -67,7 +67,7 @@ def test_decode_quarantines_bad_messages(spark, folders):
     _write(src, "topic_messages.parquet", MESSAGES)
     rows = streams.stream_sales_decode(spark, src, work).collect()
     assert sorted((r.partition, r.offset) for r in rows) == [(0, 1), (0, 2), (0, 2)]
-    bad = read_changes(spark, f"{work}/quarantine", streams.QUARANTINE_SCHEMA)
+    bad = streams.quarantined(spark, work)
     assert sorted((r.partition, r.offset) for r in bad.collect()) == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2)]
     actions = streams.stream_action_decode(spark, src, f"{work}/b").collect()
     assert [(r.uid, r.event, r.time) for r in actions] == [(7, " cart ", dt.datetime(2021, 3, 1, 10, 0))]
@@ -201,7 +201,7 @@ def test_only_whole_and_sensible_messages_are_valid(spark, folders):
     _write(src, "topic_messages.parquet", [*rows, (b"7", late, "topicB", 0, 1, "2021-03-01T10:00:00")])
     assert [r.offset for r in streams.stream_sales_decode(spark, src, work).collect()] == [0]
     assert streams.stream_action_decode(spark, src, f"{work}/b").count() == 0
-    assert read_changes(spark, f"{work}/b/quarantine", streams.QUARANTINE_SCHEMA).count() == 1
+    assert streams.quarantined(spark, f"{work}/b").count() == 1
 
 
 def test_an_unreadable_change_log_is_an_error(spark, folders):
@@ -246,3 +246,13 @@ def test_ingest_takes_one_file_a_second_and_resumes(spark, folders):
     assert out.count() == 9 and len(os.listdir(f"{work}/checkpoint/commits")) >= 3
     _write(src, "part-9.parquet", MESSAGES[9:])
     assert streams.message_stream_ingest(spark, src, work, "part-*.parquet", files_per_batch=1).count() == 10
+
+
+def test_hourly_actions_count_late_and_repeated_messages_once(spark, folders):
+    src, work = folders
+    act = lambda uid, time, event: json.dumps({"uid": uid, "time": time, "event": event}).encode()
+    rows = [act(1, 3600, "view"), act(1, 7199, "view"), act(2, 3601, "view"), act(2, 7200, "view"), act(2, 3602, "View")]
+    sent = [(b"k", v, "topicB", 0, i, "2021-03-01T10:00:00") for i, v in enumerate(rows)]
+    _write(src, "topic_messages.parquet", [*sent, sent[0]])
+    got = {(int(r.hour.replace(tzinfo=dt.timezone.utc).timestamp()), r.event): (r.actions, r.users) for r in streams.stream_hourly_actions(spark, src, work).collect()}
+    assert got == {(3600, "view"): (3, 2), (7200, "view"): (1, 1), (3600, "View"): (1, 1)}
