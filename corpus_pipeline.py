@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ordo.llm import jobs, language, mixing, packing, secrets, simhash
+from ordo.llm.common import settled
 from ordo.session import fresh_path, read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -68,7 +69,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut the documents' tokens into pieces and give each piece its place in a sequence."""
-    pieces = packing.token_pieces(docs, "doc_id", jobs.tokenizer_path("word_bpe_49k.json")).checkpoint()
+    pieces = packing.token_pieces(docs, "doc_id", jobs.tokenizer_path("word_bpe_49k.json")).transform(settled)
     return packing.pack(pieces)
 
 

@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordo.session import shared_dir
+
 BROADCAST_BYTES = 8 << 20
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that lost executors don't cost its lineage again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def broadcast_if_small(df: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for a broadcast join if its rows, measured as text, stay under ``most`` bytes.
 
-    ``df`` should be checkpointed or cheap, as it is read once for the measure.
+    ``df`` should be settled or cheap, as it is read once for the measure.
     A larger table comes back unmarked and is joined by a shuffle.
     """
     size = df.select((F.octet_length(F.to_json(F.struct("*"))) + 32).alias("n")).agg(F.sum("n")).first()[0]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordo.llm.common import settled
+
 
 def components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``links`` (columns ``a``, ``b``, long).
@@ -19,7 +21,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a is not null and b is not null and a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    ).distinct().checkpoint()
+    ).distinct().transform(settled)
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -27,7 +29,7 @@ def components(links: DataFrame) -> DataFrame:
         edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
         near = edges.join(least, "a")
-        edges = near.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).where("a != b").distinct().checkpoint()
+        edges = near.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).where("a != b").distinct().transform(settled)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordo.llm import digest, html_text, language, mixing, neighbours, packing, repeats, secrets, simhash, warc
-from ordo.llm.common import broadcast_if_small, ranged
+from ordo.llm.common import broadcast_if_small, ranged, settled
 from ordo.session import fresh_path, read_table
 
 #: How much likelier than an unrated document one of quality 0 or 1 is to be drawn next.
@@ -45,7 +45,7 @@ def rated(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with a ``quality`` weight from their ratings; unrated documents weigh 1."""
     low, high = QUALITY_WEIGHTS
     ratings = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("rating"))
-    ratings = broadcast_if_small(ratings.checkpoint())
+    ratings = broadcast_if_small(ratings.transform(settled))
     return (
         docs.join(ratings.withColumnRenamed("doc_id", "rated_id"), F.col("doc_id") == F.col("rated_id"), "left")
         .withColumn("quality", F.when(F.col("rating") == 1, high).when(F.col("rating") == 0, low).otherwise(1.0))
@@ -58,7 +58,7 @@ def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     drawn = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("content"))
     # Only the sizes are kept for the second reading, not the texts.
-    sized = rated(drawn, read_table(spark, base_dir, "labels")).checkpoint()
+    sized = rated(drawn, read_table(spark, base_dir, "labels")).transform(settled)
     mixed = mixing.mix_sources(sized, identity=["doc_id", "content"], quality="quality")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
@@ -97,7 +97,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every document's tokens lie when all documents are packed into sequences of 2048."""
     docs = read_table(spark, base_dir, "documents")
-    pieces = packing.token_pieces(docs, "doc_id", tokenizer_path("word_bpe_49k.json")).checkpoint()
+    pieces = packing.token_pieces(docs, "doc_id", tokenizer_path("word_bpe_49k.json")).transform(settled)
     placed = packing.pack(pieces)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordo.llm.common import broadcast_if_small
+from ordo.llm.common import broadcast_if_small, settled
 
 BUCKETS = 1024
 
@@ -79,7 +79,7 @@ def mix_sources(
     keyed = df.drop("source_size", "target", "copies").withColumn("_wait", wait)
     keyed = keyed.withColumn("_bucket", F.least(F.floor((1 - F.exp(-F.col("_wait"))) * buckets), F.lit(buckets - 1)).cast("int"))
 
-    held = keyed.groupBy(F.col(source).alias("source"), F.col("_bucket").alias("bucket")).agg(F.sum(size).alias("held")).checkpoint()
+    held = keyed.groupBy(F.col(source).alias("source"), F.col("_bucket").alias("bucket")).agg(F.sum(size).alias("held")).transform(settled)
     targets = source_targets(held.groupBy("source").agg(F.sum("held").alias("source_size")), weights, most)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
     targets = targets.withColumn("epochs", epochs.cast("int")).withColumn(
@@ -97,7 +97,7 @@ def mix_sources(
         .agg(F.min(F.struct("bucket", (F.col("rest") - F.col("upto") + F.col("held")).alias("left"))).alias("end"))
         .select("source", "source_size", "target", "epochs", F.col("end.bucket").alias("end_bucket"), F.col("end.left").alias("left"))
     )
-    last = broadcast_if_small(last.checkpoint())
+    last = broadcast_if_small(last.transform(settled))
 
     # Within that bucket rows are taken while more than half of the row fits.
     rows = keyed.select(F.col(source).alias("row_source"), "_bucket", "_wait", F.col(size).alias("row_size"))
@@ -114,7 +114,7 @@ def mix_sources(
     ends = last.join(cut, F.expr("source <=> row_source"), "left").select(
         F.col("source").alias("_source"), "source_size", "target", "epochs", "end_bucket", "end_wait"
     )
-    ends = broadcast_if_small(ends.checkpoint())
+    ends = broadcast_if_small(ends.transform(settled))
     partly = (F.col("_bucket") < F.col("end_bucket")) | (
         (F.col("_bucket") == F.col("end_bucket")) & (F.col("_wait") <= F.coalesce(F.col("end_wait"), F.lit(-1.0)))
     )

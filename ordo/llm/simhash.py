@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordo.llm.common import broadcast_if_small
+from ordo.llm.common import broadcast_if_small, settled
 from ordo.llm.graph import components
 
 SHINGLE_WORDS = 4
@@ -167,7 +167,7 @@ def fingerprint_links(codes: DataFrame, most: int = MOST_BITS, group_rows: int =
     keys = F.array(*[F.struct(F.lit(i).alias("choice"), F.col("code").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)])
     keyed = codes.select("code", F.explode(keys).alias("key")).select("code", "key.choice", "key.bits")
     large = keyed.groupBy("choice", "bits").count().where(F.col("count") > group_rows)
-    large = large.select("choice", "bits", F.ceil(2 * F.col("count") / group_rows).cast("int").alias("tasks")).checkpoint()
+    large = large.select("choice", "bits", F.ceil(2 * F.col("count") / group_rows).cast("int").alias("tasks")).transform(settled)
     own = F.pmod(F.xxhash64("code"), F.col("tasks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("tasks"), F.lit(1)) - 1))
     dealt = (
@@ -220,8 +220,8 @@ def near_duplicates(df: DataFrame, identity: str, text: str = "text", words: int
     ``identity`` keeps its row but never names a component, unless the whole
     component has no other. An empty table gives an empty result.
     """
-    coded = df.select(F.col(identity).alias("identity"), fingerprint(F.col(text), words).alias("code")).checkpoint()
-    distinct = coded.groupBy("code").agg(F.min("identity").alias("least")).checkpoint()
+    coded = df.select(F.col(identity).alias("identity"), fingerprint(F.col(text), words).alias("code")).transform(settled)
+    distinct = coded.groupBy("code").agg(F.min("identity").alias("least")).transform(settled)
     roots = components(fingerprint_links(distinct.select("code"), most))
     placed = distinct.join(roots, F.col("code") == F.col("node"), "left").select("code", "least", F.coalesce("root", "code").alias("root"))
     named = placed.groupBy("root").agg(F.min("least").alias("component"))

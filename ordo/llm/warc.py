@@ -44,7 +44,7 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from ordo.llm.common import broadcast_if_small
+from ordo.llm.common import broadcast_if_small, settled
 
 SCHEMA = (
     "record_id string, record_type string, target_uri string, record_date string, "
@@ -85,7 +85,7 @@ def mark_revisits(df: DataFrame, identity: str, payload: str, least: int = LEAST
     hashed = df.drop("payload_digest", "record_type", "refers_to").withColumn("payload_digest", F.sha2(content, 256))
     large = hashed.where(F.octet_length(content) >= least)
     first = large.groupBy(F.col("payload_digest").alias("_digest")).agg(F.min(identity).alias("refers_to"), F.count("*").alias("_n"))
-    first = broadcast_if_small(first.where("_n > 1").drop("_n").checkpoint())
+    first = broadcast_if_small(first.where("_n > 1").drop("_n").transform(settled))
     again = F.col("refers_to").isNotNull() & ~F.col(identity).eqNullSafe(F.col("refers_to"))
     return (
         hashed.join(first, (F.col("payload_digest") == F.col("_digest")) & (F.octet_length(content) >= least), "left")
