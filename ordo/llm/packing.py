@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8_192
 BLOCK_BYTES = 4 << 20
 #: Words whose ids a Python worker keeps before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 
 
 def token_pieces(
@@ -109,6 +109,14 @@ def _parts(word: str) -> tuple[str, str]:
     return head.lower() if head.isascii() else head, word[len(head) :]
 
 
+def _joined(flat: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen items end to end, where ``flat`` holds all items of the given sizes end to end."""
+    length = sizes[chosen]
+    upto = np.cumsum(length)
+    begins = (np.cumsum(sizes) - sizes)[chosen]
+    return flat[np.repeat(begins - upto + length, length) + np.arange(length.sum())]
+
+
 def _pieces(tokenizer: WordTokens, texts: pa.Array, most: int, end_id: int) -> tuple[dict, np.ndarray]:
     """Piece columns of a block of texts, and the number of pieces of each text."""
     if len(tokenizer.number) > REMEMBERED_WORDS:
@@ -117,18 +125,14 @@ def _pieces(tokenizer: WordTokens, texts: pa.Array, most: int, end_id: int) -> t
     coded = pc.dictionary_encode(split.flatten())
     heads, tails = zip(*map(_parts, coded.dictionary.to_pylist())) if len(coded.dictionary) else ((), ())
     parts = np.stack([tokenizer.numbers(heads), tokenizer.numbers(tails)], axis=1)
+    known = np.frombuffer(tokenizer.sizes, dtype=np.int64)
+    flat = _joined(np.frombuffer(tokenizer.ids, dtype=np.uint32), known, parts.ravel())
     # One more "word" holds the closing id, which follows each text's words.
-    flat = np.r_[np.frombuffer(tokenizer.ids, dtype=np.uint32), end_id].astype("<u4")
-    size = np.r_[np.frombuffer(tokenizer.sizes, dtype=np.int64), 1]
-    first = np.cumsum(size) - size
-    parts = np.vstack([parts, [len(size) - 1, 0]])
+    flat = np.r_[flat, end_id].astype("<u4")
+    size = np.r_[known[parts].sum(axis=1), 1]
     words = np.diff(np.asarray(split.offsets, dtype=np.int64))
-    word_of = np.insert(np.asarray(coded.indices, dtype=np.int64), np.cumsum(words), len(parts) - 1)
-    part_of = parts[word_of].ravel()
-    length = size[part_of]
-    upto = np.cumsum(length)
-    ids = flat[np.repeat(first[part_of] - upto + length, length) + np.arange(upto[-1])]
-    upto = upto[1::2]
+    word_of = np.insert(np.asarray(coded.indices, dtype=np.int64), np.cumsum(words), len(size) - 1)
+    ids, upto = _joined(flat, size, word_of), np.cumsum(size[word_of])
     ends = upto[np.cumsum(words + 1) - 1]
     starts = np.r_[0, ends[:-1]]
     pieces = -(-(ends - starts) // most)
