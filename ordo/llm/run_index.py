@@ -74,12 +74,10 @@ class RunLengthIndex:
         self.run_start = np.flatnonzero(np.r_[True, before[1:] != before[:-1]])
         self.run_symbol = before[self.run_start]
         sizes = np.diff(np.r_[self.run_start, len(symbols)])
-        totals = np.bincount(self.run_symbol, weights=sizes, minlength=257).astype(np.int64)
         by_symbol = np.argsort(self.run_symbol, kind="stable")
         # Where the suffixes that a run's symbol makes longer start: all smaller symbols, then earlier runs.
         self.run_target = np.empty(len(sizes), dtype=np.int64)
         self.run_target[by_symbol] = np.cumsum(sizes[by_symbol]) - sizes[by_symbol]
-        assert totals.sum() == len(symbols)
         self.interval = np.flatnonzero(apart)
         self.earliest = np.minimum.reduceat(np.repeat(owners, lengths + 1)[order], self.interval)
 
