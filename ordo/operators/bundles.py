@@ -73,15 +73,18 @@ def explode_bundles(
     sku: str = "product_model",
     category: str = "category_second",
     flag: str = "flag",
+    keep_others: bool = False,
 ) -> DataFrame:
     """One row per emitted component: every input column plus ``rela_sku`` and ``rule_id``.
 
     The other columns repeat on each component row, so measures such as income
-    must not be summed over component rows.
+    must not be summed over component rows. With ``keep_others``, rows of other
+    categories stay, with nulls in the two new columns.
     """
+    inline = F.inline_outer if keep_others else F.inline
     parts = df.withColumn("__parts", components(F.col(sku)))
     rules = bundle_rules_sql(f"`{sku}`", f"`{category}`", f"`{flag}`", "`__parts`")
-    return parts.select(*[F.col(f"`{c}`") for c in df.columns], F.inline(F.expr(rules))).drop("__parts")
+    return parts.select(*[F.col(f"`{c}`") for c in df.columns], inline(F.expr(rules)))
 
 
 def register_bundle_function(spark: SparkSession, name: str = "bundle_components") -> str:

@@ -54,6 +54,9 @@ UNBOUNDED_FOLLOWING = Window.unboundedFollowing
 #: so this stays near Spark's default 10 MB broadcast threshold.
 DEFAULT_BROADCAST_ROWS = 100_000
 
+#: Rows that one task sorts when a whole table is put in order.
+RANGE_ROWS = 5_000_000
+
 
 def _time_stats(df: DataFrame, ts: str) -> tuple[int, int | None, int | None]:
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
@@ -564,6 +567,7 @@ def number_rows_sorted(
     order_by: Sequence[str],
     name: str = "position",
     partitions: int | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: each row's 1-based position in a global ``order_by`` order.
 
@@ -573,13 +577,16 @@ def number_rows_sorted(
     sorted within each partition; the result is checkpointed, which fixes the
     sampled ranges so every later use sees the same partitions. A row's
     position is its index within its partition plus the sizes of all earlier
-    partitions; that summary has one row per partition.
+    partitions; that summary has one row per partition. Without ``partitions``
+    there are as many as the session shuffles into, or more if a partition
+    would then hold over :data:`RANGE_ROWS` of the ``rows`` that the caller counted.
     """
     spark = df.sparkSession
     shared_dir(spark)
     if partitions is None:
         setting = spark.conf.get("spark.sql.shuffle.partitions", "")
         partitions = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+        partitions = max(partitions, -(-(rows or 0) // RANGE_ROWS))
     count = max(1, partitions)
     order_cols = [F.col(c).asc_nulls_first() for c in order_by]
     ranged = df.repartitionByRange(count, *order_cols).sortWithinPartitions(*order_cols)

@@ -36,6 +36,9 @@ from ordo.sources.sql import run_sql
 #: Sales channel the reports are built for.
 CHANNEL = "web"
 
+#: Days from 1970 that lie beyond every date, for spans without a start or an end.
+NEVER = 10**7
+
 CATALOG_COLUMNS = [
     "goods_id", "store_id", "product_model", "category_second", "platform_ditch", "start_time", "end_time",
 ]
@@ -163,30 +166,58 @@ def bundle_component_units(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def bundle_component_income(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bundle component rows with each component's part of the bundle's income.
+def share_income(rows: DataFrame, component_prices: DataFrame) -> DataFrame:
+    """Add each component row's part of its bundle's income.
 
-    Parts follow the components' list prices and are rounded to whole cents;
-    the row that ends the bundle (the one whose rule is not 1) takes the rest,
-    so the parts add up to the income. Without a positive price for every
-    component, or without an income, a bundle has no parts.
+    Adds ``named`` (the one model a row stands for), ``priced`` (whether every
+    component of the bundle has a price above zero) and ``component_income``.
+    Parts follow the list prices and are rounded to whole cents; the row that
+    ends the bundle (the one whose rule is not 1) takes the rest, so the parts
+    add up to the income. Without all prices, or without an income, a bundle
+    has no parts. A row without a rule is a product by itself.
     """
-    rows = bundle_component_rows(spark, base_dir)
     cents = lambda amount: (F.col(amount) * 100).cast("decimal(38,0)")
-    prices = read_table(spark, base_dir, "component_prices").where("list_price > 0")
-    prices = prices.select(F.col("component").alias("priced"), cents("list_price").alias("weight"))
+    prices = component_prices.where("list_price > 0")
+    prices = prices.select(F.col("component").alias("__component"), cents("list_price").alias("weight"))
     # Rule 3 names two components, of which the second has a row of its own.
-    named = F.when(F.col("rule_id") == "3", F.get(components(F.col("product_model")), 0)).otherwise(F.col("rela_sku"))
-    weighed = rows.withColumn("named", named).join(prices, F.col("named") == F.col("priced"), "left")
+    named = F.when(F.col("rule_id") == "3", F.get(components(F.col("product_model")), 0)).otherwise(
+        F.coalesce("rela_sku", "product_model")
+    )
+    weighed = rows.withColumn("named", named).join(prices, F.col("named") == F.col("__component"), "left")
     bundle = Window.partitionBy("product_model", "category_second", "ds", "store_id", "flag")
-    total = F.when(F.count("weight").over(bundle) == F.count(F.lit(1)).over(bundle), F.sum("weight").over(bundle))
-    whole = weighed.withColumns({"total": total.cast("decimal(38,0)"), "cents": cents("income")})
+    priced = F.count("weight").over(bundle) == F.count(F.lit(1)).over(bundle)
+    total = F.when(priced, F.sum("weight").over(bundle)).cast("decimal(38,0)")
+    whole = weighed.withColumns({"priced": priced, "total": total, "cents": cents("income")})
     # Half a cent and more is rounded away from zero; whole numbers keep it exact.
     part = F.expr("CAST(sign(cents) AS BIGINT) * ((2 * abs(cents) * weight + total) div (2 * total))")
     shared = whole.withColumn("part", F.when(F.col("rule_id") == "1", part))
     rest = F.col("cents") - F.coalesce(F.sum("part").over(bundle), F.lit(0))
-    income = F.when(F.col("total").isNotNull(), F.when(F.col("rule_id") == "1", F.col("part")).otherwise(rest)) / 100
-    return shared.select(*rows.columns, income.cast("decimal(28,2)").alias("component_income"))
+    income = F.when(F.col("priced"), F.when(F.col("rule_id") == "1", F.col("part")).otherwise(rest)) / 100
+    return shared.select(*rows.columns, "named", "priced", income.cast("decimal(28,2)").alias("component_income"))
+
+
+def bundle_component_income(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bundle component rows with each component's part of the bundle's income; see :func:`share_income`."""
+    rows = bundle_component_rows(spark, base_dir)
+    return share_income(rows, read_table(spark, base_dir, "component_prices")).drop("named", "priced")
+
+
+def single_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and income per single product, day and store, with bundle sales given back to their components.
+
+    A bundle whose components all have prices is replaced by them: each counts
+    the bundle's units and its part of the income. Any other bundle stays
+    whole and counts for its own model, so the total income is the roll-up's.
+    """
+    rows = explode_bundles(sku_sales_rollup(spark, base_dir), keep_others=True)
+    shared = share_income(rows, read_table(spark, base_dir, "component_prices"))
+    # Every bundle has exactly one row whose rule is not 1; it stands for a bundle that stays whole.
+    counted = shared.where(F.col("priced") | F.col("rule_id").isNull() | (F.col("rule_id") != "1"))
+    product = F.when(F.col("priced"), F.col("named")).otherwise(F.col("product_model"))
+    income = F.when(F.col("priced"), F.col("component_income")).otherwise(F.col("income"))
+    return counted.groupBy(product.alias("product_model"), "ds", "store_id").agg(
+        F.sum("sale_num").alias("sale_num"), F.sum(income).cast("decimal(38,2)").alias("income")
+    )
 
 
 def catalog_pair_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -266,38 +297,126 @@ def goods_day_unit_price(spark: SparkSession, base_dir: str) -> DataFrame:
     return unit_price(sales(spark, base_dir))
 
 
-def split_unusable_sales(sales_rows: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split sales into rows the roll-up can use and rows set aside with a ``reason``.
+def resolved_history(products: DataFrame) -> DataFrame:
+    """One history per listing and store, in which every day has a single product.
+
+    Of the rows that hold a day, the one that started last wins, then the one
+    that ends first, then the smallest model, category and channel, nulls
+    first. Adjacent days with the same product form one span; a null start or
+    end means that the span has none. The result covers exactly the days that
+    ``products`` covers; repeated rows and empty or inverted spans change nothing.
+
+    Winners can change only where a span starts or ends, so only those days
+    are looked up among the listing's distinct spans.
+    """
+    keys, product = ["goods_id", "store_id"], ["product_model", "category_second", "platform_ditch"]
+    start = F.coalesce(F.unix_date("start_time"), F.lit(-NEVER))
+    end = F.coalesce(F.unix_date("end_time"), F.lit(NEVER))
+    spans = (
+        products.select(*keys, start.alias("s"), end.alias("e"), F.struct(*product).alias("product"))
+        .where("s < e").groupBy(*keys, "s", "e").agg(F.min("product").alias("product"))
+    )
+    marks = spans.select(*keys, F.explode(F.array("s", "e")).alias("day")).distinct()
+    held = [F.col(f"m.{k}") == F.col(f"h.{k}") for k in keys] + [F.expr("h.s <= m.day AND m.day < h.e")]
+    best = F.min(F.when(F.col("h.s").isNotNull(), F.struct(-F.col("h.s"), F.col("h.e"), F.col("h.product"))))
+    days = marks.alias("m").join(spans.alias("h"), held, "left").groupBy(*[F.col(f"m.{k}") for k in keys], "m.day").agg(
+        best.getField("product").alias("product")
+    )
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    changes = days.withColumn("same", F.col("product").eqNullSafe(F.lag("product").over(by_day))).where("NOT same")
+    runs = changes.withColumn("until", F.lead("day").over(by_day)).where(F.col("product").isNotNull())
+    date = lambda day: F.when(F.abs(day) < NEVER, F.date_from_unix_date(day))
+    return runs.select(*keys, "product.*", date(F.col("day")).alias("start_time"), date(F.col("until")).alias("end_time"))
+
+
+def catalog_resolved_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalogue with one product per listing, store and day."""
+    return resolved_history(catalog(spark, base_dir))
+
+
+def judge_sales(sales_rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``reason``: why the roll-up cannot use a sale, or null if it can.
 
     ``bad_day``: the day key is null or not a real ``yyyyMMdd`` date.
     ``no_catalogue_row``: no catalogue row of any channel or category has the
-    same listing and store and a span holding that day. Returns ``(usable,
-    rejected)``; usable rows are unchanged.
+    same listing and store and a span holding that day. The sales are joined
+    once, to the resolved history, which holds a day at most once.
     """
-    dated = with_day(sales_rows)
-    spans = products.select("goods_id", "store_id", "start_time", "end_time")
-    good_day = dated.where(F.col("day").isNotNull())
-    usable = join_valid_at(good_day, spans, ["goods_id", "store_id"], "day", how="left_semi")
-    unmatched = join_valid_at(good_day, spans, ["goods_id", "store_id"], "day", how="left_anti")
-    rejected = dated.where(F.col("day").isNull()).withColumn("reason", F.lit("bad_day")).unionByName(
-        unmatched.withColumn("reason", F.lit("no_catalogue_row"))
-    )
-    return usable.select(*SALES_COLUMNS), rejected.select(*SALES_COLUMNS, "reason")
+    spans = resolved_history(products).select("goods_id", "store_id", "start_time", "end_time", F.lit(True).alias("held"))
+    judged = join_valid_at(with_day(sales_rows), spans, ["goods_id", "store_id"], "day", how="left")
+    reason = F.when(F.col("day").isNull(), "bad_day").when(F.col("held").isNull(), "no_catalogue_row")
+    return judged.select(*SALES_COLUMNS, reason.alias("reason"))
 
 
 def sales_unmatched_quarantine(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Set aside the sales rows the roll-up cannot use and pass the others on.
 
-    Rejected rows, with their reason, are written to ``{target}/quarantine``
-    and usable rows, unchanged, to ``{target}/usable`` (``target`` is a fresh
-    folder below the shared checkpoint folder by default). Returns the
-    quarantine table as written.
+    All rows are written in one pass to ``target`` (a fresh folder below the
+    shared checkpoint folder by default): unusable ones, with their reason, to
+    ``usable=false`` and the others, unchanged, to ``usable=true``. Returns
+    the unusable rows as written.
     """
     target = target or fresh_path(spark, "sales_quarantine")
-    usable, rejected = split_unusable_sales(sales(spark, base_dir), catalog(spark, base_dir))
-    rejected.write.mode("errorifexists").parquet(f"{target}/quarantine")
-    usable.write.mode("errorifexists").parquet(f"{target}/usable")
-    return spark.read.parquet(f"{target}/quarantine")
+    judged = judge_sales(sales(spark, base_dir), catalog(spark, base_dir))
+    judged.withColumn("usable", F.col("reason").isNull()).write.mode("errorifexists").partitionBy("usable").parquet(target)
+    return _judged_sales(spark, target).where("NOT usable").select(*SALES_COLUMNS, "reason")
+
+
+def _judged_sales(spark: SparkSession, target: str) -> DataFrame:
+    sale = "goods_id long, store_id long, ds int, sale_num long, income decimal(18,2)"
+    return spark.read.schema(f"{sale}, reason string, usable boolean").parquet(target)
+
+
+def usable_sales(spark: SparkSession, target: str) -> DataFrame:
+    """The sales that :func:`sales_unmatched_quarantine` has passed on to ``target``, unchanged."""
+    return _judged_sales(spark, target).where("usable").select(*SALES_COLUMNS)
+
+
+def rollup_reconciliation(products: DataFrame, sales_rows: DataFrame, channel: str = CHANNEL) -> DataFrame:
+    """What becomes of the sales on their way into a channel's roll-up, by outcome.
+
+    Outcomes, of which a sale gets the first that fits: ``bad_day``;
+    ``unknown_listing``; ``other_store`` (the listing is known, but not in that
+    store); ``no_valid_span`` (no row of it holds the day); ``not_in_channel``;
+    ``counted``; ``counted_repeatedly`` (several rows qualify). Each outcome
+    has its sales rows, units and income, and the units and income that reach
+    the roll-up.
+
+    Sales are totalled per listing, store and day before they meet the
+    catalogue, so a busy listing is small by then.
+    """
+    keys = ["goods_id", "store_id"]
+    days = with_day(sales_rows).groupBy(*keys, "day").agg(
+        F.count(F.lit(1)).alias("sales_rows"), F.sum("sale_num").alias("sale_num"), F.sum("income").alias("income")
+    )
+    in_channel = (F.col("platform_ditch") == channel) & F.col("category_second").isNotNull()
+    spans = products.groupBy(*keys, "start_time", "end_time").agg(F.count_if(in_channel).alias("qualifying"))
+    holding = join_valid_at(days, spans, keys, "day").groupBy(*keys, "day").agg(F.sum("qualifying").alias("qualifying"))
+    known = products.select("goods_id", F.lit(True).alias("known")).distinct()
+    sold = products.select(*keys, F.lit(True).alias("sold")).distinct()
+    judged = days.join(holding, [*keys, "day"], "left").join(sold, keys, "left").join(known, "goods_id", "left")
+    outcome = (
+        F.when(F.col("day").isNull(), "bad_day")
+        .when(F.col("known").isNull(), "unknown_listing")
+        .when(F.col("sold").isNull(), "other_store")
+        .when(F.col("qualifying").isNull(), "no_valid_span")
+        .when(F.col("qualifying") == 0, "not_in_channel")
+        .when(F.col("qualifying") == 1, "counted")
+        .otherwise("counted_repeatedly")
+    )
+    reached = lambda amount: F.sum(F.when(F.col("qualifying") > 0, F.col(amount) * F.col("qualifying")))
+    return judged.groupBy(outcome.alias("outcome")).agg(
+        F.sum("sales_rows").alias("sales_rows"),
+        F.sum("sale_num").alias("sale_num"),
+        F.sum("income").cast("decimal(38,2)").alias("income"),
+        reached("sale_num").alias("rollup_sale_num"),
+        reached("income").cast("decimal(38,2)").alias("rollup_income"),
+    )
+
+
+def sales_rollup_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gap between the daily sales extract and the channel SKU roll-up, by cause."""
+    return rollup_reconciliation(catalog(spark, base_dir), sales(spark, base_dir))
 
 
 def validity_overlaps(products: DataFrame, max_listing_rows: int = 1_000_000) -> DataFrame:
@@ -314,7 +433,7 @@ def validity_overlaps(products: DataFrame, max_listing_rows: int = 1_000_000) ->
     sampled ranges of the events, which split that listing.
     """
     keys = ["goods_id", "store_id"]
-    lo, hi = F.lit(-(10**7)), F.lit(10**7)
+    lo, hi = F.lit(-NEVER), F.lit(NEVER)
     start = F.coalesce(F.unix_date(F.col("start_time")), lo)
     end = F.coalesce(F.unix_date(F.col("end_time")), hi)
     spans = products.select(*keys, start.alias("s"), end.alias("e"))
@@ -551,3 +670,49 @@ CATEGORY_SKU_RANK_SQL = _on_rollup("""
 SELECT *, CAST(rank() OVER (PARTITION BY category_second ORDER BY income DESC NULLS LAST) AS INTEGER) AS rank
 FROM t
 """)
+
+# Numbers every sale, looks at all catalogue rows of its listing, and counts how far they fit.
+SALES_ROLLUP_RECONCILIATION_SQL = f"""
+WITH dated AS (SELECT *, row_number() OVER () AS sale, {_DAY} AS day FROM goods_day),
+fits AS (
+  SELECT d.sale, any_value(d.day) AS day, any_value(d.sale_num) AS sale_num, any_value(d.income) AS income,
+         count(c.goods_id) AS listed,
+         count(*) FILTER (c.store_id = d.store_id) AS sold,
+         count(*) FILTER (c.store_id = d.store_id AND coalesce(c.start_time <= d.day, true) AND coalesce(c.end_time > d.day, true)) AS held,
+         count(*) FILTER (c.store_id = d.store_id AND coalesce(c.start_time <= d.day, true) AND coalesce(c.end_time > d.day, true)
+                          AND c.platform_ditch = 'web' AND c.category_second IS NOT NULL) AS n
+  FROM dated d LEFT JOIN goods_catalog c ON c.goods_id = d.goods_id GROUP BY d.sale
+),
+judged AS (
+  SELECT *, CASE WHEN day IS NULL THEN 'bad_day' WHEN listed = 0 THEN 'unknown_listing' WHEN sold = 0 THEN 'other_store'
+                 WHEN held = 0 THEN 'no_valid_span' WHEN n = 0 THEN 'not_in_channel' WHEN n = 1 THEN 'counted'
+                 ELSE 'counted_repeatedly' END AS outcome
+  FROM fits
+)
+SELECT outcome, count(*) AS sales_rows, CAST(sum(sale_num) AS BIGINT) AS sale_num, CAST(sum(income) AS DECIMAL(38,2)) AS income,
+       CAST(sum(sale_num * n) FILTER (outcome LIKE 'counted%') AS BIGINT) AS rollup_sale_num,
+       CAST(sum(income * n) FILTER (outcome LIKE 'counted%') AS DECIMAL(38,2)) AS rollup_income
+FROM judged GROUP BY outcome
+"""
+
+# Looks up the winner of every single day near the catalogue's dates; the first and last day stand for open ends.
+CATALOG_RESOLVED_HISTORY_SQL = """
+WITH bounds AS (
+  SELECT least(min(start_time), min(end_time)) - 1 AS first, greatest(max(start_time), max(end_time)) + 1 AS last FROM goods_catalog
+),
+days AS (SELECT CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds),
+held AS (
+  SELECT DISTINCT ON (c.goods_id, c.store_id, d.day) c.goods_id, c.store_id, d.day, c.product_model, c.category_second, c.platform_ditch
+  FROM goods_catalog c JOIN days d ON (c.start_time IS NULL OR c.start_time <= d.day) AND (c.end_time IS NULL OR c.end_time > d.day)
+  ORDER BY c.goods_id, c.store_id, d.day, c.start_time DESC NULLS LAST, c.end_time NULLS LAST,
+           c.product_model, c.category_second NULLS FIRST, c.platform_ditch NULLS FIRST
+),
+runs AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY goods_id, store_id, product_model, category_second, platform_ditch ORDER BY day) AS INTEGER) AS run
+  FROM held
+)
+SELECT goods_id, store_id, product_model, category_second, platform_ditch,
+       CASE WHEN min(day) > (SELECT first FROM bounds) THEN min(day) END AS start_time,
+       CASE WHEN max(day) < (SELECT last FROM bounds) THEN max(day) + 1 END AS end_time
+FROM runs GROUP BY goods_id, store_id, product_model, category_second, platform_ditch, run
+"""

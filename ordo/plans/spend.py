@@ -124,7 +124,7 @@ def spend_global_order(spark: SparkSession, base_dir: str) -> DataFrame:
     sizes of the earlier partitions.
     """
     spend = _spend(spark, base_dir)
-    return number_rows_sorted(spend, GLOBAL_ORDER, name="position").select(
+    return number_rows_sorted(spend, GLOBAL_ORDER, name="position", rows=spend.count()).select(
         "seq", "name", "month", "amount", "position"
     )
 

@@ -11,9 +11,11 @@ of the latest batch (running totals that a streaming aggregation re-emits).
 The work per batch is proportional to the batch, not to the table.
 
 :func:`compact` folds the log up to its newest batch into a base under
-``{target}/base/upto=N``; reads then combine the newest base with the later
-batches only, which bounds their cost. Compaction writes a new folder and
-never changes the ones a running reader may be using.
+``{target}/base/batch_id=N``, written and recorded as complete (under
+``{target}/based``) like a batch; reads then combine the newest base with the
+later batches only, which bounds their cost. Compaction writes a new folder and
+never changes the ones a running reader may be using, so a stream may compact
+its table between two batches (:func:`keep_changes`).
 """
 
 from __future__ import annotations
@@ -27,16 +29,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_changes(rows: DataFrame, target: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows; a replay writes a new attempt that readers ignore.
-
-    Attempt ids are random positive 63-bit numbers, so picking one per batch
-    is a cheap numeric aggregate.
-    """
+def _write_attempt(rows: DataFrame, target: str, data: str, record: str, batch_id: int) -> None:
+    """Write rows below ``data`` and then their record; attempt ids are random positive 63-bit numbers."""
     attempt = uuid.uuid4().int >> 65
-    rows.write.mode("errorifexists").parquet(f"{target}/changes/batch_id={batch_id}/attempt={attempt}")
+    rows.write.mode("errorifexists").parquet(f"{target}/{data}/batch_id={batch_id}/attempt={attempt}")
     done = rows.sparkSession.range(1).select(F.current_timestamp().alias("written_at"))
-    done.write.mode("errorifexists").parquet(f"{target}/done/batch_id={batch_id}/attempt={attempt}")
+    done.write.mode("errorifexists").parquet(f"{target}/{record}/batch_id={batch_id}/attempt={attempt}")
+
+
+def write_changes(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows; a replay writes a new attempt that readers ignore."""
+    _write_attempt(rows, target, "changes", "done", batch_id)
 
 
 def _unless_missing(error: AnalysisException) -> None:
@@ -45,13 +48,15 @@ def _unless_missing(error: AnalysisException) -> None:
         raise error
 
 
-def _partitions(spark: SparkSession, path: str, column: str) -> list[int]:
+def _newest_base(spark: SparkSession, target: str) -> tuple[int, int | None]:
+    """The last batch that a complete base covers, and the attempt that wrote it; (-1, None) without a base."""
     try:
-        found = spark.read.parquet(path).select(column).distinct().collect()
+        newest = F.struct("batch_id", -F.col("attempt"))
+        found = spark.read.parquet(f"{target}/based").agg(F.max(newest).alias("b")).select("b.*").first()
     except AnalysisException as error:
         _unless_missing(error)
-        return []
-    return sorted(r[column] for r in found)
+        return -1, None
+    return found[0], -found[1]
 
 
 def _winners(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] | None) -> DataFrame:
@@ -62,11 +67,10 @@ def _winners(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order
 
 
 def _log(spark: SparkSession, target: str, schema: T.StructType) -> tuple[DataFrame | None, int]:
-    bases = _partitions(spark, f"{target}/base", "upto")
-    upto = bases[-1] if bases else -1
+    upto, attempt = _newest_base(spark, target)
     parts = []
-    if bases:
-        base = spark.read.parquet(f"{target}/base/upto={upto}").select(*schema.names)
+    if attempt is not None:
+        base = spark.read.parquet(f"{target}/base/batch_id={upto}/attempt={attempt}").select(*schema.names)
         parts.append(base.withColumn("batch_id", F.lit(upto)))
     try:
         changes = _chosen_changes(spark, target, upto)
@@ -125,14 +129,13 @@ def compact(
     newest = log.agg(F.max("batch_id")).first()[0]
     if newest is None or newest <= upto:
         return upto
-    _winners(log, keys, schema.names, order).write.mode("errorifexists").parquet(f"{target}/base/upto={newest}")
+    _write_attempt(_winners(log, keys, schema.names, order), target, "base", "based", newest)
     return newest
 
 
 def pending_batches(spark: SparkSession, target: str) -> int:
     """Completed batches not yet folded into a base."""
-    bases = _partitions(spark, f"{target}/base", "upto")
-    upto = bases[-1] if bases else -1
+    upto, _ = _newest_base(spark, target)
     try:
         done = spark.read.parquet(f"{target}/done").where(F.col("batch_id") > upto)
     except AnalysisException as error:
@@ -153,3 +156,22 @@ def compact_if_needed(
     if pending_batches(spark, target) <= max_pending:
         return None
     return compact(spark, target, keys, schema, order)
+
+
+def keep_changes(
+    rows: DataFrame,
+    target: str,
+    batch_id: int,
+    keys: Sequence[str],
+    schema: T.StructType,
+    order: Sequence[str] | None = None,
+    every: int = 100,
+) -> None:
+    """Write one micro-batch's changed rows and fold the log into a new base after every ``every`` batches.
+
+    A stream that never ends keeps its table bounded in this way: at most
+    ``every`` batches lie outside the base.
+    """
+    write_changes(rows, target, batch_id)
+    if (batch_id + 1) % every == 0:
+        compact(rows.sparkSession, target, keys, schema, order)

@@ -151,3 +151,31 @@ def test_bundle_income_is_divided_to_the_cent(spark):
         parts.setdefault(r.income, []).append(r.component_income)
     assert sum(parts[Decimal("100.00")]) == Decimal("100.00") and max(parts[Decimal("100.00")]) - min(parts[Decimal("100.00")]) <= Decimal("0.02")
     assert set(parts[Decimal("50.00")]) == {None}
+    singles = {r.product_model: (r.sale_num, r.income) for r in sales.single_product_sales(spark, base).collect()}
+    assert set(singles) == {"AA", "BB", "CC", "AA+ZZ"}
+    assert singles["AA+ZZ"] == (1, Decimal("50.00"))
+    assert sum(singles[model][1] for model in ("AA", "BB", "CC")) == Decimal("100.00")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_single_products_take_over_what_bundles_sold(spark, scale):
+    from collections import defaultdict
+
+    base = data_dir(scale)
+    key = ["product_model", "category_second", "ds", "store_id", "flag"]
+    prices = {r.component: r.list_price for r in spark.read.parquet(f"{base}/component_prices.parquet").collect()}
+    parts = defaultdict(list)
+    for r in sales.bundle_component_income(spark, base).collect():
+        model = r.product_model.split("+")[0] if r.rule_id == "3" else r.rela_sku
+        parts[tuple(r[k] for k in key)].append((model, r.component_income))
+    want = defaultdict(lambda: [[], []])
+    for r in sales.sku_sales_rollup(spark, base).collect():
+        rows = parts.get(tuple(r[k] for k in key), [])
+        priced = rows and all((prices.get(model) or 0) > 0 for model, _ in rows)
+        for model, income in rows if priced else [(r.product_model, r.income)]:
+            units, incomes = want[model, r.ds, r.store_id]
+            units.append(r.sale_num)
+            incomes.append(income)
+    total = lambda values: sum(v for v in values if v is not None) if any(v is not None for v in values) else None
+    got = {(r.product_model, r.ds, r.store_id): (r.sale_num, r.income) for r in sales.single_product_sales(spark, base).collect()}
+    assert got == {k: (total(units), total(incomes)) for k, (units, incomes) in want.items()}

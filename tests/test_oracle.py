@@ -18,7 +18,7 @@ CASES = [
     (sales, "product_model_parts"), (sales, "sales_day_key_parse"), (sales, "goods_day_unit_price"),
     (sales, "sales_unmatched_quarantine"), (sales, "catalog_validity_overlaps"),
     (sales, "sku_monthly_cumulative_income"), (sales, "sku_daily_moving_average"), (sales, "sku_top_days"),
-    (sales, "category_sku_rank"),
+    (sales, "category_sku_rank"), (sales, "catalog_resolved_history"), (sales, "sales_rollup_reconciliation"),
     (site, "site_traffic_window_metrics"), (site, "site_user_totals"), (site, "site_top_days"),
     (cameras, "camera_link_top2"), (cameras, "camera_links_parquet_scan"),
     (people, "people_typed_records"),

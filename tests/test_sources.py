@@ -114,7 +114,7 @@ def test_quarantine_passes_usable_rows_on(spark, scratch):
 
     base = data_dir("odd")
     rejected = sales.sales_unmatched_quarantine(spark, base, f"{scratch}/q")
-    usable = spark.read.parquet(f"{scratch}/q/usable")
+    usable = sales.usable_sales(spark, f"{scratch}/q")
     total = spark.read.parquet(f"{base}/goods_day.parquet").count()
     assert rejected.count() + usable.count() == total
     assert usable.columns == sales.SALES_COLUMNS

@@ -145,6 +145,20 @@ def test_keyed_table_compaction_keeps_the_table(spark, folders):
     assert after == [("a", 5), ("b", 7)]
 
 
+def test_a_running_stream_folds_its_changes(spark, folders):
+    from pyspark.sql import types as T
+
+    from ordo.streaming.tables import keep_changes, pending_batches, read_keyed
+
+    _, work = folders
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("total", T.LongType())])
+    for batch in (0, 1, 1, 2, 3, 3, 4):  # batches 1 and 3 run twice, as after a failure
+        keep_changes(spark.createDataFrame([("a", batch), (f"b{batch}", batch)], schema), work, batch, ["k"], schema, every=2)
+    assert pending_batches(spark, work) == 1
+    got = sorted(tuple(r) for r in read_keyed(spark, work, ["k"], schema).collect())
+    assert got == [("a", 4), *[(f"b{n}", n) for n in range(5)]]
+
+
 def test_dedup_within_a_redelivery_window(spark, folders):
     src, work = folders
     _write(src, "topic_messages.parquet", MESSAGES)
