@@ -6,7 +6,7 @@ JVMs, needs no shuffle and keeps a row's text where it was read.
 Two kinds of span are reported:
 
 * *formats*: password-like assignments, cloud access keys and long hex strings;
-* *entropy*: for each character class, strings drawn from that class whose
+* *entropy*: for each character class, whole strings drawn from that class whose
   Shannon entropy reaches a bound in at least one window of fixed width. The
   window slides one character at a time. Its entropy is not recomputed: one
   count goes up and one goes down, and the running sum of ``c * log2(c)``
@@ -61,11 +61,20 @@ KEY_FORMATS = (
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 
+#: The bound fits the alphabet: 20 random characters out of 36 have less than 3.3 bits in 3 of 1,000 cases, but less than 3.8 in 400.
 RANDOM_CLASSES = (
     RandomClass("random_hex", r"\b(?=[a-fA-F]*+[0-9])(?=[0-9]*+[a-fA-F])[0-9a-fA-F]{20,}+\b", DIGITS + "abcdefABCDEF", 20, 3.0),
+    RandomClass(
+        "random_one_case",
+        r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?:(?=[0-9a-f]*+[g-z])[a-z0-9]{20,}+|(?=[0-9A-F]*+[G-Z])[A-Z0-9]{20,}+)(?![A-Za-z0-9])",
+        DIGITS + LOWER + LOWER.upper(),
+        20,
+        3.3,
+    ),
+    # Strings that the classes above cover from end to end are left to them.
     RandomClass(
         "random_base64",
-        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+",
+        r"(?<![A-Za-z0-9+/_-])(?!(?:[a-z0-9]++|[A-Z0-9]++)(?![A-Za-z0-9+/_-]))(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+",
         DIGITS + LOWER + LOWER.upper() + "+/_-",
         20,
         3.8,
@@ -159,16 +168,8 @@ def _random_spans(text: Column, kind: RandomClass, rank: int, allowed: tuple[str
     if allowed:
         listed = "|".join(f"(?:{p})" for p in allowed)
         candidates = F.filter(candidates, lambda s: ~value(s).rlike(listed))
-    narrowed = F.transform(
-        F.transform(candidates, lambda s: F.struct(s["start"].alias("at"), random_part(value(s), kind).alias("part"))),
-        lambda s: F.struct(
-            (s["at"] + s["part"]["first"]).alias("start"),
-            F.lit(rank).alias("rank"),
-            (s["at"] + s["part"]["last"]).alias("end"),
-            F.lit(kind.kind).alias("kind"),
-        ),
-    )
-    return F.filter(narrowed, lambda s: s["start"].isNotNull()).cast(SPAN_TYPE)
+    # The other windows of a random string belong to the same key.
+    return F.filter(candidates, lambda s: random_part(value(s), kind).isNotNull())
 
 
 def find_secrets(

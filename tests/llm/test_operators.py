@@ -151,6 +151,18 @@ def test_random_strings_are_found_by_the_entropy_of_their_windows(spark):
     assert clean == "see [secret] here"
 
 
+def test_random_keys_are_found_whole(spark):
+    rng = random.Random(11)
+    lower, every = secrets.DIGITS + secrets.LOWER, secrets.DIGITS + secrets.LOWER + secrets.LOWER.upper()
+    # Made-up keys; the dull ends have windows of low entropy.
+    keys = ["".join(rng.choice(a) for _ in range(n)) for a in (lower, lower.upper()) for n in (20, 24, 32) for _ in range(50)]
+    keys += ["a1a1a1a1a1a1" + "".join(rng.sample(a, 20)) + "b2b2b2b2b2b2" for a in (lower, every) for _ in range(20)]
+    df = spark.createDataFrame([(i, f"see {k}, or sk-{k}.") for i, k in enumerate(keys)], TEXTS)
+    clean = secrets.find_secrets(df).orderBy("doc_id").select(secrets.redact(F.col("text"), F.col("secrets"))).collect()
+    missed = [k for k, (text,) in zip(keys, clean) if text not in ("see [secret], or sk-[secret].", "see [secret], or [secret].")]
+    assert len(missed) <= len(keys) // 100
+
+
 # Mixing
 
 
