@@ -25,7 +25,7 @@ WEIGHTS = {
     "in_content": 3.5,
     "in_boilerplate": -9.0,
     "words": 0.06,  # each, up to 40
-    "link_share": -3.0,
+    "link_share": -3.0,  # this and list_item not in an article, which may list its sources
     "sentence_end": 0.7,
     "heading": 0.3,
     "list_item": -0.5,
@@ -72,7 +72,10 @@ COMMENT_WORDS = frozenset("comment comments disqus respond replies reply".split(
 CONTENT_ROLES = frozenset("main article".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 
-OPEN, CONTENT, BOILERPLATE = 0, 1, 2
+#: Elements whose id is often made from their title, whatever that is about.
+TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())
+
+OPEN, CONTENT, ARTICLE, BOILERPLATE = 0, 1, 2, 3
 
 
 @dataclass
@@ -87,7 +90,10 @@ class Block:
 
 
 def _place(tag: str, attributes: str, outer: int) -> int:
-    """Whether an element opens content or boilerplate, given what it lies in."""
+    """Whether an element opens content, an article or boilerplate, given what it lies in.
+
+    An id doesn't make boilerplate of a part of an article, nor of a titled part of other content.
+    """
     if outer == BOILERPLATE:
         return outer
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes.strip(" /\n") else {}
@@ -95,14 +101,17 @@ def _place(tag: str, attributes: str, outer: int) -> int:
     if "hidden" in found or found.get("aria-hidden", "").lower() == "true" or "display:none" in style or "visibility:hidden" in style:
         return BOILERPLATE
     role = found.get("role", "").lower()
-    words = {w.lower() for w in _WORD.findall(f"{found.get('class', '')} {found.get('id', '')}")}
+    named = "" if outer == ARTICLE or (outer == CONTENT and tag in TITLED) else found.get("id", "")
+    words = {w.lower() for w in _WORD.findall(f"{found.get('class', '')} {named}")}
     if tag in BOILERPLATE_ELEMENTS or role in BOILERPLATE_ROLES or words & COMMENT_WORDS:
         return BOILERPLATE
     names_content = bool(words & CONTENT_WORDS)
     if words & BOILERPLATE_WORDS and not names_content and tag not in CONTENT_ELEMENTS:
         return BOILERPLATE
+    if "article" in (tag, role):
+        return ARTICLE
     if tag in CONTENT_ELEMENTS or role in CONTENT_ROLES or (names_content and not words & BOILERPLATE_WORDS):
-        return CONTENT
+        return max(outer, CONTENT)
     return outer
 
 
@@ -178,10 +187,12 @@ def score(block: Block) -> float:
     """The classifier: how much speaks for content, negative for boilerplate."""
     w = WEIGHTS
     total = w["bias"] + w["words"] * min(40, block.text.count(" ") + 1)
-    total += w["link_share"] * min(1.0, block.linked / len(block.text))
-    total += w["in_content"] * (block.place == CONTENT) + w["in_boilerplate"] * (block.place == BOILERPLATE)
+    total += w["in_content"] * (block.place in (CONTENT, ARTICLE)) + w["in_boilerplate"] * (block.place == BOILERPLATE)
     total += w["sentence_end"] * block.text.endswith((".", "!", "?", "…", '."', ".”"))
-    return total + w["heading"] * (block.tag[:1] == "h" and block.tag[1:].isdigit()) + w["list_item"] * (block.tag == "li")
+    total += w["heading"] * (block.tag[:1] == "h" and block.tag[1:].isdigit())
+    if block.place == ARTICLE:
+        return total
+    return total + w["link_share"] * min(1.0, block.linked / len(block.text)) + w["list_item"] * (block.tag == "li")
 
 
 def minimum_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:

@@ -363,6 +363,17 @@ PAGES = {
         "A title here\nThe first long paragraph has many words in it, so that it looks like the prose that it is, and then it ends.\nShort.\n"
         "Another long paragraph follows with a link and plenty of other words that make it look like content.",
     ),
+    "sections named after their titles": (
+        "<nav><a href=/>Home</a></nav><article><h1>Title</h1><section id='related-work'><h2 id='related'>Related work</h2><p>Others did it.</p></section>"
+        "<section id='social-policy'><div class='content'><h2 id='menu'>Menu</h2><p>Soup</p></div></section><div class='share'>Share this</div></article>"
+        "<div id='related'>More to read</div>",
+        "Title\nRelated work\nOthers did it.\nMenu\nSoup",
+    ),
+    "lists of links": (
+        "<ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul><article><p>Text.</p><ul><li><a href=a>Smith</a></li><li><a href=b>Jones</a></li>"
+        "</ul></article><main><section id='notice'><h2>Notice</h2><p>Give it in time.</p></section><div id='sidebar'><p>Aside.</p></div></main>",
+        "Text.\nSmith\nJones\nNotice\nGive it in time.",
+    ),
     "broken": ("<article><p>a < b <i title='x>open<!-- never closed", "a < b open"),
     "empty": ("", ""),
 }
