@@ -12,9 +12,12 @@ a document with a smaller id. Documents are never compared in pairs:
 3. Where they differ, each distinct segment is sent once to a run-length index
    (:mod:`ordo.llm.run_index`), which finds the parts that earlier segments
    hold as well.
+4. An anchor in a frequent line may have more segments than an index can hold.
+   These are cut into their windows, which are dealt out by their own hashes, so
+   equal ones still meet.
 
 Documents are dealt by a hash into buckets of bounded size. From a bucket each
-segment goes out once, however many of its documents hold it.
+segment or window goes out once, or twice, however many of its documents hold it.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ ANCHOR_BYTES = 20
 BUCKET_BYTES = 8 << 20
 #: Bytes of segments indexed at a time; an index of this size is sorted within the cache.
 INDEX_BYTES = 1 << 17
+#: Bytes of segments at one anchor that still go into one index.
+ANCHOR_INDEX_BYTES = 2 << 20
 #: Windows hashed at a time; their sums stay in a core's cache.
 CHUNK = 1 << 16
 PLACE_BITS = np.uint64(21)
@@ -45,6 +50,9 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.r_[np.uint64(1), np.full(count, base % 2**64, dtype=np.uint64)])
 
 
+#: Bases of the two hashes that name a window.
+_WINDOW_BASES = np.array([[0xD6E8FEB86659FD93], [0xC2B2AE3D27D4EB4F]], dtype=np.uint64)
+
 _UP = _powers(_BASE, CHUNK + 512)
 _DOWN = _powers(pow(_BASE, -1, 2**64), CHUNK + 512)
 
@@ -96,6 +104,7 @@ class _Bucket:
     def __init__(self, docs: pa.Table, shared: int):
         # A shuffle may bring the rows in any order, but each reading must find the same segments.
         docs = docs.take(pc.sort_indices(docs, sort_keys=[("order", "ascending"), ("text", "ascending")]))
+        self.shared = shared
         self.order = np.asarray(docs["order"])
         texts = docs["text"].combine_chunks().cast(pa.binary())
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1]
@@ -121,6 +130,22 @@ class _Bucket:
             low[behind] += 1
         return low
 
+    def windows(self, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All windows at ``anchors``: start, document, name in twelve bytes (a long and an int) and anchor."""
+        anchor = _short(self.key)
+        at = np.flatnonzero(np.isin(anchor, anchors))
+        count = self.last[at] - self.start[at] + 1
+        start = np.repeat(self.start[at] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        code = np.zeros((2, len(start)), dtype=np.uint64)
+        for step in range(self.shared):
+            code = code * _WINDOW_BASES + _BYTES[self.data[start + step]]
+        return start, np.repeat(self.doc[at], count), code[0].view(np.int64), (code[1] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.repeat(anchor[at], count)
+
+
+def _short(key: np.ndarray) -> np.ndarray:
+    """32 bits of the anchor's hash in a segment's name. Anchors that agree in them are only looked at together."""
+    return (key >> 16).astype(np.int32)
+
 
 def _name(anchor: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A segment's name in twelve bytes: 48 bits of its anchor's hash, then 48 bits of its own."""
@@ -147,6 +172,19 @@ def _shared_parts(table: pa.Table, shared: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(columns | {"low": low[first].astype(np.int32), "high": high.astype(np.int32)})
 
 
+def _shared_windows(table: pa.Table) -> pa.RecordBatch:
+    """The windows in ``table`` that an earlier document has, with the earliest one; ``low`` is the anchor and ``high`` -1."""
+    key, rest, doc = (np.asarray(table[c]) for c in ("key", "rest", "doc"))
+    anchor = np.frombuffer(b"".join(table["text"].to_pylist()), dtype=np.int32)
+    by = np.lexsort((doc, rest, key))
+    key, rest, doc, anchor = key[by], rest[by], doc[by], anchor[by]
+    new = np.r_[True, (key[1:] != key[:-1]) | (rest[1:] != rest[:-1])]
+    earliest = doc[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+    late = earliest < doc
+    columns = {"key": key, "rest": rest, "doc": doc, "earliest": earliest, "low": anchor, "high": np.full(len(key), -1, dtype=np.int32)}
+    return pa.RecordBatch.from_pydict({c: v[late] for c, v in columns.items()})
+
+
 def remove_repeats(df: DataFrame, identity: str, text: str = "text", shared: int = SHARED_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Per row of ``df``: ``identity``, ``n_bytes``, ``removed`` (spans of bytes) and ``kept`` (the other bytes).
 
@@ -181,11 +219,14 @@ def remove_repeats(df: DataFrame, identity: str, text: str = "text", shared: int
         at, group = np.flatnonzero(new_anchor), np.cumsum(new_anchor) - 1
         earliest = doc[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
         mixed = (np.add.reduceat(new, at) > 1) & (np.minimum.reduceat(doc, at) < np.maximum.reduceat(doc, at))
+        # No segment is longer than all windows around one anchor.
+        large = np.add.reduceat(new, at, dtype=np.int64) * (2 * shared - ANCHOR_BYTES) > ANCHOR_INDEX_BYTES
         told = np.flatnonzero((earliest < doc) | (new & mixed[group]))
         for i in range(0, len(told), 100_000):
             rows = told[i : i + 100_000]
             none = np.zeros(len(rows), dtype=np.int32)
-            columns = {"key": key[rows], "rest": rest[rows], "doc": doc[rows], "earliest": earliest[rows], "low": none, "high": none}
+            # What is to be shown in windows has a 1 in ``low``.
+            columns = {"key": key[rows], "rest": rest[rows], "doc": doc[rows], "earliest": earliest[rows], "low": large[group[rows]].astype(np.int32), "high": none}
             yield pa.RecordBatch.from_pydict(columns)
 
     answer = "key long, rest int, doc long, earliest long, low int, high int"
@@ -193,20 +234,39 @@ def remove_repeats(df: DataFrame, identity: str, text: str = "text", shared: int
     answers = docs.groupBy("bucket").applyInArrow(offer, "key long, rest int, doc long").repartition(anchor).mapInArrow(meet, answer)
 
     def show(table: pa.Table, told: pa.Table) -> pa.Table:
-        """The segments that must be compared byte by byte, each from the first document that has it."""
+        """The segments that must be compared byte by byte, each from the first document that has it.
+
+        Of a large anchor, the windows: each from the first and the last of the
+        bucket's documents that have it, with the anchor in place of the text.
+        """
         if not table.num_rows or not told.num_rows:
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.int32(), pa.int64(), pa.binary())], names=["key", "rest", "doc", "text"])
         held = _Bucket(table, shared)
-        one = held.distinct[held.find(np.asarray(told["key"]), np.asarray(told["rest"]))]
+        large = np.asarray(told["low"]) > 0
+        one = held.distinct[held.find(np.asarray(told["key"])[~large], np.asarray(told["rest"])[~large])]
         texts = [held.data[a : b + shared].tobytes() for a, b in zip(held.start[one], held.last[one])]
-        return pa.table({"key": held.key[one], "rest": held.rest[one], "doc": held.doc[one], "text": pa.array(texts, pa.binary())})
+        segment = pa.table({"key": held.key[one], "rest": held.rest[one], "doc": held.doc[one], "text": pa.array(texts, pa.binary())})
+        if not large.any():
+            return segment
+        _, doc, key, rest, anchor = held.windows(_short(np.asarray(told["key"])[large]))
+        by = np.lexsort((doc, rest, key))
+        doc, key, rest, anchor = doc[by], key[by], rest[by], anchor[by]
+        new = np.r_[True, (key[1:] != key[:-1]) | (rest[1:] != rest[:-1]), True]
+        ends = np.flatnonzero(new[:-1] | (new[1:] & (doc != doc[np.maximum.accumulate(np.where(new[:-1], np.arange(len(doc)), 0))])))
+        names = pa.array([a.tobytes() for a in anchor[ends]], pa.binary())
+        return pa.concat_tables([segment, pa.table({"key": key[ends], "rest": rest[ends], "doc": doc[ends], "text": names})])
 
     def compare(batches):
         """Parts of segments that also lie in a segment of an earlier document."""
         held = [b for b in batches if b.num_rows]
         if not held:
             return
-        table = pa.Table.from_batches(held).sort_by("key")
+        table = pa.Table.from_batches(held)
+        window = pc.less(pc.binary_length(table["text"]), shared)
+        if pc.any(window).as_py():
+            yield _shared_windows(table.filter(window))
+            table = table.filter(pc.invert(window))
+        table = table.sort_by("key")
         anchors = np.asarray(table["key"]) >> 16
         upto = np.cumsum(np.asarray(pc.binary_length(table["text"]), dtype=np.int64))
         at = 0
@@ -218,13 +278,24 @@ def remove_repeats(df: DataFrame, identity: str, text: str = "text", shared: int
 
     asked = answers.where("earliest = doc").withColumn("bucket", bucket(F.col("doc")))
     shown = docs.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(show, "key long, rest int, doc long, text binary")
-    parts = shown.repartition(anchor).mapInArrow(compare, answer)
+    meeting = F.when(F.octet_length("text") < shared, F.col("key")).otherwise(anchor)
+    parts = shown.repartition(meeting).mapInArrow(compare, answer)
 
     def cut(table: pa.Table, told: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pa.table([pa.array([], t) for t in kept_types], names=kept_names)
         held = _Bucket(table, shared)
         change = np.zeros(len(held.data) + 1, dtype=np.int32)
+        window = np.asarray(told["high"]) < 0 if told.num_rows else np.array([], dtype=bool)
+        if window.any():
+            key, rest, first, anchors = (np.asarray(told[c])[window] for c in ("key", "rest", "earliest", "low"))
+            by = np.argsort(key)
+            start, doc, own_key, own_rest, _ = held.windows(anchors)
+            found = by[np.minimum(np.searchsorted(key[by], own_key), len(by) - 1)]
+            late = start[(key[found] == own_key) & (rest[found] == own_rest) & (first[found] < doc)]
+            np.add.at(change, late, 1)
+            np.add.at(change, late + shared, -1)
+            told = told.filter(pa.array(~window))
         earliest = held.doc[held.distinct]
         group = held.find(np.asarray(told["key"]), np.asarray(told["rest"])) if told.num_rows else np.array([], dtype=np.int64)
         part = np.asarray(told["high"]) > 0 if told.num_rows else group.astype(bool)

@@ -242,6 +242,25 @@ def test_repeats_are_those_of_brute_force(spark):
     assert repeats.remove_repeats(df.limit(0), "doc_id").count() == 0
 
 
+def test_a_frequent_line_does_not_fill_one_index(spark, monkeypatch):
+    rng = random.Random(12)
+    word = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    line, near = "this line of some sixty bytes stands in every document here. ", [word(25) for _ in range(40)]
+    texts = [word(60) + rng.choice(near) + line[: rng.choice([30, 61])] + rng.choice(near) + word(60) for _ in range(600)]
+    df = spark.createDataFrame(list(enumerate(texts)), TEXTS)
+    spans = lambda: rows_of(repeats.remove_repeats(df, "doc_id", bucket_bytes=20_000).select("doc_id", "removed", "kept"))
+    want, index = spans(), repeats._shared_parts
+
+    def bounded(table, shared):
+        assert sum(map(len, table["text"].to_pylist())) <= 6_000
+        return index(table, shared)
+
+    monkeypatch.setattr(repeats, "_shared_parts", bounded)
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 2_000)
+    monkeypatch.setattr(repeats, "ANCHOR_INDEX_BYTES", 4_000, raising=False)
+    assert spans() == want and sum(len(removed) > 0 for _, removed, _ in want) > 300
+
+
 # SimHash
 
 
