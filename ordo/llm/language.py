@@ -219,7 +219,7 @@ class LanguageModel:
 
 
 def train(df: DataFrame, pieces: list[str], text: str = "text", lang: str = "lang", sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fit one piece distribution per language on about ``sample`` texts of each.
+    """Fit one piece distribution per language on about ``sample`` distinct texts of each.
 
     The texts are drawn by a hash of their content, so reruns agree. Rows with
     a null text or language are left out. Memory is bounded by ``sample`` and
@@ -227,12 +227,13 @@ def train(df: DataFrame, pieces: list[str], text: str = "text", lang: str = "lan
     has letters the model knows no language and calls every text ``und``.
     """
     labelled = df.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    held = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    held = {r["lang"]: r["count"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")).collect()}
     if not held:
         return LanguageModel([], PieceTable(pieces), np.zeros((len(pieces), 0)))
     share = F.create_map(*[F.lit(x) for k, n in held.items() for x in (k, min(1.0, sample / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    drawn = labelled.where(draw < share[F.col("lang")])
+    # All copies of a text are drawn together, but it counts once.
+    drawn = labelled.where(draw < share[F.col("lang")]).distinct()
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -452,3 +452,11 @@ def test_languages_are_told_apart(spark):
     assert all(r.p["lang"] == r["lang"] and 0 <= r.p["score"] <= 1 for r in got)
     none = language.train(df.limit(0), pieces)
     assert df.select(language.identify(F.col("text"), none)["lang"]).distinct().collect()[0][0] == "und"
+
+
+def test_copies_of_a_text_teach_a_language_once(spark):
+    texts = [f"ab{chr(97 + i % 26)} ba{chr(97 + i // 26)}" for i in range(200)]
+    once = spark.createDataFrame([(t, "x") for t in texts], "text string, lang string")
+    often = once.union(spark.createDataFrame([(texts[0], "x")] * 3000, once.schema))
+    pieces = ["a", "ab", "b", "ba", "c"]
+    assert np.allclose(*[language.train(df, pieces, sample=1000).chances for df in (once, often)])
