@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordo.llm import digest, html_text, language, mixing, neighbours, packing, repeats, secrets, simhash, warc
+from ordo.llm import digest, html_text, language, mixing, neighbours, packing, repeats, secrets, simhash, warc, whitening
 from ordo.llm.common import broadcast_if_small, ranged, settled
 from ordo.session import fresh_path, read_table
 
@@ -179,6 +179,11 @@ def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def embedding_axes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the four main axes of all distinct ones, each axis scaled to unit variance."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding")
+
+
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the passages of 50 bytes or more that earlier ones have."""
     left = repeats.remove_repeats(read_table(spark, base_dir, "documents"), "doc_id")
