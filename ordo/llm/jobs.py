@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordo.llm import digest, html_text, language, mixing, neighbours, packing, repeats, secrets, simhash, warc, whitening
+from ordo.llm import digest, html_text, language, mixing, neighbours, packing, quality, repeats, secrets, simhash, warc, whitening
 from ordo.llm.common import broadcast_if_small, ranged, settled
 from ordo.session import fresh_path, read_table
 
@@ -184,6 +184,12 @@ def embedding_axes(spark: SparkSession, base_dir: str) -> DataFrame:
     return whitening.whiten(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding")
 
 
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether rules learned from the rated ones keep it."""
+    judged = quality.judge(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the passages of 50 bytes or more that earlier ones have."""
     left = repeats.remove_repeats(read_table(spark, base_dir, "documents"), "doc_id")
