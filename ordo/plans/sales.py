@@ -28,6 +28,7 @@ from ordo.operators.aggregates import cumulative_by_period
 from ordo.operators.bundles import BUNDLE_CATEGORIES, bundle_table, explode_bundles
 from ordo.operators.joins import equi_join, flag_pair_prefix, join_valid_at
 from ordo.operators.ordered import frame_aggregates, largest_key_rows, number_rows_sorted, ordered, range_buckets
+from ordo.operators.spans import resolve_spans
 from ordo.operators.topn import top_n_per_group
 from ordo.session import fresh_path, read_table
 from ordo.sources.csv import read_csv
@@ -300,33 +301,10 @@ def goods_day_unit_price(spark: SparkSession, base_dir: str) -> DataFrame:
 def resolved_history(products: DataFrame) -> DataFrame:
     """One history per listing and store, in which every day has a single product.
 
-    Of the rows that hold a day, the one that started last wins, then the one
-    that ends first, then the smallest model, category and channel, nulls
-    first. Adjacent days with the same product form one span; a null start or
-    end means that the span has none. The result covers exactly the days that
-    ``products`` covers; repeated rows and empty or inverted spans change nothing.
-
-    Winners can change only where a span starts or ends, so only those days
-    are looked up among the listing's distinct spans.
+    See :func:`ordo.operators.spans.resolve_spans` for the row that wins a day.
+    The result covers exactly the days that ``products`` covers.
     """
-    keys, product = ["goods_id", "store_id"], ["product_model", "category_second", "platform_ditch"]
-    start = F.coalesce(F.unix_date("start_time"), F.lit(-NEVER))
-    end = F.coalesce(F.unix_date("end_time"), F.lit(NEVER))
-    spans = (
-        products.select(*keys, start.alias("s"), end.alias("e"), F.struct(*product).alias("product"))
-        .where("s < e").groupBy(*keys, "s", "e").agg(F.min("product").alias("product"))
-    )
-    marks = spans.select(*keys, F.explode(F.array("s", "e")).alias("day")).distinct()
-    held = [F.col(f"m.{k}") == F.col(f"h.{k}") for k in keys] + [F.expr("h.s <= m.day AND m.day < h.e")]
-    best = F.min(F.when(F.col("h.s").isNotNull(), F.struct(-F.col("h.s"), F.col("h.e"), F.col("h.product"))))
-    days = marks.alias("m").join(spans.alias("h"), held, "left").groupBy(*[F.col(f"m.{k}") for k in keys], "m.day").agg(
-        best.getField("product").alias("product")
-    )
-    by_day = Window.partitionBy(*keys).orderBy("day")
-    changes = days.withColumn("same", F.col("product").eqNullSafe(F.lag("product").over(by_day))).where("NOT same")
-    runs = changes.withColumn("until", F.lead("day").over(by_day)).where(F.col("product").isNotNull())
-    date = lambda day: F.when(F.abs(day) < NEVER, F.date_from_unix_date(day))
-    return runs.select(*keys, "product.*", date(F.col("day")).alias("start_time"), date(F.col("until")).alias("end_time"))
+    return resolve_spans(products, ["goods_id", "store_id"], "start_time", "end_time", ["product_model", "category_second", "platform_ditch"])
 
 
 def catalog_resolved_history(spark: SparkSession, base_dir: str) -> DataFrame:
