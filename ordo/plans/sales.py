@@ -11,7 +11,7 @@ per cleaned model, category, day, store and flag.
 
 Scale: the catalogue is a dimension and the sales extract a fact table. The
 validity join shuffles or broadcasts as Spark's planner decides, a listing
-holding a large share of sales is split by adaptive skew-join handling, and
+holding a large share of sales is dealt over several tasks, and
 every roll-up aggregates partially before its shuffle.
 """
 
@@ -369,7 +369,7 @@ def rollup_reconciliation(products: DataFrame, sales_rows: DataFrame, channel: s
     )
     in_channel = (F.col("platform_ditch") == channel) & F.col("category_second").isNotNull()
     spans = products.groupBy(*keys, "start_time", "end_time").agg(F.count_if(in_channel).alias("qualifying"))
-    holding = join_valid_at(days, spans, keys, "day").groupBy(*keys, "day").agg(F.sum("qualifying").alias("qualifying"))
+    holding = join_valid_at(days, spans, keys, "day", busy_rows=None).groupBy(*keys, "day").agg(F.sum("qualifying").alias("qualifying"))
     known = products.select("goods_id", F.lit(True).alias("known")).distinct()
     sold = products.select(*keys, F.lit(True).alias("sold")).distinct()
     judged = days.join(holding, [*keys, "day"], "left").join(sold, keys, "left").join(known, "goods_id", "left")

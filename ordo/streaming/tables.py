@@ -7,7 +7,8 @@ writes a new attempt with the same rows; readers take one completed attempt
 per batch, so every batch counts exactly once and nothing is overwritten.
 A reader resolves the log to one row per key: the row with the greatest
 ``order`` values (latest-message-wins upserts) or, without ``order``, the row
-of the latest batch (running totals that a streaming aggregation re-emits).
+of the latest batch (running totals that a streaming aggregation re-emits). With
+``sums``, the log holds what each batch adds, and the named columns are added up.
 The work per batch is proportional to the batch, not to the table.
 
 :func:`compact` folds the log up to its newest batch into a base under
@@ -59,10 +60,15 @@ def _newest_base(spark: SparkSession, target: str) -> tuple[int, int | None]:
     return found[0], -found[1]
 
 
-def _winners(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] | None) -> DataFrame:
+def _resolved(
+    rows: DataFrame, keys: Sequence[str], schema: T.StructType, order: Sequence[str] | None, sums: Sequence[str] | None
+) -> DataFrame:
+    if sums:
+        added = rows.groupBy(*keys).agg(*[F.sum(c).cast(schema[c].dataType).alias(c) for c in sums])
+        return added.select(*schema.names)
     rank = [F.col(c) for c in order] if order else []
     rank.append(F.col("batch_id"))
-    payload = F.struct(*[F.col(c) for c in columns])
+    payload = F.struct(*[F.col(c) for c in schema.names])
     return rows.groupBy(*keys).agg(F.max_by(payload, F.struct(*rank)).alias("__row")).select("__row.*")
 
 
@@ -107,12 +113,13 @@ def read_keyed(
     keys: Sequence[str],
     schema: T.StructType,
     order: Sequence[str] | None = None,
+    sums: Sequence[str] | None = None,
 ) -> DataFrame:
     """The table at ``target``: one row per key, resolved from the base and the later batches."""
     log, _ = _log(spark, target, schema)
     if log is None:
         return spark.createDataFrame([], schema)
-    return _winners(log, keys, schema.names, order).select(*schema.names)
+    return _resolved(log, keys, schema, order, sums).select(*schema.names)
 
 
 def compact(
@@ -121,6 +128,7 @@ def compact(
     keys: Sequence[str],
     schema: T.StructType,
     order: Sequence[str] | None = None,
+    sums: Sequence[str] | None = None,
 ) -> int:
     """Fold the change log into a new base; return the last batch id it covers (-1 if none)."""
     log, upto = _log(spark, target, schema)
@@ -129,7 +137,7 @@ def compact(
     newest = log.agg(F.max("batch_id")).first()[0]
     if newest is None or newest <= upto:
         return upto
-    _write_attempt(_winners(log, keys, schema.names, order), target, "base", "based", newest)
+    _write_attempt(_resolved(log, keys, schema, order, sums), target, "base", "based", newest)
     return newest
 
 
@@ -166,6 +174,7 @@ def keep_changes(
     schema: T.StructType,
     order: Sequence[str] | None = None,
     every: int = 100,
+    sums: Sequence[str] | None = None,
 ) -> None:
     """Write one micro-batch's changed rows and fold the log into a new base after every ``every`` batches.
 
@@ -174,4 +183,4 @@ def keep_changes(
     """
     write_changes(rows, target, batch_id)
     if (batch_id + 1) % every == 0:
-        compact(rows.sparkSession, target, keys, schema, order)
+        compact(rows.sparkSession, target, keys, schema, order, sums)
