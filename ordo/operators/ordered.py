@@ -35,12 +35,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordo.operators.exact import Digits, each
 from ordo.session import shared_dir
 
 #: Largest summary that is broadcast, in bytes of text.
@@ -251,6 +251,7 @@ def ordered(
     number: str | None = None,
     carries: Sequence[tuple[str, Column, Column]] = (),
     prefix: str | None = None,
+    parts: Sequence[Column] | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     keep_keys: bool = False,
 ) -> DataFrame:
@@ -263,9 +264,13 @@ def ordered(
     * ``prefix``: a numeric column; adds ``__S``/``__C`` (sum and non-null count
       of it up to and including the row), ``__St``/``__Ct`` (the same over the
       whole key) and ``__n`` (rows in the key). Null sums are reported as 0.
+    * ``parts``: whole numbers that stand for ``prefix``; ``__S`` and ``__St`` are
+      then arrays with the sum of each.
     """
     order_cols = [F.col(c) for c in order_by]
     value = F.col(prefix) if prefix else None
+    summed = list(parts) if parts else [value]
+    together = each if parts else lambda sums: F.coalesce(sums[0], F.lit(0))
 
     if bucket is None:
         w = Window.partitionBy(*by).orderBy(*order_cols)
@@ -278,9 +283,9 @@ def ordered(
             out = out.withColumn(name, F.last(F.when(donor, val), ignorenulls=True).over(running))
         if prefix:
             out = (
-                out.withColumn("__S", F.coalesce(F.sum(value).over(running), F.lit(0)))
+                out.withColumn("__S", together([F.sum(v).over(running) for v in summed]))
                 .withColumn("__C", F.count(value).over(running))
-                .withColumn("__St", F.coalesce(F.sum(value).over(whole), F.lit(0)))
+                .withColumn("__St", together([F.sum(v).over(whole) for v in summed]))
                 .withColumn("__Ct", F.count(value).over(whole))
                 .withColumn("__n", F.count(F.lit(1)).over(whole))
             )
@@ -298,7 +303,7 @@ def ordered(
     for i, (_, val, donor) in enumerate(carries):
         summary_aggs.append(F.max_by(val, F.when(donor, order_struct)).alias(f"__last{i}"))
     if prefix:
-        summary_aggs += [F.sum(value).alias("__bsum"), F.count(value).alias("__bnn")]
+        summary_aggs += [F.sum(v).alias(f"__bsum{i}") for i, v in enumerate(summed)] + [F.count(value).alias("__bnn")]
     summary = d.groupBy(*part).agg(*summary_aggs)
 
     w_sum = Window.partitionBy(*keys).orderBy(F.col("__bz").desc(), F.col("__b").asc())
@@ -310,9 +315,9 @@ def ordered(
         summary = summary.withColumn(f"__in{i}", F.last(f"__last{i}", ignorenulls=True).over(before))
     if prefix:
         summary = (
-            summary.withColumn("__Soff", F.coalesce(F.sum("__bsum").over(before), F.lit(0)))
+            summary.withColumn("__Soff", together([F.sum(f"__bsum{i}").over(before) for i in range(len(summed))]))
             .withColumn("__Coff", F.coalesce(F.sum("__bnn").over(before), F.lit(0)))
-            .withColumn("__St", F.coalesce(F.sum("__bsum").over(every), F.lit(0)))
+            .withColumn("__St", together([F.sum(f"__bsum{i}").over(every) for i in range(len(summed))]))
             .withColumn("__Ct", F.sum("__bnn").over(every))
         )
     keep = part + ["__offset", "__n"] + [f"__in{i}" for i in range(len(carries))]
@@ -324,7 +329,7 @@ def ordered(
     for i, (_, val, donor) in enumerate(carries):
         local = local.withColumn(f"__loc{i}", F.last(F.when(donor, val), ignorenulls=True).over(local_running))
     if prefix:
-        local = local.withColumn("__lS", F.coalesce(F.sum(value).over(local_running), F.lit(0)))
+        local = local.withColumn("__lS", together([F.sum(v).over(local_running) for v in summed]))
         local = local.withColumn("__lC", F.count(value).over(local_running))
 
     out = _checked_join(local, summary, part, broadcast_rows)
@@ -333,7 +338,8 @@ def ordered(
     for i, (name, _, _) in enumerate(carries):
         out = out.withColumn(name, F.coalesce(F.col(f"__loc{i}"), F.col(f"__in{i}")))
     if prefix:
-        out = out.withColumn("__S", F.col("__lS") + F.col("__Soff")).withColumn("__C", F.col("__lC") + F.col("__Coff"))
+        both = F.zip_with("__lS", "__Soff", lambda a, b: a + b) if parts else F.col("__lS") + F.col("__Soff")
+        out = out.withColumn("__S", both).withColumn("__C", F.col("__lC") + F.col("__Coff"))
     drop = ["__local", "__offset", "__bz", "__b", "__lS", "__lC", "__Soff", "__Coff"]
     drop += [f"__loc{i}" for i in range(len(carries))] + [f"__in{i}" for i in range(len(carries))]
     if not prefix:
@@ -407,9 +413,9 @@ def frame_aggregates(
     ``frames`` maps an output name to ``(start, end, "sum" | "avg")`` where
     start and end are row offsets from the current row, as in
     ``Window.rowsBetween``; nulls are skipped and a frame with no non-null value
-    gives null. With ``bucket`` a bounded frame over floating-point values adds
-    up the frame's own rows, and a frame that runs from the current row to the
-    end of the key ignores ``bucket``, so results do not depend on the plan.
+    gives null. Floating-point values are added exactly
+    (:mod:`ordo.operators.exact`), so results do not depend on the plan or on the
+    order of additions; this looks up the column's smallest and largest size first.
     ``lags`` maps an output name to ``k``: the value ``k`` rows
     earlier (null on the first ``k`` rows). Output columns keep the type Spark
     gives a window ``sum``/``avg``/``lag`` over the same column.
@@ -420,31 +426,31 @@ def frame_aggregates(
     vtype = df.schema[value].dataType
     sum_type = _sum_type(vtype)
 
-    to_the_end = any(start != UNBOUNDED_PRECEDING and end == UNBOUNDED_FOLLOWING for start, end, _ in frames.values())
-    if bucket is None or (to_the_end and isinstance(vtype, (T.FloatType, T.DoubleType))):
+    digits = Digits.of(df, value) if frames and isinstance(vtype, (T.FloatType, T.DoubleType)) else None
+    if bucket is None:
         w = Window.partitionBy(*by).orderBy(*[F.col(c) for c in order_by])
         out = df
         for name, (start, end, how) in frames.items():
-            agg = F.sum(v) if how == "sum" else F.avg(v)
-            out = out.withColumn(name, agg.over(w.rowsBetween(start, end)))
+            frame = w.rowsBetween(start, end)
+            if digits is None:
+                out = out.withColumn(name, (F.sum(v) if how == "sum" else F.avg(v)).over(frame))
+                continue
+            held = F.count(v).over(frame)
+            total = digits.value(each([F.sum(part).over(frame) for part in digits.split(v)]))
+            out = out.withColumn(name, F.when(held > 0, total if how == "sum" else total / held))
         for name, k in lags.items():
             out = out.withColumn(name, F.lag(v, k).over(w))
         return out
 
     base = ordered(
-        df, order_by, by, bucket, number="__rn", prefix=value,
+        df, order_by, by, bucket, number="__rn", prefix=value, parts=digits and digits.split(v),
         broadcast_rows=broadcast_rows, keep_keys=True,
     )
     keys = [c for c in base.columns if c.startswith("__k") or c.startswith("__z")]
     payload_cols = [c for c in base.columns if c not in keys]
 
-    # Differences of running sums are exact for whole numbers and decimals only.
-    inexact = isinstance(vtype, (T.FloatType, T.DoubleType))
-    bounded = lambda start, end: start != UNBOUNDED_PRECEDING and end != UNBOUNDED_FOLLOWING
     offsets: set[int] = set()
     for start, end, _ in frames.values():
-        if inexact and bounded(start, end):
-            offsets.update(range(start, end + 1))
         if start != UNBOUNDED_PRECEDING:
             offsets.add(start - 1)
         if end != UNBOUNDED_FOLLOWING:
@@ -488,13 +494,16 @@ def frame_aggregates(
             return F.col(f"__{what}")
         return F.col(f"__{what}_" + f"m{o}".replace("-", "n"))
 
+    def nothing(what: str) -> Column:
+        return each([F.lit(0)] * len(digits.split(v))) if digits and what == "S" else F.lit(0)
+
     def prefix_at(o: int, what: str) -> Column:
         total = F.col("__St") if what == "S" else F.col("__Ct")
         pos = rn + F.lit(o)
-        return F.when(pos < 1, F.lit(0)).when(pos >= n, total).otherwise(at(o, what))
+        return F.when(pos < 1, nothing(what)).when(pos >= n, total).otherwise(at(o, what))
 
     def bound_low(start: int, what: str) -> Column:
-        return F.lit(0) if start == UNBOUNDED_PRECEDING else prefix_at(start - 1, what)
+        return nothing(what) if start == UNBOUNDED_PRECEDING else prefix_at(start - 1, what)
 
     def bound_high(end: int, what: str) -> Column:
         if end == UNBOUNDED_FOLLOWING:
@@ -508,10 +517,10 @@ def frame_aggregates(
         if end != UNBOUNDED_FOLLOWING:
             empty = empty | (rn + F.lit(end) < 1)
         count = bound_high(end, "C") - bound_low(start, "C")
-        total = bound_high(end, "S") - bound_low(start, "S")
-        if inexact and bounded(start, end):
-            held = [v if o == 0 else at(o, "v") for o in range(start, end + 1)]
-            total = reduce(lambda a, b: a + b, [F.coalesce(x.cast("double"), F.lit(0.0)) for x in held])
+        if digits:
+            total = digits.value(F.zip_with(bound_high(end, "S"), bound_low(start, "S"), lambda high, low: high - low))
+        else:
+            total = bound_high(end, "S") - bound_low(start, "S")
         if how == "sum":
             result = F.when(~empty & (count > 0), total.cast(sum_type))
         else:
