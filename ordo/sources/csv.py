@@ -30,9 +30,11 @@ def write_csv(df: DataFrame, path: str, header: bool = False, sep: str = ",", mo
     )
 
 
-def _reader(spark: SparkSession, sep: str, header: bool):
+def _reader(spark: SparkSession, sep: str, header: bool, line_breaks: bool):
+    # Left to itself, Spark would take the first line break in a file for its row end, even inside a value.
+    rows = {"multiLine": "true", "lineSep": "\n"} if line_breaks else {}
     return (
-        spark.read.option("sep", sep)
+        spark.read.options(**rows).option("sep", sep)
         .option("header", header)
         .option("nullValue", _NULL_TOKEN)
         .option("ignoreLeadingWhiteSpace", False)
@@ -49,6 +51,7 @@ def read_csv(
     sep: str = ",",
     text_columns: Sequence[str] = (),
     sampling_ratio: float = 1.0,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV text in one of three ways.
 
@@ -62,10 +65,14 @@ def read_csv(
     timestamps); inference runs once and the file is read with the result.
     Inference reads the whole input unless ``sampling_ratio`` is below 1, which
     is faster on large inputs but may miss a rare wider value.
+
+    Quoted values may hold line breaks, rows end with ``\\n``, and a file is read by
+    one task. With ``line_breaks=False`` values hold none, rows may also end with
+    ``\\r\\n``, and Spark splits large files.
     """
     if schema is not None:
-        return _reader(spark, sep, header).schema(schema).csv(path)
-    inferring = _reader(spark, sep, header).option("inferSchema", True).option("samplingRatio", sampling_ratio)
+        return _reader(spark, sep, header, line_breaks).schema(schema).csv(path)
+    inferring = _reader(spark, sep, header, line_breaks).option("inferSchema", True).option("samplingRatio", sampling_ratio)
     inferred = inferring.csv(path).schema
     fields = list(inferred.fields)
     if names is not None:
@@ -75,4 +82,4 @@ def read_csv(
     fields = [
         T.StructField(f.name, T.StringType(), True) if f.name in text_columns else f for f in fields
     ]
-    return _reader(spark, sep, header).schema(T.StructType(fields)).csv(path)
+    return _reader(spark, sep, header, line_breaks).schema(T.StructType(fields)).csv(path)

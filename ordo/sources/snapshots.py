@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 def _commits(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{path}/commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

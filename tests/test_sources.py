@@ -19,7 +19,7 @@ from ordo.sources.snapshots import read_snapshot, versions, write_snapshot
 from tests.compare import data_dir, spark_rows
 
 ODD = [(" a ", "2019-07", 1), ("", "2019-7", None), (None, None, 3), ('q"x,y', "2020-01", -5), ("\t", "2019-01", 2),
-       ("名字", "2019-12", 500000)]
+       ("名字", "2019-12", 500000), ("two\nlines", "2019-03", 7), ("a\r\nb\rc\n", "2019-04", 8), ("\n", "\"\n,", 9)]
 
 
 @pytest.fixture()
@@ -35,6 +35,13 @@ def test_csv_positional_round_trip(spark, scratch):
     assert spark_rows(back) == spark_rows(df)
 
 
+def test_csv_with_windows_line_ends(spark, scratch):
+    with open(f"{scratch}/spend.csv", "w", newline="") as f:
+        f.write("ann,2019-01,4\r\nbob,2019-02,5\r\n")
+    back = read_csv(spark, f"{scratch}/spend.csv", names=["name", "month", "amount"], text_columns=["month"], line_breaks=False)
+    assert [tuple(r) for r in back.collect()] == [("ann", "2019-01", 4), ("bob", "2019-02", 5)]
+
+
 def test_csv_header_infers_types(spark, scratch):
     base = data_dir("sf0.01")
     catalog = spark.read.parquet(f"{base}/goods_catalog.parquet")
@@ -48,9 +55,9 @@ def test_csv_header_infers_types(spark, scratch):
 def test_csv_declared_schema_skips_blank_line(spark, scratch):
     path = f"{scratch}/flowers.csv"
     with open(path, "w") as f:
-        f.write("5.1,3.5,1.4,0.2,Iris-setosa\n,3.0,,0.1,Iris-x\n\n")
+        f.write("6.6,2.2,3.7,0.9,rose\n,3.0,,0.1,tulip\n\n")
     back = flowers.read_flower_csv(spark, path).collect()
-    assert [tuple(r) for r in back] == [(5.1, 3.5, 1.4, 0.2, "Iris-setosa"), (None, 3.0, None, 0.1, "Iris-x")]
+    assert [tuple(r) for r in back] == [(6.6, 2.2, 3.7, 0.9, "rose"), (None, 3.0, None, 0.1, "tulip")]
 
 
 def test_snapshots_keep_earlier_versions(spark, scratch):

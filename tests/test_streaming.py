@@ -209,7 +209,7 @@ def test_a_table_may_be_a_file_or_a_folder(spark, folders):
 def test_only_whole_and_sensible_messages_are_valid(spark, folders):
     src, work = folders
     good = _sale(1, 20210301, 2, "10.50")
-    bad = [good + b" xyz", good + good, b"[" + good + b"]", _sale(1, 20210301, 2, "1.00\n"), good[:-1]]
+    bad = [good + b" xyz", good + good, b"[" + good + b"]", _sale(1, 20210301, 2, "1.00\n"), good[:-1], good + b',"end"', good + b',"end"] more']
     late = b'{"uid": 7, "time": 1614592800000000000, "event": "view"}'  # made up: a time far beyond the calendar
     rows = [(b"1", v, "topicA", 0, i, "2021-03-01T10:00:00") for i, v in enumerate([good, *bad])]
     _write(src, "topic_messages.parquet", [*rows, (b"7", late, "topicB", 0, 1, "2021-03-01T10:00:00")])
