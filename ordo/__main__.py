@@ -15,9 +15,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from ordo.plans import cameras, events, flowers, people, sales, site, spend, streams
+from ordo.plans import cameras, events, flowers, live, people, sales, site, spend, streams
 
-MODULES = [events, spend, sales, site, cameras, people, flowers, streams]
+MODULES = [events, spend, sales, site, cameras, people, flowers, streams, live]
 
 #: Functions with the job signature that only read an input table.
 READERS = {"catalog", "sales", "messages"}

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordo.plans import streams
-from ordo.streaming.messages import decode_messages, decode_text, read_topics, run_until_drained, run_until_signalled, start_stream
+from ordo.streaming.messages import decode_messages, decode_text, kafka_sources, read_topics, run_until_drained, run_until_signalled, start_stream
 from ordo.streaming.tables import read_changes
 from tests.compare import data_dir, spark_rows
 
@@ -245,6 +245,15 @@ def test_an_intake_cap_needs_the_partitions(spark):
         read_topics(spark, "host:9092", ["topicA"], format="kafka")
 
 
+def test_each_kafka_partition_has_its_own_cap():
+    sources = kafka_sources("host:9092", ["topicA", "topicB"], 3, 2_000, interval_seconds=1.0)
+    assert {s["maxOffsetsPerTrigger"] for s in sources} == {"2000"}
+    assigned = [(topic, p) for s in sources for topic, ps in json.loads(s["assign"]).items() for p in ps]
+    assert sorted(assigned) == [(t, p) for t in ("topicA", "topicB") for p in range(3)]
+    (free,) = kafka_sources("host:9092", ["topicA", "topicB"], None, None)
+    assert free["subscribe"] == "topicA,topicB" and "maxOffsetsPerTrigger" not in free
+
+
 def test_quarantine_counts_by_cause(spark, folders):
     src, work = folders
     _write(src, "topic_messages.parquet", [*MESSAGES, MESSAGES[4]])
