@@ -1,10 +1,11 @@
-"""Camera link jobs: the Parquet scan and the first two links of each monitor."""
+"""Camera link jobs: the Parquet scan, the first two links of each monitor, and the networks that links form."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordo.operators.networks import networks
 from ordo.operators.topn import top_n_per_group
 from ordo.session import read_table
 
@@ -31,6 +32,12 @@ def camera_link_top2(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_links(camera_links_parquet_scan(spark, base_dir))
 
 
+def camera_networks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every camera with its network, named by the smallest id in it, and the number of cameras there."""
+    found = networks(camera_links_parquet_scan(spark, base_dir), "info_camera_id", "action_camera_id", "camera_id")
+    return found.withColumnRenamed("size", "cameras")
+
+
 CAMERA_LINKS_PARQUET_SCAN_SQL = (
     "SELECT info_monitor_id, info_camera_id, action_monitor_id, action_camera_id FROM camera_links"
 )

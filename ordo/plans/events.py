@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordo.functions.text import is_present
@@ -175,6 +175,32 @@ def event_user_gap_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summarise each run of consecutive missing actions within each user's own sequence."""
     return gap_runs(_actions(spark, base_dir), by_user=True)
 
+def visits(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's visits: actions that follow each other within ``gap_minutes``.
+
+    Actions are first added up per user and slot of ``gap_minutes``, which always
+    belong to one visit, so even a user with a large share of the log has few
+    rows left to put in order.
+    """
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("time")
+    slots = actions.groupBy("uid", F.floor(at / gap).alias("slot")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("actions"),
+        F.coalesce(F.bool_or(F.col("event") == "pay"), F.lit(False)).alias("paid"),
+    )
+    in_order = Window.partitionBy("uid").orderBy("slot")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True)).cast("int")
+    numbered = slots.withColumn("opens", opens).withColumn("visit", F.sum("opens").over(in_order))
+    return numbered.groupBy("uid", "visit").agg(
+        F.timestamp_micros(F.min("first")).alias("started_at"), F.timestamp_micros(F.max("last")).alias("ended_at"),
+        F.sum("actions").alias("actions"), F.bool_or("paid").alias("paid"),
+    ).drop("visit")
+
+
+def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every visit with its start, end, number of actions and whether it led to a payment."""
+    return visits(_actions(spark, base_dir))
+
 
 _PRESENT = "coalesce(regexp_matches(event, '[^ ]'), false)"
 _GLOBAL = "OVER (ORDER BY time, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
@@ -285,3 +311,13 @@ SELECT CAST(v.first_time AS DATE) AS day, count(*) AS viewed, count(c.uid) AS ca
        count(p.uid) AS paid
 FROM v LEFT JOIN c ON v.uid = c.uid LEFT JOIN o ON v.uid = o.uid LEFT JOIN p ON v.uid = p.uid GROUP BY 1
 """
+
+USER_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT *, CASE WHEN "time" - lag("time") OVER (PARTITION BY uid ORDER BY "time", log_id) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM action_log
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY uid ORDER BY "time", log_id ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT uid, min("time") AS started_at, max("time") AS ended_at, count(*) AS actions, coalesce(bool_or(event = 'pay'), false) AS paid
+FROM numbered GROUP BY uid, visit
+"""

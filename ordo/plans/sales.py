@@ -171,7 +171,8 @@ def share_income(rows: DataFrame, component_prices: DataFrame) -> DataFrame:
     """Add each component row's part of its bundle's income.
 
     Adds ``named`` (the one model a row stands for), ``priced`` (whether every
-    component of the bundle has a price above zero) and ``component_income``.
+    component of the bundle has a price above zero), ``list_price`` (the sum of
+    these prices, null unless ``priced``) and ``component_income``.
     Parts follow the list prices and are rounded to whole cents; the row that
     ends the bundle (the one whose rule is not 1) takes the rest, so the parts
     add up to the income. Without all prices, or without an income, a bundle
@@ -194,13 +195,31 @@ def share_income(rows: DataFrame, component_prices: DataFrame) -> DataFrame:
     shared = whole.withColumn("part", F.when(F.col("rule_id") == "1", part))
     rest = F.col("cents") - F.coalesce(F.sum("part").over(bundle), F.lit(0))
     income = F.when(F.col("priced"), F.when(F.col("rule_id") == "1", F.col("part")).otherwise(rest)) / 100
-    return shared.select(*rows.columns, "named", "priced", income.cast("decimal(28,2)").alias("component_income"))
+    list_price = (F.col("total") / 100).cast("decimal(28,2)").alias("list_price")
+    return shared.select(*rows.columns, "named", "priced", list_price, income.cast("decimal(28,2)").alias("component_income"))
 
 
 def bundle_component_income(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bundle component rows with each component's part of the bundle's income; see :func:`share_income`."""
     rows = bundle_component_rows(spark, base_dir)
-    return share_income(rows, read_table(spark, base_dir, "component_prices")).drop("named", "priced")
+    return share_income(rows, read_table(spark, base_dir, "component_prices")).drop("named", "priced", "list_price")
+
+
+def bundle_discounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far below the list prices of its components each bundle model sells.
+
+    Bundle sales without units, income or all prices are left out; returns count
+    with their negative figures. ``discount`` is null if the list value is 0.
+    """
+    shared = share_income(bundle_component_rows(spark, base_dir), read_table(spark, base_dir, "component_prices"))
+    # Every bundle has exactly one row whose rule is not 1; it stands for the bundle.
+    bundles = shared.where("rule_id != '1' AND priced AND sale_num IS NOT NULL AND income IS NOT NULL")
+    totals = bundles.groupBy("product_model").agg(
+        F.sum("sale_num").alias("sale_num"), F.sum("income").cast("decimal(38,2)").alias("income"),
+        F.sum(F.col("sale_num") * F.col("list_price")).cast("decimal(38,2)").alias("list_value"),
+    )
+    share = F.col("income").cast("double") / F.col("list_value").cast("double")
+    return totals.withColumn("discount", F.when(F.col("list_value") != 0, 1 - share))
 
 
 def single_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -350,6 +369,51 @@ def usable_sales(spark: SparkSession, target: str) -> DataFrame:
     return _judged_sales(spark, target).where("usable").select(*SALES_COLUMNS)
 
 
+def match_returns(sales_rows: DataFrame) -> DataFrame:
+    """Returned units by the day on which they were sold, first sold first returned.
+
+    Within a listing and store a day's sales come before its returns. A return
+    that finds no sold unit left stays unmatched (``sold_on`` null), and later
+    sales don't change that. Rows without a real day or units are left out.
+
+    Both sides are counted through: sale days cut the line of all units sold
+    where each day's last unit lies, and returns cut the same line where each
+    day's last matched unit lies. What lies between two cuts belongs to the next
+    sale day and the next return day, so no sale is compared with a return.
+    """
+    keys = ["goods_id", "store_id"]
+    units = with_day(sales_rows).where("day IS NOT NULL AND sale_num != 0").groupBy(*keys, "day").agg(
+        F.sum(F.greatest("sale_num", F.lit(0))).alias("sold"), F.sum(F.greatest(-F.col("sale_num"), F.lit(0))).alias("returned")
+    )
+    by_day = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = units.withColumns({"all_sold": F.sum("sold").over(by_day), "all_returned": F.sum("returned").over(by_day)})
+    # Whatever returns ever exceeded sales by was unmatched by then.
+    missed = F.greatest(F.lit(0), F.max(F.col("all_returned") - F.col("all_sold")).over(by_day))
+    days = totals.withColumn("missed", missed).withColumn(
+        "missed_before", F.coalesce(F.lag("missed").over(Window.partitionBy(*keys).orderBy("day")), F.lit(0))
+    )
+    unmatched = days.where("missed > missed_before").select(
+        *keys, F.lit(None).cast("date").alias("sold_on"), F.col("day").alias("returned_on"), (F.col("missed") - F.col("missed_before")).alias("units")
+    )
+    sold = days.where("sold > 0").select(*keys, F.col("all_sold").alias("cut"), F.col("day").alias("sold_on"), F.lit(None).cast("date").alias("returned_on"))
+    back = days.where("returned > missed - missed_before").select(
+        *keys, (F.col("all_returned") - F.col("missed")).alias("cut"), F.lit(None).cast("date").alias("sold_on"), F.col("day").alias("returned_on")
+    )
+    cuts = sold.union(back).groupBy(*keys, "cut").agg(F.max("sold_on").alias("sold_on"), F.max("returned_on").alias("returned_on"))
+    along = Window.partitionBy(*keys).orderBy("cut")
+    onward = along.rowsBetween(0, Window.unboundedFollowing)
+    parts = cuts.select(
+        *keys, F.first("sold_on", ignorenulls=True).over(onward).alias("sold_on"), F.first("returned_on", ignorenulls=True).over(onward).alias("returned_on"),
+        (F.col("cut") - F.coalesce(F.lag("cut").over(along), F.lit(0))).alias("units"),
+    )
+    return parts.where("returned_on IS NOT NULL").union(unmatched)
+
+
+def sales_returns_matched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Returned units per listing, store, day of sale and day of return."""
+    return match_returns(sales(spark, base_dir))
+
+
 def rollup_reconciliation(products: DataFrame, sales_rows: DataFrame, channel: str = CHANNEL) -> DataFrame:
     """What becomes of the sales on their way into a channel's roll-up, by outcome.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordo.operators.ordered import frame_aggregates, largest_key_rows, range_buckets
@@ -71,6 +71,33 @@ def site_top_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 _SITE = "PARTITION BY site ORDER BY date, user_cnt NULLS FIRST"
 
+
+def daily_series(traffic: DataFrame) -> DataFrame:
+    """One row per site and day from its first to its last known count, gaps filled on a straight line.
+
+    A day's count is the greatest one stated for it. Dates may lack leading
+    zeros; rows with any other text, a day that doesn't exist or no count are left out.
+    """
+    written = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), F.split("date", "-"))
+    padded = F.concat_ws("-", written[0], F.lpad(written[1], 2, "0"), F.lpad(written[2], 2, "0"))
+    day = F.try_to_date(F.when(written.isNotNull(), padded), "yyyy-MM-dd")
+    known = traffic.select("site", day.alias("day"), "user_cnt").dropna().groupBy("site", "day").agg(F.max("user_cnt").alias("known"))
+    by_day = Window.partitionBy("site").orderBy("day")
+    spans = known.withColumns({"next_day": F.lead("day").over(by_day), "next_known": F.lead("known").over(by_day)})
+    days = F.coalesce(F.datediff("next_day", "day"), F.lit(1))
+    steps = spans.withColumn("days", days).withColumn("step", F.explode(F.sequence(F.lit(0), days - 1)))
+    line = F.col("known") + (F.col("next_known") - F.col("known")).cast("double") * F.col("step") / F.col("days")
+    return steps.select(
+        "site", F.date_add("day", F.col("step")).alias("day"),
+        F.when(F.col("step") == 0, F.col("known").cast("double")).otherwise(line).alias("users"), (F.col("step") == 0).alias("measured"),
+    )
+
+
+def site_daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each site's daily users without gaps; see :func:`daily_series`."""
+    return daily_series(_traffic(spark, base_dir))
+
+
 SITE_TRAFFIC_WINDOW_METRICS_SQL = f"""
 SELECT site, date, user_cnt,
        avg(user_cnt) OVER ({_SITE} ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS moving_avg,
@@ -86,3 +113,23 @@ SELECT site, date, user_cnt, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY site ORDER BY user_cnt DESC NULLS LAST, date) AS rank
   FROM site_traffic) WHERE rank <= 2
 """
+
+SITE_DAILY_SERIES_SQL = r"""
+WITH known AS (
+  SELECT site, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS day, max(user_cnt) AS known FROM site_traffic
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND user_cnt IS NOT NULL AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+  GROUP BY ALL
+),
+days AS (
+  SELECT site, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM known GROUP BY site
+),
+around AS (
+  SELECT d.site, d.day, max(k.day) FILTER (k.day <= d.day) AS before, min(k.day) FILTER (k.day >= d.day) AS after
+  FROM days d JOIN known k ON k.site = d.site GROUP BY ALL
+)
+SELECT a.site, a.day,
+       CASE WHEN before = after THEN CAST(b.known AS DOUBLE)
+            ELSE b.known + (n.known - b.known) * CAST(a.day - before AS DOUBLE) / (after - before) END AS users,
+       before = after AS measured
+FROM around a JOIN known b ON b.site = a.site AND b.day = before JOIN known n ON n.site = a.site AND n.day = after
+"""

@@ -20,6 +20,7 @@ CASES = [
     (sales, "sku_monthly_cumulative_income"), (sales, "sku_daily_moving_average"), (sales, "sku_top_days"),
     (sales, "category_sku_rank"), (sales, "catalog_resolved_history"), (sales, "sales_rollup_reconciliation"),
     (site, "site_traffic_window_metrics"), (site, "site_user_totals"), (site, "site_top_days"),
+    (site, "site_daily_series"), (events, "user_sessions"),
     (cameras, "camera_link_top2"), (cameras, "camera_links_parquet_scan"),
     (people, "people_typed_records"),
     (spend, "monthly_spend_totals"), (spend, "spend_frame_sums"), (spend, "spend_prior_period_pairs"),
