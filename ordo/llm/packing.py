@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 8_192
 BLOCK_BYTES = 4 << 20
 #: Words whose ids a Python worker keeps before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def token_pieces(
@@ -77,9 +77,11 @@ class WordTokens:
         self.number: dict[str, int] = {"": 0}
         self.ids, self.sizes = array("I"), array("q", [0])
 
-    def numbers(self, words: list[str]) -> np.ndarray:
-        """A number for each word, by which :meth:`gather` finds its ids."""
-        new = list({w for w in words if w not in self.number})
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """A number for each word, by which :attr:`sizes` and :attr:`ids` hold its tokens."""
+        coded = words.dictionary_encode()
+        held = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in held if w not in self.number]
         for at in range(0, len(new), 16_384):
             part = new[at : at + 16_384]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
@@ -87,7 +89,8 @@ class WordTokens:
                 self.number[word] = len(self.sizes)
                 self.ids.extend(ids)
                 self.sizes.append(len(ids))
-        return np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
+        known = np.fromiter(map(self.number.__getitem__, held), dtype=np.int64, count=len(held))
+        return known[coded.indices.to_numpy()]
 
 
 _TOKENIZERS: dict[str, WordTokens] = {}
@@ -101,12 +104,22 @@ def word_tokens(tokenizer_file: str) -> WordTokens:
     return _TOKENIZERS[tokenizer_file]
 
 
-def _parts(word: str) -> tuple[str, str]:
-    """A word and the punctuation behind it, where the two are tokenized apart in any case."""
-    head = word.rstrip(".,;:!?")
-    if not head or not head[-1].isalnum():
-        head = word
-    return head.lower() if head.isascii() else head, word[len(head) :]
+def _parts(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word and the punctuation behind it, where the two are tokenized apart in any case."""
+    heads = pc.utf8_rtrim(words, ".,;:!?")
+    heads = pc.if_else(pc.utf8_is_alnum(pc.utf8_slice_codeunits(heads, -1)), heads, words)
+    # Punctuation is cut off by its length, as all of it takes one byte.
+    behind = np.asarray(pc.subtract(pc.binary_length(words), pc.binary_length(heads)))
+    order, lengths = np.argsort(behind, kind="stable"), np.unique(behind, return_counts=True)
+    groups, at = [], 0
+    for length, count in zip(*(x.tolist() for x in lengths)):
+        group = words.take(pa.array(order[at : at + count]))
+        groups.append(pc.utf8_slice_codeunits(group, -length) if length else pa.array([""] * count, words.type))
+        at += count
+    tails = pa.concat_arrays(groups).take(pa.array(np.argsort(order))) if groups else words
+    # Marks such as <|end|> have a meaning of their own, but only as they are written.
+    plain = pc.and_not(pc.string_is_ascii(heads), pc.match_substring(heads, "<|"))
+    return pc.if_else(plain, pc.ascii_lower(heads), heads), tails
 
 
 def _joined(flat: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -123,8 +136,7 @@ def _pieces(tokenizer: WordTokens, texts: pa.Array, most: int, end_id: int) -> t
         tokenizer.clear()
     split = pc.ascii_split_whitespace(texts)
     coded = pc.dictionary_encode(split.flatten())
-    heads, tails = zip(*map(_parts, coded.dictionary.to_pylist())) if len(coded.dictionary) else ((), ())
-    parts = np.stack([tokenizer.numbers(heads), tokenizer.numbers(tails)], axis=1)
+    parts = np.stack([tokenizer.numbers(part) for part in _parts(coded.dictionary)], axis=1)
     known = np.frombuffer(tokenizer.sizes, dtype=np.int64)
     flat = _joined(np.frombuffer(tokenizer.ids, dtype=np.uint32), known, parts.ravel())
     # One more "word" holds the closing id, which follows each text's words.

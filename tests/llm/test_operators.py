@@ -105,6 +105,7 @@ def test_token_pieces_equal_those_of_whole_texts(spark):
     file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
     texts = [None, "", " \t\n", "It's THE end... really?!", "Éá ÀÉ. x y\x1cz 　語語。", "a" * 9000, "12,5% (ok). <|endoftext|> don't!' ,., ?", "w " * 5000]
+    texts += ["<|ENDOFTEXT|> A<|EndOfText|>, <|endoftext|>.", "so...... ½. x², ①! ... A.B.C.; ß? ÀB."]
     got = rows_of(packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), TEXTS), "doc_id", file, most=64))
     want = []
     for i, text in enumerate(texts):
