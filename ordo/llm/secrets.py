@@ -38,13 +38,17 @@ class KeyFormat:
 
 @dataclass(frozen=True)
 class RandomClass:
-    """Strings over ``alphabet`` that may be random, and the entropy that makes them suspect."""
+    """Strings over ``alphabet`` that may be random, and the entropy that makes them suspect.
+
+    Strings that ``readable`` describes from end to end are no secrets, however many letters they use.
+    """
 
     kind: str
     pattern: str
     alphabet: str
     window: int
     bits: float
+    readable: str | None = None
 
 
 KEY_FORMATS = (
@@ -61,6 +65,11 @@ KEY_FORMATS = (
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 
+#: Paths, addresses and names: parts that are words or numbers, such as ``python3``, ``2nd`` or ``userGuide``, between separators.
+WORDS = r"[0-9]{0,8}+(?:[A-Z]?[a-z]*+|[A-Z]++)[0-9]{0,8}+"
+CAMEL_WORDS = r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)++[0-9]{0,4}+"
+READABLE = rf"^(?:[/_+-]*+(?:{WORDS}|{CAMEL_WORDS})(?=[/_+-]|$))++[/_+-]*+$"
+
 #: The bound fits the alphabet: 20 random characters out of 36 have less than 3.3 bits in 3 of 1,000 cases, but less than 3.8 in 400.
 RANDOM_CLASSES = (
     RandomClass("random_hex", r"\b(?=[a-fA-F]*+[0-9])(?=[0-9]*+[a-fA-F])[0-9a-fA-F]{20,}+\b", DIGITS + "abcdefABCDEF", 20, 3.0),
@@ -78,6 +87,7 @@ RANDOM_CLASSES = (
         DIGITS + LOWER + LOWER.upper() + "+/_-",
         20,
         3.8,
+        READABLE,
     ),
 )
 
@@ -165,6 +175,7 @@ def random_part(value: Column, kind: RandomClass) -> Column:
 def _random_spans(text: Column, kind: RandomClass, rank: int, allowed: tuple[str, ...]) -> Column:
     candidates = _spans(text, kind.pattern, kind.kind, rank)
     value = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
+    allowed += (kind.readable,) if kind.readable else ()
     if allowed:
         listed = "|".join(f"(?:{p})" for p in allowed)
         candidates = F.filter(candidates, lambda s: ~value(s).rlike(listed))

@@ -164,6 +164,24 @@ def test_random_keys_are_found_whole(spark):
     assert len(missed) <= len(keys) // 100
 
 
+def test_addresses_paths_and_names_are_no_secrets(spark):
+    rng = random.Random(14)
+    words = "how to bake sourdough bread Reading userGuide HTTPServer python3 x86 64 2024 01 numpy core dist packages of 2nd API v2 getFontSize".split()
+    plain = ["/".join(rng.choices(words, k=rng.randint(5, 12))) for _ in range(20)] + ["-".join(rng.choices(words, k=9)) for _ in range(20)]
+    plain += [
+        "https://example.org/2024/01/how-to-bake-sourdough-bread", "/usr/lib/python3/dist-packages/numpy/core.py", "LC_ALL_2_AND_MORE_settings-for_10_users",
+        "https://docs.test/en/latest/api/user_guide/getting_started.html#section-2", "/var/log/nginx/access_log-20240131", "some_function_name_with_2_arguments",
+        "//cdn.test/assets/js/vendor/jquery-3/dist/jquery-min-js", "com/test/app/HttpClientFactory2/createRequest", "covid19-vaccine-trial-results-2021-summary",
+        "/home/ann/Documents/Taxes2023/final_version_3_really",
+    ]
+    # Made-up keys, some inside an address; they must still be found.
+    keys = ["".join(rng.choice(secrets.DIGITS + secrets.LOWER + secrets.LOWER.upper() + "_-") for _ in range(40)) for _ in range(200)]
+    texts = [*(f"see {p} today" for p in plain), *(f"see /files/{k} today" for k in keys)]
+    found = [len(r.secrets) for r in secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), TEXTS)).orderBy("doc_id").collect()]
+    assert len(plain) == 50 and not any(found[:50])
+    assert sum(n > 0 for n in found[50:]) >= 196
+
+
 # Mixing
 
 
