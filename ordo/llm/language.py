@@ -14,6 +14,7 @@ letters. Each distinct word of a block of texts is scored once.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_DOCUMENTS = 2_000
-LONGEST_PIECE = 6
+LONGEST_PIECE = 16
 #: Longer words, such as text in scripts without spaces, are scored in runs of this many letters.
 LONGEST_WORD = 32
 #: Probability of a letter that no piece of a language explains.
@@ -33,7 +34,9 @@ UNSEEN = 1e-7
 BLOCK_BYTES = 4 << 20
 UNDETERMINED = "und"
 
-_NOT_LETTERS = re.compile(r"[^\w\n]|[\d_]")
+#: Numbers that are no digits, such as fractions and circled ones, which ``\w`` takes for letters.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_NOT_LETTERS = re.compile(rf"[^\w\n]|[\d_{_NUMBERS}]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -138,12 +138,16 @@ def _routes(vector: Column, router: Router, most: int) -> Column:
 def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """The ``k`` best rows of a block for each query of a block, ties to the smaller id."""
     ids, vectors = np.asarray(rows["id"]), _matrix(rows["vector"])
-    # Of equal vectors only the k + 1 smallest ids can be among k neighbours and the query itself.
+    # A row stays if fewer than k equal vectors come before it, not counting those of any one id, which may be the query's own.
     order = np.lexsort((ids, *vectors.T))
     ids, vectors = ids[order], vectors[order]
     new = np.r_[True, (vectors[1:] != vectors[:-1]).any(axis=1)]
-    place = np.arange(len(ids)) - np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))
-    ids, vectors = ids[place <= k], vectors[place <= k]
+    since = lambda begins: np.arange(len(ids)) - np.maximum.accumulate(np.where(begins, np.arange(len(ids)), 0))
+    copies = since(new | np.r_[True, ids[1:] != ids[:-1]])
+    block = np.cumsum(new) * (len(ids) + 1)
+    of_one_id = np.maximum.accumulate(block + copies + 1) - block
+    kept = (since(new) - of_one_id < k) & (copies < k)
+    ids, vectors = ids[kept], vectors[kept]
     names, wanted = np.asarray(queries["id"]), _matrix(queries["vector"])
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for at in range(0, len(names), 256):

@@ -49,6 +49,13 @@ def test_neighbours_are_exact_where_all_partitions_are_visited(spark):
     assert [(r.query_id, r.rank, r.id, r.score) for r in neighbours.search(few, F.col("id") == 1, "id", "v").collect()] == [(1, 1, 2, 2.0)]
 
 
+def test_neighbours_of_an_id_that_is_repeated(spark):
+    rows = [(20, [1.0, 0.0])] * 5 + [(21, [0.5, 0.0]), (22, [1.0, 0.0]), (23, [0.5, 0.0]), (22, [1.0, 0.0])]
+    df = spark.createDataFrame(rows, "id long, v array<double>")
+    found = neighbours.search(df, F.col("id") == 20, "id", "v", k=3).orderBy("rank")
+    assert [(r.id, r.score) for r in found.collect()] == [(22, 1.0), (22, 1.0), (21, 0.5)]
+
+
 def test_neighbours_recall_over_learned_partitions(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
@@ -446,6 +453,10 @@ def test_minimum_cut_is_minimal():
 # Languages
 
 
+def test_numbers_and_marks_are_no_letters():
+    assert language._NOT_LETTERS.sub("", "½²①Ⅷ٣7_-é語ß a") == "é語ßa"
+
+
 def test_forward_pass_sums_all_segmentations():
     table = language.PieceTable(["a", "b", "ab", "ba", "aba"])
     chances = np.random.default_rng(11).dirichlet(np.ones(5), 2).T
