@@ -24,18 +24,16 @@ from ordo.llm.common import settled
 from ordo.session import fresh_path, read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-#: Below this score no language leads; four equally likely ones would score 0.25.
-LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without letters, null texts among them, and those that no language claims.
+    """Drop documents of undetermined language: null texts and those without letters.
 
     Languages are learned from the documents' own labels; without any, none is known and all go.
     """
     found = language.identify(F.col("text"), jobs.learned_languages(docs))
     judged = docs.select(*COLUMNS, found.alias("found"))
-    return judged.where((F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select(*COLUMNS)
+    return judged.where(F.col("found.lang") != language.UNDETERMINED).select(*COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
