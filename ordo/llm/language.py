@@ -35,8 +35,10 @@ BLOCK_BYTES = 4 << 20
 UNDETERMINED = "und"
 
 #: Numbers that are no digits, such as fractions and circled ones, which ``\w`` takes for letters.
-_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_NOT_LETTERS = re.compile(rf"[^\w\n]|[\d_{_NUMBERS}]")
+_NUMBERS = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal()]
+_NOT_LETTERS = re.compile(rf"[^\w\n]|[\d_{''.join(c for c in _NUMBERS if c <= '\uffff')}]")
+# Sets that hold rare characters are searched one by one, so these have a pattern of their own.
+_RARE, _RARE_NUMBERS = re.compile("[\U00010000-\U0010ffff]"), re.compile(f"[{''.join(c for c in _NUMBERS if c > '\uffff')}]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,6 +51,12 @@ def vocabulary_pieces(model_file: str, longest: int = LONGEST_PIECE) -> list[str
     return sorted({p for p in pieces if p.isalpha() and len(p) <= longest})
 
 
+def only_letters(text: str) -> str:
+    """``text`` without anything but letters and line ends."""
+    text = _NOT_LETTERS.sub("", text)
+    return _RARE_NUMBERS.sub("", text) if _RARE.search(text) else text
+
+
 def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Code points of all words end to end, and each word's length."""
     points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
@@ -178,7 +186,7 @@ def _words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     split = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
     coded = pc.dictionary_encode(split.flatten())
     text_of = np.asarray(pc.list_parent_indices(split), dtype=np.int64)
-    cleaned = _NOT_LETTERS.sub("", "\n".join(coded.dictionary.to_pylist())).split("\n") if len(coded.dictionary) else []
+    cleaned = only_letters("\n".join(coded.dictionary.to_pylist())).split("\n") if len(coded.dictionary) else []
     runs, first = [], np.zeros(len(cleaned) + 1, dtype=np.int64)
     if max(map(len, cleaned), default=0) <= LONGEST_WORD:
         return cleaned, text_of, np.asarray(coded.indices, dtype=np.int64)

@@ -454,7 +454,7 @@ def test_minimum_cut_is_minimal():
 
 
 def test_numbers_and_marks_are_no_letters():
-    assert language._NOT_LETTERS.sub("", "½²①Ⅷ٣7_-é語ß a") == "é語ßa"
+    assert language.only_letters("½²①Ⅷ٣7_-é語ß a\n𝟙🄌𐄇𝒳") == "é語ßa\n𝒳"
 
 
 def test_forward_pass_sums_all_segmentations():
