@@ -593,7 +593,8 @@ def number_rows_sorted(
     spark = df.sparkSession
     shared_dir(spark)
     if partitions is None:
-        setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+        # Without a default of our own: Spark checks it like a value and refuses any but a number.
+        setting = spark.conf.get("spark.sql.shuffle.partitions")
         partitions = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
         partitions = max(partitions, -(-(rows or 0) // RANGE_ROWS))
     count = max(1, partitions)

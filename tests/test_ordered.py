@@ -170,6 +170,18 @@ def test_sorted_numbering_matches_plain_window(spark, parts):
     assert spark_rows(plain) == spark_rows(ranged)
 
 
+def test_sorted_numbering_needs_no_partition_setting(spark):
+    from ordo.operators.ordered import number_rows_sorted
+
+    rows = spark.createDataFrame([("b",), (None,), ("a",)], "name string")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    try:
+        assert {r["name"]: r["position"] for r in number_rows_sorted(rows, ["name"]).collect()} == {None: 1, "a": 2, "b": 3}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def _bursty(spark):
     import datetime as dt
 
