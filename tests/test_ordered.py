@@ -182,6 +182,19 @@ def test_sorted_numbering_needs_no_partition_setting(spark):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def test_spend_order_needs_no_partition_setting(spark, tmp_path):
+    from ordo.plans.spend import spend_global_order
+
+    rows = [(1, "b", "2020-01", 5), (2, "a", "2020-02", 6), (3, "a", None, 7)]
+    spark.createDataFrame(rows, "seq long, name string, month string, amount int").write.parquet(f"{tmp_path}/spend_log.parquet")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    try:
+        assert {r["seq"]: r["position"] for r in spend_global_order(spark, str(tmp_path)).collect()} == {3: 1, 2: 2, 1: 3}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def _bursty(spark):
     import datetime as dt
 
