@@ -30,6 +30,7 @@ GROUP_PIECES = 8_192
 BLOCK_BYTES = 4 << 20
 #: Words whose ids a Python worker keeps before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 64 << 20
 
 
 def token_pieces(
@@ -58,6 +59,8 @@ def token_pieces(
                 rows["identity"] = batch["identity"].take(pa.array(np.repeat(np.arange(at, end), sizes)))
                 yield pa.RecordBatch.from_pydict({name: rows[name] for name in ("identity", "piece", "start", "length", "ids_crc32")})
                 at = end
+        # The worker lives on and may wait for other stages, which need the memory.
+        pa.default_memory_pool().release_unused()
 
     source = df.select(F.col(identity).alias("identity"), F.col(text).alias("text"))
     kind = source.schema["identity"].dataType.simpleString()
@@ -65,7 +68,11 @@ def token_pieces(
 
 
 class WordTokens:
-    """Token ids of words, remembered from one block of texts to the next."""
+    """Token ids of words, remembered from one block of texts to the next.
+
+    Words and ids lie end to end in flat arrays: as a million Python strings
+    they would take several times the memory of every worker.
+    """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -74,23 +81,24 @@ class WordTokens:
         self.clear()
 
     def clear(self) -> None:
-        self.number: dict[str, int] = {"": 0}
-        self.ids, self.sizes = array("I"), array("q", [0])
+        self.words = pa.array([""])
+        self.ids, self.sizes = array("I"), array("I", [0])
 
     def numbers(self, words: pa.Array) -> np.ndarray:
         """A number for each word, by which :attr:`sizes` and :attr:`ids` hold its tokens."""
         coded = words.dictionary_encode()
-        held = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [w for w in held if w not in self.number]
+        held = coded.dictionary.cast(self.words.type)
+        number = np.array(pc.fill_null(pc.index_in(held, value_set=self.words), -1), dtype=np.int64)
+        unknown = number < 0
+        new = held.filter(pa.array(unknown))
         for at in range(0, len(new), 16_384):
-            part = new[at : at + 16_384]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+            for found in self.tokenizer.encode_batch_fast(new[at : at + 16_384].to_pylist(), add_special_tokens=False):
                 ids = found.ids
-                self.number[word] = len(self.sizes)
                 self.ids.extend(ids)
                 self.sizes.append(len(ids))
-        known = np.fromiter(map(self.number.__getitem__, held), dtype=np.int64, count=len(held))
-        return known[coded.indices.to_numpy()]
+        number[unknown] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        return number[coded.indices.to_numpy()]
 
 
 _TOKENIZERS: dict[str, WordTokens] = {}
@@ -132,12 +140,12 @@ def _joined(flat: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarr
 
 def _pieces(tokenizer: WordTokens, texts: pa.Array, most: int, end_id: int) -> tuple[dict, np.ndarray]:
     """Piece columns of a block of texts, and the number of pieces of each text."""
-    if len(tokenizer.number) > REMEMBERED_WORDS:
+    if len(tokenizer.words) > REMEMBERED_WORDS or tokenizer.words.nbytes > REMEMBERED_BYTES:
         tokenizer.clear()
     split = pc.ascii_split_whitespace(texts)
     coded = pc.dictionary_encode(split.flatten())
-    parts = np.stack([tokenizer.numbers(part) for part in _parts(coded.dictionary)], axis=1)
-    known = np.frombuffer(tokenizer.sizes, dtype=np.int64)
+    parts = tokenizer.numbers(pa.concat_arrays(_parts(coded.dictionary))).reshape(2, -1).T
+    known = np.frombuffer(tokenizer.sizes, dtype=np.uint32).astype(np.int64)
     flat = _joined(np.frombuffer(tokenizer.ids, dtype=np.uint32), known, parts.ravel())
     # One more "word" holds the closing id, which follows each text's words.
     flat = np.r_[flat, end_id].astype("<u4")

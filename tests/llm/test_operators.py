@@ -121,6 +121,26 @@ def test_token_pieces_equal_those_of_whole_texts(spark):
     assert got == sorted(want, key=repr)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
+def test_remembered_words_take_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    tokenizer = packing.WordTokens(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    words = pa.array([f"word{i}" for i in range(50_000)])
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        numbers = tokenizer.numbers(words)
+        assert (tokenizer.numbers(words.slice(7)) == numbers[7:]).all()
+        del numbers
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert held < 80 * len(words)
+
+
 # Secrets
 
 
